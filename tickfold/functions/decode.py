@@ -125,7 +125,8 @@ def decode_columns(
     ``parsed`` is ``parse_value(value)`` and ``keys`` is ``object_keys(value)``,
     materialised as columns by an earlier ``select`` so that each record is
     parsed once.  Returns a dict with ``ts``, ``symbol``, ``side``, ``qty``,
-    ``price``, ``aggressor`` and ``reason`` (null when the record decodes).
+    ``price``, ``aggressor``, ``payload_ts`` (the payload's own time, null when
+    it has none) and ``reason`` (null when the record decodes).
     """
     f = {name: _Field(parsed[name]) for name in TRADE_FIELDS}
     ts_ms, sym, side, qty, price, aggr = (f[n] for n in TRADE_FIELDS)
@@ -155,6 +156,7 @@ def decode_columns(
     )
     return {
         "ts": F.coalesce(F.timestamp_millis(ts_long), record_ts),
+        "payload_ts": F.timestamp_millis(ts_long),
         "symbol": sym.text,
         "side": F.when(~side.missing, side.text),
         "qty": F.coalesce(qty_long, F.lit(0).cast("bigint")),

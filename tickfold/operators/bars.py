@@ -65,12 +65,12 @@ def build_bars(trades: DataFrame, interval: str = "1m", block_qty: int = BLOCK_Q
     return finish_bars(_partial_sums(trades, seconds, block_qty)).select(*BAR_COLUMNS)
 
 
-def build_bar_sets(
+def bar_sums(
     trades: DataFrame,
     intervals: Sequence[str] = ("5s", "1m", "5m"),
     block_qty: int = BLOCK_QTY,
 ) -> DataFrame:
-    """Bars of several sizes in one job, tagged with their interval label.
+    """Summed bar state of several sizes, tagged with ``interval``.
 
     Trades are summed once at the finest size; each partial row is then fanned out
     to every requested size and summed again.  The second aggregation reads only
@@ -97,7 +97,15 @@ def build_bar_sets(
         "symbol",
         *_SUMS,
     )
-    rolled = fanned.groupBy("interval", "window_start", "symbol").agg(
+    return fanned.groupBy("interval", "window_start", "symbol").agg(
         *[F.sum(c).alias(c) for c in _SUMS]
     )
-    return finish_bars(rolled).select(*TAGGED_BAR_COLUMNS)
+
+
+def build_bar_sets(
+    trades: DataFrame,
+    intervals: Sequence[str] = ("5s", "1m", "5m"),
+    block_qty: int = BLOCK_QTY,
+) -> DataFrame:
+    """Bars of several sizes in one job, tagged with their interval label."""
+    return finish_bars(bar_sums(trades, intervals, block_qty)).select(*TAGGED_BAR_COLUMNS)

@@ -34,8 +34,8 @@ def with_decoded(records: DataFrame, time: str = "payload") -> DataFrame:
     cols = decode_columns(F.col("value"), F.col("_parsed"), F.col("_keys"), F.col("timestamp"))
     if time == "record":
         cols["ts"] = F.col("timestamp")
-    keep = [c for c in records.columns]
-    return staged.select(*keep, *[cols[c].alias(c) for c in ["ts", "symbol", "side", "qty", "price", "aggressor", "reason"]])
+    decoded = ["ts", "payload_ts", "symbol", "side", "qty", "price", "aggressor", "reason"]
+    return staged.select(*records.columns, *[cols[c].alias(c) for c in decoded])
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

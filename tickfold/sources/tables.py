@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tickfold.config import BAR_TABLES, bar_table, check_labels
 from tickfold.schemas import BAR_COLUMNS, BAR_SCHEMA
@@ -19,6 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     """Read one Parquet table; with ``schema`` the columns are cast to it."""
     df = spark.read.parquet(table_path(data_dir, name))
