@@ -24,18 +24,24 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "trade_records"
 
 def read_record_stream(
     spark: SparkSession,
-    path: str,
+    folder: str,
+    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed topic records as a stream from a file or folder of Parquet files.
+    """Landed topic records as a stream from a folder of Parquet files.
 
-    A file source starts from the earliest file on its first run and records the
-    files it has read in the query's checkpoint, so a restart resumes there.
+    ``file_glob`` restricts the files read (e.g. one table among several in a
+    folder).  A file source starts from the earliest file on its first run and
+    records the files it has read in the query's checkpoint, so a restart
+    resumes there; with ``max_files_per_trigger`` each trigger takes at most
+    that many new files, oldest first.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path).select(*RECORD_COLUMNS)
+    return reader.parquet(folder).select(*RECORD_COLUMNS)
 
 
 def read_kafka_stream(

@@ -1,0 +1,84 @@
+"""Exact per-record lateness in a stream.
+
+Spark's watermark is global and coarse: it drops nothing for disorder within a
+micro-batch and lags one batch behind.  The live aggregator being reproduced
+judges each record against its own topic partition's stream time (the largest
+trade time seen so far in offset order).  This module keeps that stream time as
+state per topic partition with ``applyInPandasWithState``: each micro-batch's
+records of one partition are sorted by offset, copies of records already seen
+are skipped, and each trade is flagged late per window size.  The state is one
+pair of longs per topic partition, so it stays tiny; the work per task is one
+partition's share of one micro-batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickfold.config import check_labels, interval_seconds
+from tickfold.operators.lateness import late_flag_name
+
+STATE_SCHEMA = "stream_time_us long, last_offset long"
+_CARRIED = [
+    ("partition", "int"),
+    ("offset", "bigint"),
+    ("ts", "timestamp"),
+    ("symbol", "string"),
+    ("side", "string"),
+    ("qty", "bigint"),
+    ("price", "double"),
+]
+
+
+def _flagger(labels: Sequence[str]):
+    sizes = [interval_seconds(label) * 1_000_000 for label in labels]
+    names = [late_flag_name(label) for label in labels]
+
+    def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset", keep="first")
+        stream_time, last_offset = (state.get if state.exists else (None, None))
+        if last_offset is not None:
+            pdf = pdf[pdf["offset"] > last_offset]
+        if pdf.empty:
+            return
+        ts_us = pdf["_ts_us"].to_numpy(dtype=np.int64)
+        running = np.maximum.accumulate(ts_us)
+        if stream_time is not None:
+            running = np.maximum(running, stream_time)
+        out = pdf.drop(columns=["_ts_us"])
+        for size, name in zip(sizes, names):
+            window_end = (ts_us // size) * size + size
+            out[name] = window_end <= running
+        state.update((int(running[-1]), int(pdf["offset"].iloc[-1])))
+        yield out
+
+    return flag
+
+
+def flag_late_stream(trades: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")) -> DataFrame:
+    """Streaming trades with one ``late_<interval>`` flag per size.
+
+    Expects decoded trades with the ``_CARRIED`` columns.  Records arrive per
+    topic partition in offset order (as a topic delivers them); a record whose
+    offset is not above the last one processed for its partition is a copy and
+    is skipped.
+    """
+    labels = check_labels(intervals)
+    out_schema = ", ".join(
+        [f"{name} {kind}" for name, kind in _CARRIED]
+        + [f"{late_flag_name(label)} boolean" for label in labels]
+    )
+    prepared = trades.select(*[c for c, _ in _CARRIED], F.unix_micros("ts").alias("_ts_us"))
+    return prepared.groupBy("partition").applyInPandasWithState(
+        _flagger(labels), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
