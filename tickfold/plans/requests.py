@@ -27,3 +27,17 @@ def validate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check received summary documents against the summary contract."""
     docs = read_table(spark, data_dir, "summary_documents", DOCUMENT_SCHEMA)
     return validate_documents(docs).select("doc_id", "valid", "error")
+
+
+# The same normalisation in SQL over the request log, used as a cross-check.
+NORMALIZE_REQUESTS_SQL = """
+SELECT request_id, endpoint,
+       CASE WHEN symbol IS NULL AND endpoint = 'summarize' THEN 'AAPL' ELSE upper(symbol) END AS symbol,
+       CASE WHEN interval IS NULL OR (endpoint = 'latest' AND interval = '') THEN '1m' ELSE interval END
+         AS interval,
+       CASE WHEN endpoint = 'latest' AND symbol IS NULL THEN 'BadRequest'
+            WHEN coalesce(CASE WHEN interval IS NULL OR (endpoint = 'latest' AND interval = '') THEN '1m'
+                               ELSE interval END IN ('5s', '1m', '5m'), false) = false
+              THEN 'SchemaValidationError' END AS error
+FROM summary_requests
+"""

@@ -186,3 +186,109 @@ def reconcile_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that break an invariant, or that no upper-casing request reaches."""
     return quality.audit_rules(read_all_bars(spark, data_dir))
+
+
+# SQL statements of the same results over the stored tables (registered as views
+# under their table names), used to cross-check the jobs above with their
+# default parameters.  Text rounding follows the half-up rule of ``fixed``.
+
+_LATEST_SQL = """
+SELECT '{label}' AS interval, window_start, symbol, trade_count, total_qty, buy_qty, sell_qty,
+       vwap, block_trades, imbalance
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) AS rn
+      FROM {table}) WHERE rn = 1
+"""
+
+LATEST_BARS_SQL = " UNION ALL ".join(
+    _LATEST_SQL.format(label=label, table=table)
+    for label, table in (("5s", "trades_agg_5s"), ("1m", "trades_agg_1m"), ("5m", "trades_agg_5m"))
+)
+
+SCAN_BARS_1M_SQL = "SELECT * FROM trades_agg_1m"
+
+SYMBOLS_1M_SQL = "SELECT DISTINCT symbol FROM trades_agg_1m ORDER BY symbol"
+
+LATEST_BAR_AAPL_1M_SQL = """
+SELECT window_start, trade_count, total_qty, buy_qty, sell_qty, vwap, block_trades, imbalance
+FROM trades_agg_1m WHERE symbol = 'AAPL' ORDER BY window_start DESC LIMIT 1
+"""
+
+SYMBOL_ACTIVITY_1M_SQL = """
+SELECT symbol, count(*) AS bars, sum(trade_count)::BIGINT AS trades, sum(total_qty)::BIGINT AS total_qty,
+       sum(buy_qty)::BIGINT AS buy_qty, sum(sell_qty)::BIGINT AS sell_qty,
+       sum(block_trades)::BIGINT AS block_trades,
+       CASE WHEN sum(total_qty) > 0
+            THEN (sum(buy_qty) - sum(sell_qty))::DOUBLE / sum(total_qty)::DOUBLE ELSE 0.0 END AS imbalance
+FROM trades_agg_1m GROUP BY symbol
+"""
+
+_ALL_BARS_SQL = """
+(SELECT '5s' AS interval, * FROM trades_agg_5s UNION ALL
+ SELECT '1m' AS interval, * FROM trades_agg_1m UNION ALL
+ SELECT '5m' AS interval, * FROM trades_agg_5m)
+"""
+
+_RATIO_SQL = "CASE WHEN trade_count > 0 THEN block_trades::DOUBLE / trade_count::DOUBLE ELSE 0.0 END"
+_COLOR_SQL = """CASE WHEN isnan(imbalance) THEN 'neutral' WHEN imbalance > 0.05 THEN 'buy'
+     WHEN imbalance < -0.05 THEN 'sell' WHEN abs(imbalance) > 0.01 THEN 'mixed' ELSE 'neutral' END"""
+_CONFIDENCE_SQL = "least(1.0, 0.5 + least(0.4, abs(imbalance)))"
+
+
+def _fixed3(x: str) -> str:
+    return f"((CASE WHEN {x} < 0 THEN '-' ELSE '' END) || abs({x})::VARCHAR::DECIMAL(18,3)::VARCHAR)"
+
+
+CLASSIFY_BARS_SQL = f"""
+SELECT interval, window_start, symbol, {_RATIO_SQL} AS block_ratio, {_COLOR_SQL} AS flow_color,
+       {_CONFIDENCE_SQL} AS confidence
+FROM {_ALL_BARS_SQL}
+"""
+
+COLOR_DISTRIBUTION_SQL = f"""
+SELECT interval, {_COLOR_SQL} AS flow_color, count(*) AS bars FROM {_ALL_BARS_SQL} GROUP BY ALL
+"""
+
+FLOW_SUMMARY_SQL = f"""
+SELECT interval, symbol, {_COLOR_SQL} AS flow_color,
+       [ 'Latest ' || interval || ' for ' || symbol || ': imbalance=' || {_fixed3('imbalance')}
+         || ', block_ratio=' || {_fixed3(_RATIO_SQL)} || ' (trade_count=' || trade_count::VARCHAR || ').' ]
+         AS evidence,
+       imbalance, {_RATIO_SQL} AS block_ratio, 0.0 AS vwap_slippage_bps, {_CONFIDENCE_SQL} AS confidence
+FROM ({LATEST_BARS_SQL})
+"""
+
+LATEST_SUMMARY_AAPL_1M_SQL = """
+SELECT 'AAPL' AS symbol, '1m' AS interval, 'neutral' AS flow_color, ['no_recent_data'] AS evidence,
+       0.0 AS imbalance, 0.0 AS block_ratio, 0.0 AS vwap_slippage_bps, 0.3 AS confidence
+WHERE NOT EXISTS (SELECT 1 FROM trades_agg_1m WHERE symbol = 'AAPL')
+"""
+
+RECONCILE_INTERVALS_SQL = f"""
+SELECT to_timestamp((epoch_us(window_start) // 300000000) * 300) AS window_start, symbol,
+       sum(CASE WHEN interval = '5s' THEN trade_count ELSE 0 END)::BIGINT AS trades_5s,
+       sum(CASE WHEN interval = '1m' THEN trade_count ELSE 0 END)::BIGINT AS trades_1m,
+       sum(CASE WHEN interval = '5m' THEN trade_count ELSE 0 END)::BIGINT AS trades_5m,
+       sum(CASE WHEN interval = '5s' THEN total_qty ELSE 0 END)::BIGINT AS qty_5s,
+       sum(CASE WHEN interval = '1m' THEN total_qty ELSE 0 END)::BIGINT AS qty_1m,
+       sum(CASE WHEN interval = '5m' THEN total_qty ELSE 0 END)::BIGINT AS qty_5m,
+       (trades_5s = trades_1m AND trades_1m = trades_5m AND qty_5s = qty_1m AND qty_1m = qty_5m)
+         AS consistent
+FROM {_ALL_BARS_SQL} GROUP BY ALL
+"""
+
+AUDIT_BARS_SQL = f"""
+SELECT interval, window_start, symbol, rule FROM (
+  SELECT interval, window_start, symbol, unnest([
+    CASE WHEN sell_qty <> total_qty - buy_qty THEN 'sell_mismatch' END,
+    CASE WHEN block_trades > trade_count THEN 'blocks_exceed' END,
+    CASE WHEN trade_count <= 0 THEN 'nonpositive_count' END,
+    CASE WHEN imbalance < -1 OR imbalance > 1 THEN 'imbalance_range' END,
+    CASE WHEN (total_qty > 0 AND abs(imbalance - (buy_qty - sell_qty)::DOUBLE / total_qty::DOUBLE) > 1e-9)
+           OR (total_qty <= 0 AND imbalance <> 0) THEN 'imbalance_formula' END,
+    CASE WHEN vwap IS NULL THEN 'vwap_null' END,
+    CASE WHEN vwap IS NOT NULL AND vwap <> 0 AND total_qty <= 0 THEN 'vwap_nonzero_empty' END,
+    CASE WHEN epoch_us(window_start) % (CASE interval WHEN '5s' THEN 5 WHEN '1m' THEN 60 ELSE 300 END
+         * 1000000) <> 0 THEN 'misaligned' END,
+    CASE WHEN symbol <> upper(symbol) THEN 'not_upper' END]) AS rule
+  FROM {_ALL_BARS_SQL}) WHERE rule IS NOT NULL
+"""
