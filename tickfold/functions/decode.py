@@ -62,17 +62,26 @@ def parse_value(value: Column) -> Column:
     return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def kind_columns(parsed: Column) -> dict[str, Column]:
+    """JSON type name of each parsed trade field (null when the field is absent).
+
+    Materialise these once per record (an earlier ``select``): every rule below
+    tests them several times.
+    """
+    return {name: F.schema_of_variant(parsed[name]) for name in TRADE_FIELDS}
+
+
 class _Field:
-    """Type tests and conversions for one VARIANT trade field."""
+    """Type tests and conversions for one VARIANT trade field of known kind."""
 
-    def __init__(self, v: Column):
+    def __init__(self, v: Column, kind: Column):
         self.v = v
-        self.kind = F.schema_of_variant(v)
+        self.kind = kind
 
     @property
     def missing(self) -> Column:
         """Absent from the object, or JSON null."""
-        return self.v.isNull() | (self.kind == F.lit("VOID"))
+        return self.kind.isNull() | (self.kind == F.lit("VOID"))
 
     @property
     def is_string(self) -> Column:
@@ -117,50 +126,71 @@ def object_keys(value: Column) -> Column:
     return F.json_object_keys(value)
 
 
+def typed_columns(parsed: Column, kinds: dict[str, Column]) -> dict[str, Column]:
+    """Converted field values: ``<field>`` (null when absent or not convertible).
+
+    ``kinds`` are the materialised ``kind_columns``.
+    """
+    f = {name: _Field(parsed[name], kinds[name]) for name in TRADE_FIELDS}
+    return {
+        "tsEpochMillis": f["tsEpochMillis"].as_long(),
+        "symbol": F.when(f["symbol"].is_string | f["symbol"].is_number, f["symbol"].text),
+        "side": F.when(
+            f["side"].is_string | f["side"].is_number | f["side"].is_bool, f["side"].text
+        ),
+        "qty": f["qty"].as_long(),
+        "price": f["price"].as_double(),
+        "aggressor": f["aggressor"].as_bool(),
+    }
+
+
 def decode_columns(
-    value: Column, parsed: Column, keys: Column, record_ts: Column
+    value: Column,
+    parsed: Column,
+    unknown: Column,
+    kinds: dict[str, Column],
+    typed: dict[str, Column],
+    record_ts: Column,
 ) -> dict[str, Column]:
-    """Expressions for the decoded trade fields and the rejection reason.
-
-    ``parsed`` is ``parse_value(value)`` and ``keys`` is ``object_keys(value)``,
-    materialised as columns by an earlier ``select`` so that each record is
-    parsed once.  Returns a dict with ``ts``, ``symbol``, ``side``, ``qty``,
-    ``price``, ``aggressor``, ``payload_ts`` (the payload's own time, null when
-    it has none) and ``reason`` (null when the record decodes).
+    """Decoded trade fields and the rejection reason from materialised parts.
+
+    ``parsed`` is ``parse_value(value)``, ``unknown`` tells whether the object
+    has a field outside the six, ``kinds`` are ``kind_columns(parsed)`` and
+    ``typed`` are ``typed_columns(parsed, kinds)``, each materialised by an
+    earlier ``select`` so every record is parsed and type-tested once.  Returns
+    ``ts``, ``payload_ts`` (the payload's own time, null when it has none),
+    ``symbol``, ``side``, ``qty``, ``price``, ``aggressor`` and ``reason`` (null
+    when the record decodes).
     """
-    f = {name: _Field(parsed[name]) for name in TRADE_FIELDS}
-    ts_ms, sym, side, qty, price, aggr = (f[n] for n in TRADE_FIELDS)
-
-    qty_long = qty.as_long()
-    ts_long = ts_ms.as_long()
-    price_double = price.as_double()
-    aggr_bool = aggr.as_bool()
-
-    bad_type = (
-        (~ts_ms.missing & ts_long.isNull())
-        | (~qty.missing & qty_long.isNull())
-        | (~price.missing & price_double.isNull())
-        | (~aggr.missing & aggr_bool.isNull())
-        | (~sym.missing & ~(sym.is_string | sym.is_number))
-        | (~side.missing & ~(side.is_string | side.is_number | side.is_bool))
-    )
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in TRADE_FIELDS]))) > 0
-    not_json = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+
+    def missing(name: str) -> Column:
+        return kinds[name].isNull() | (kinds[name] == F.lit("VOID"))
+
+    # A present field that did not convert has the wrong type.
+    bad_type = F.lit(False)
+    for name in TRADE_FIELDS:
+        bad_type = bad_type | (~missing(name) & typed[name].isNull())
 
     reason = (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(not_json, F.lit(NOT_JSON))
+        .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(), F.lit(NOT_JSON))
         .when(unknown, F.lit(UNKNOWN_FIELD))
         .when(bad_type, F.lit(BAD_TYPE))
-        .when(sym.missing, F.lit(NO_SYMBOL))
+        .when(missing("symbol"), F.lit(NO_SYMBOL))
     )
+    payload_ts = F.timestamp_millis(typed["tsEpochMillis"])
     return {
-        "ts": F.coalesce(F.timestamp_millis(ts_long), record_ts),
-        "payload_ts": F.timestamp_millis(ts_long),
-        "symbol": sym.text,
-        "side": F.when(~side.missing, side.text),
-        "qty": F.coalesce(qty_long, F.lit(0).cast("bigint")),
-        "price": F.coalesce(price_double, F.lit(0.0)),
-        "aggressor": F.coalesce(aggr_bool, F.lit(False)),
+        "ts": F.coalesce(payload_ts, record_ts),
+        "payload_ts": payload_ts,
+        "symbol": typed["symbol"],
+        "side": typed["side"],
+        "qty": F.coalesce(typed["qty"], F.lit(0).cast("bigint")),
+        "price": F.coalesce(typed["price"], F.lit(0.0)),
+        "aggressor": F.coalesce(typed["aggressor"], F.lit(False)),
         "reason": reason,
     }
+
+
+def has_unknown_field(keys: Column) -> Column:
+    """True when the object has a field outside the six trade fields."""
+    return F.size(F.array_except(keys, F.array(*[F.lit(n) for n in TRADE_FIELDS]))) > 0

@@ -36,28 +36,40 @@ def with_stream_time(trades: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     """Add ``stream_time`` to trades, one row per distinct (partition, offset).
 
     ``trades`` needs ``partition``, ``offset`` and ``ts``; copies of a record may
-    be present and are dropped here.
+    be present and are dropped here.  With a ``reason`` column, rows whose reason
+    is set (records that did not decode) neither advance stream time nor appear
+    in the output.
     """
-    chunked = trades.withColumn("_chunk", F.floor(F.col("offset") / F.lit(int(chunk))))
+    has_reason = "reason" in trades.columns
+    valid = F.col("reason").isNull() if has_reason else F.lit(True)
+    chunked = trades.withColumn("_chunk", F.floor(F.col("offset") / F.lit(int(chunk)))).withColumn(
+        "_valid_ts", F.when(valid, F.col("ts"))
+    )
     in_chunk = Window.partitionBy("partition", "_chunk").orderBy("offset")
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = chunked.select(
         "*",
         F.lag("offset").over(in_chunk).alias("_prev_offset"),
-        F.max("ts").over(running).alias("_run_max"),
-    ).filter(F.col("_prev_offset").isNull() | (F.col("_prev_offset") != F.col("offset")))
+        F.max("_valid_ts").over(running).alias("_run_max"),
+    ).filter(
+        (F.col("_prev_offset").isNull() | (F.col("_prev_offset") != F.col("offset")))
+        & F.col("_valid_ts").isNotNull()
+    )
 
     earlier = Window.partitionBy("partition").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    chunk_max = chunked.groupBy("partition", "_chunk").agg(F.max("ts").alias("_chunk_max"))
+    chunk_max = chunked.groupBy("partition", "_chunk").agg(F.max("_valid_ts").alias("_chunk_max"))
     before = chunk_max.select(
         "partition", "_chunk", F.max("_chunk_max").over(earlier).alias("_before")
     )
     out = scanned.join(before, ["partition", "_chunk"], "left").withColumn(
         "stream_time", F.greatest("_run_max", "_before")
     )
-    return out.drop("_chunk", "_prev_offset", "_run_max", "_before")
+    dropped = ["_chunk", "_valid_ts", "_prev_offset", "_run_max", "_before"]
+    if has_reason:
+        dropped.append("reason")
+    return out.drop(*dropped)
 
 
 def flag_late(

@@ -7,12 +7,19 @@ producer gets a new offset and counts again, as it did on the live topic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.config import BLOCK_QTY
+from tickfold.config import BLOCK_QTY, TRADE_FIELDS
 from tickfold.functions.classify import is_block, is_buy
-from tickfold.functions.decode import decode_columns, object_keys, parse_value
+from tickfold.functions.decode import (
+    decode_columns,
+    has_unknown_field,
+    kind_columns,
+    object_keys,
+    parse_value,
+    typed_columns,
+)
 
 TRADE_COLUMNS = ["partition", "offset", "ts", "symbol", "side", "qty", "price", "aggressor"]
 
@@ -22,20 +29,49 @@ def with_decoded(records: DataFrame, time: str = "payload") -> DataFrame:
 
     ``time="payload"`` times a trade by its ``tsEpochMillis`` (falling back to the
     record timestamp when the field is missing); ``time="record"`` always uses the
-    record timestamp.  Narrow: no shuffle.
+    record timestamp.  Narrow, no shuffle: the JSON is parsed once into VARIANT
+    fields, their JSON types are read once, then converted once.
     """
     if time not in ("payload", "record"):
         raise ValueError(f"time must be 'payload' or 'record', not {time!r}")
-    staged = records.select(
+    parsed = records.select(
         "*",
         parse_value(F.col("value")).alias("_parsed"),
-        object_keys(F.col("value")).alias("_keys"),
+        has_unknown_field(object_keys(F.col("value"))).alias("_unknown"),
+    )
+    kinds = kind_columns(F.col("_parsed"))
+    typed_in = parsed.select("*", *[kinds[n].alias(f"_k_{n}") for n in TRADE_FIELDS])
+    kind_cols = {n: F.col(f"_k_{n}") for n in TRADE_FIELDS}
+    typed = typed_columns(F.col("_parsed"), kind_cols)
+    converted = typed_in.select("*", *[typed[n].alias(f"_v_{n}") for n in TRADE_FIELDS])
+    cols = decode_columns(
+        F.col("value"),
+        F.col("_parsed"),
+        F.col("_unknown"),
+        kind_cols,
+        {n: F.col(f"_v_{n}") for n in TRADE_FIELDS},
+        F.col("timestamp"),
     )
-    cols = decode_columns(F.col("value"), F.col("_parsed"), F.col("_keys"), F.col("timestamp"))
     if time == "record":
         cols["ts"] = F.col("timestamp")
     decoded = ["ts", "payload_ts", "symbol", "side", "qty", "price", "aggressor", "reason"]
-    return staged.select(*records.columns, *[cols[c].alias(c) for c in decoded])
+    return converted.select(*records.columns, *[cols[c].alias(c) for c in decoded])
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread an under-partitioned batch input over the cluster before decoding.
+
+    Decoding is CPU-bound.  A large landed topic arrives in many files and splits,
+    which already keeps every core busy; a few big files (or one row group) would
+    leave most cores idle, so such input is dealt round-robin to as many
+    partitions as the cluster has cores.  Streams are left as they are.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -43,22 +79,31 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["partition", "offset"])
 
 
+def decoded_rows(records: DataFrame, time: str = "payload") -> DataFrame:
+    """Trade columns plus ``reason`` for every record (rejected ones included)."""
+    return with_decoded(spread_for_parsing(records), time).select(*TRADE_COLUMNS, "reason")
+
+
 def decode_trades(records: DataFrame, time: str = "payload", dedupe: bool = True) -> DataFrame:
     """Decoded trades, one per distinct ``(partition, offset)`` that decodes.
 
     Decoding is narrow; de-duplication shuffles only the narrow decoded columns
-    (never the JSON text), with a map-side pre-aggregation.
+    (never the JSON text).  The filter on ``reason`` sits above the
+    de-duplicating aggregate, which keeps the optimizer from pushing it (and with
+    it a second JSON parse) down into the scan.
     """
-    decoded = with_decoded(records, time).filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
-    return distinct_records(decoded) if dedupe else decoded
+    rows = decoded_rows(records, time)
+    if dedupe:
+        rows = distinct_records(rows)
+    return rows.filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that do not decode, once per ``(partition, offset)``, with a reason."""
-    rejected = with_decoded(records).filter(F.col("reason").isNotNull())
-    return distinct_records(
-        rejected.select("partition", "offset", "timestamp", "key", "value", "reason")
+    rows = with_decoded(spread_for_parsing(records)).select(
+        "partition", "offset", "timestamp", "key", "value", "reason"
     )
+    return distinct_records(rows).filter(F.col("reason").isNotNull())
 
 
 def classify_trades(trades: DataFrame) -> DataFrame:

@@ -51,11 +51,8 @@ def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     they are dropped with bounded state by ``dropDuplicatesWithinWatermark``.
     """
     work = work_dir or new_run_dir(spark, "stream_source")
-    records = _records(spark, data_dir)
-    distinct = records.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
-    trades = agg.decode_stream(distinct, time="payload")
+    rows = agg.decode_stream(_records(spark, data_dir), time="payload")
+    trades = agg.distinct_decoded(rows, dedupe_within)
     out = os.path.join(work, "trades")
     query = (
         trades.writeStream.format("parquet")
@@ -93,10 +90,10 @@ def stream_summary(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def stream_watermark(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bars of all sizes under a zero-grace watermark (record time); final revisions."""
     work = work_dir or new_run_dir(spark, "stream_watermark")
-    trades = agg.decode_stream(_records(spark, data_dir), time="record")
+    rows = agg.decode_stream(_records(spark, data_dir), time="record")
     log = BarChangeLog(spark, os.path.join(work, "bars"), with_log=False)
     query = agg.start_bar_sink(
-        agg.watermark_bar_updates(trades), log, os.path.join(work, "checkpoint"), trigger=None
+        agg.watermark_bar_updates(rows), log, os.path.join(work, "checkpoint"), trigger=None
     )
     agg.run_until_caught_up(query)
     return log.current()

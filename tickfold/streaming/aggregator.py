@@ -34,8 +34,29 @@ INTERVALS = ("5s", "1m", "5m")
 
 
 def decode_stream(records: DataFrame, time: str = "record") -> DataFrame:
-    """Decoded trades of a record stream; records that do not decode are dropped."""
-    return with_decoded(records, time).filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    """Trade columns, ``reason`` (null when decoded) and record time of a record stream.
+
+    Rejected records are dropped by the next stateful step (the lateness state or
+    a de-duplication), not by a filter right here: the optimizer would push such a
+    filter into the scan and parse every record twice.
+    """
+    return with_decoded(records, time).select(
+        *TRADE_COLUMNS, "reason", F.col("timestamp").alias("_record_ts")
+    )
+
+
+def distinct_decoded(rows: DataFrame, within: str = DEFAULT_GRACE) -> DataFrame:
+    """Decoded rows, copies of a record dropped (bounded state), rejected rows dropped.
+
+    Copies share (partition, offset) and record time, so de-duplication within a
+    watermark on the record time keeps its state bounded.
+    """
+    return (
+        rows.withWatermark("_record_ts", within)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+        .filter(F.col("reason").isNull())
+        .select(*TRADE_COLUMNS)
+    )
 
 
 def _sums(rows: DataFrame, block_qty: int) -> DataFrame:
@@ -92,9 +113,15 @@ def watermark_bar_updates(
     """Revised bars per trigger under an event-time watermark (zero grace by default).
 
     One ``window()`` aggregate per size, unioned: each closes its windows when
-    the watermark passes their end and frees their state.
+    the watermark passes their end and frees their state.  ``trades`` are
+    decoded rows with ``reason``; copies of a record are dropped under the same
+    watermark and rejected rows after that.
     """
-    timed = trades.withWatermark("ts", grace)
+    timed = (
+        trades.withWatermark("ts", grace)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+        .filter(F.col("reason").isNull())
+    )
     parts = []
     for label in check_labels(intervals):
         seconds = interval_seconds(label)

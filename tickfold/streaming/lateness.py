@@ -51,6 +51,12 @@ def _flagger(labels: Sequence[str]):
             pdf = pdf[pdf["offset"] > last_offset]
         if pdf.empty:
             return
+        newest_offset = int(pdf["offset"].iloc[-1])
+        # Records that did not decode neither count nor advance stream time.
+        pdf = pdf[pdf["reason"].isna()].drop(columns=["reason"])
+        if pdf.empty:
+            state.update((stream_time, newest_offset))
+            return
         ts_us = pdf["_ts_us"].to_numpy(dtype=np.int64)
         running = np.maximum.accumulate(ts_us)
         if stream_time is not None:
@@ -59,7 +65,7 @@ def _flagger(labels: Sequence[str]):
         for size, name in zip(sizes, names):
             window_end = (ts_us // size) * size + size
             out[name] = window_end <= running
-        state.update((int(running[-1]), int(pdf["offset"].iloc[-1])))
+        state.update((int(running[-1]), newest_offset))
         yield out
 
     return flag
@@ -68,17 +74,20 @@ def _flagger(labels: Sequence[str]):
 def flag_late_stream(trades: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")) -> DataFrame:
     """Streaming trades with one ``late_<interval>`` flag per size.
 
-    Expects decoded trades with the ``_CARRIED`` columns.  Records arrive per
-    topic partition in offset order (as a topic delivers them); a record whose
-    offset is not above the last one processed for its partition is a copy and
-    is skipped.
+    Expects decoded rows with the ``_CARRIED`` columns and ``reason``; rows with
+    a reason did not decode and are dropped without advancing stream time.
+    Records arrive per topic partition in offset order (as a topic delivers
+    them); a record whose offset is not above the last one processed for its
+    partition is a copy and is skipped.
     """
     labels = check_labels(intervals)
     out_schema = ", ".join(
         [f"{name} {kind}" for name, kind in _CARRIED]
         + [f"{late_flag_name(label)} boolean" for label in labels]
     )
-    prepared = trades.select(*[c for c, _ in _CARRIED], F.unix_micros("ts").alias("_ts_us"))
+    prepared = trades.select(
+        *[c for c, _ in _CARRIED], "reason", F.unix_micros("ts").alias("_ts_us")
+    )
     return prepared.groupBy("partition").applyInPandasWithState(
         _flagger(labels), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
