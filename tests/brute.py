@@ -117,18 +117,19 @@ def bars(trades, seconds):
     acc = {}
     for ts_ms, symbol, side, qty, price in trades:
         start = ts_ms - ts_ms % (seconds * 1000)
-        a = acc.setdefault((start, symbol), [0, 0, 0, 0, 0.0])
+        a = acc.setdefault((start, symbol), [0, 0, 0, 0, Decimal(0)])
         a[0] += 1
         a[1] += qty
         a[2] += qty if is_buy(side) else 0
         a[3] += 1 if qty >= 20000 else 0
-        a[4] += price * qty
+        # Exact notional: VWAP must not depend on summation order.
+        a[4] += Decimal(repr(price)) * qty if math.isfinite(price) else Decimal("NaN")
     out = {}
     for key, (n, total, buy, blocks, notional) in acc.items():
         sell = total - buy
-        vwap = notional / total if total > 0 else 0.0
-        if math.isfinite(vwap) and abs(vwap) < 1e12:
-            vwap = Decimal(repr(vwap)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        vwap = notional / total if total > 0 else Decimal(0)
+        if vwap.is_finite() and abs(vwap) < Decimal(10) ** 12:
+            vwap = vwap.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         else:
             vwap = None
         imb = (buy - sell) / total if total > 0 else 0.0

@@ -62,6 +62,27 @@ def vwap_decimal(notional: Column, total_qty: Column) -> Column:
     return F.when(fits, v.try_cast(VWAP_TYPE)).otherwise(F.lit(None).cast(VWAP_TYPE))
 
 
+def vwap_exact(notional_exact: Column, notional: Column, inexact: Column, total_qty: Column) -> Column:
+    """Stored VWAP from an exact decimal notional, or the double one as a fallback.
+
+    Decimal division rounds half up to six places once; a result that does not
+    fit decimal(18,6) is null.  Bars holding a price that could not be summed
+    exactly (``inexact`` > 0) use the double notional.
+    """
+    exact = F.when(
+        total_qty > 0, (notional_exact / total_qty.cast("decimal(20,0)")).try_cast(VWAP_TYPE)
+    ).otherwise(F.lit(0).cast(VWAP_TYPE))
+    return F.when(inexact > 0, vwap_decimal(notional, total_qty)).otherwise(exact)
+
+
+def vwap_raw(notional_exact: Column, notional: Column, inexact: Column, total_qty: Column) -> Column:
+    """VWAP as a double before storage rounding (exact notional when available)."""
+    exact = F.when(
+        total_qty > 0, (notional_exact / total_qty.cast("decimal(20,0)")).cast("double")
+    ).otherwise(F.lit(0.0))
+    return F.when(inexact > 0, vwap_double(notional, total_qty)).otherwise(exact)
+
+
 def flow_color(imb: Column) -> Column:
     """'buy' above +0.05, 'sell' below -0.05, 'mixed' beyond ±0.01, else 'neutral'.
 

@@ -18,10 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.config import BLOCK_QTY, INTERVAL_SECONDS, check_labels, interval_seconds
-from tickfold.functions.classify import imbalance, is_block, is_buy, vwap_decimal, window_start
+from tickfold.functions.classify import imbalance, is_block, is_buy, vwap_exact, window_start
 from tickfold.schemas import BAR_COLUMNS, TAGGED_BAR_COLUMNS
 
-_SUMS = ["trade_count", "total_qty", "buy_qty", "block_trades", "notional"]
+_SUMS = ["trade_count", "total_qty", "buy_qty", "block_trades", "notional", "notional_exact", "inexact"]
+
+# Notional is summed exactly as a decimal (price rounded to 10 places) so that
+# VWAP does not depend on summation order; prices that do not fit (NaN, infinite
+# or beyond 10^18) are counted in ``inexact`` and their bars fall back to the
+# double sum.
+_PRICE_EXACT = "decimal(28,10)"
+
+
+def notional_columns(price, qty) -> list:
+    """Aggregate expressions for the double and exact notional and the misfit count."""
+    exact_price = price.try_cast(_PRICE_EXACT)
+    return [
+        F.sum(price * qty.cast("double")).alias("notional"),
+        F.sum(exact_price * qty.cast("decimal(20,0)")).alias("notional_exact"),
+        F.count_if(exact_price.isNull() & price.isNotNull()).alias("inexact"),
+    ]
 
 
 def _partial_sums(trades: DataFrame, seconds: int, block_qty: int) -> DataFrame:
@@ -33,7 +49,7 @@ def _partial_sums(trades: DataFrame, seconds: int, block_qty: int) -> DataFrame:
         F.sum("qty").alias("total_qty"),
         F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
         F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
-        F.sum(F.col("price") * F.col("qty").cast("double")).alias("notional"),
+        *notional_columns(F.col("price"), F.col("qty")),
     )
 
 
@@ -48,7 +64,7 @@ def finish_bars(sums: DataFrame) -> DataFrame:
         F.col("total_qty").cast("bigint").alias("total_qty"),
         F.col("buy_qty").cast("bigint").alias("buy_qty"),
         (F.col("total_qty") - F.col("buy_qty")).cast("bigint").alias("sell_qty"),
-        vwap_decimal(F.col("notional"), F.col("total_qty")).alias("vwap"),
+        vwap_exact(F.col("notional_exact"), F.col("notional"), F.col("inexact"), F.col("total_qty")).alias("vwap"),
         F.col("block_trades").cast("bigint").alias("block_trades"),
         imbalance(
             F.col("buy_qty"), F.col("total_qty") - F.col("buy_qty"), F.col("total_qty")

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.config import BLOCK_QTY, check_labels, interval_seconds
-from tickfold.functions.classify import is_block, is_buy, vwap_double, window_start
-from tickfold.operators.bars import finish_bars
+from tickfold.functions.classify import is_block, is_buy, vwap_raw, window_start
+from tickfold.operators.bars import finish_bars, notional_columns
 from tickfold.operators.lateness import late_flag_name
 from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
 from tickfold.schemas import TAGGED_BAR_COLUMNS
@@ -65,12 +65,14 @@ def _sums(rows: DataFrame, block_qty: int) -> DataFrame:
         F.sum("qty").alias("total_qty"),
         F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
         F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
-        F.sum(F.col("price") * F.col("qty").cast("double")).alias("notional"),
+        *notional_columns(F.col("price"), F.col("qty")),
     )
 
 
 def _finish(sums: DataFrame) -> DataFrame:
-    raw = vwap_double(F.col("notional"), F.col("total_qty")).alias("_vwap_raw")
+    raw = vwap_raw(
+        F.col("notional_exact"), F.col("notional"), F.col("inexact"), F.col("total_qty")
+    ).alias("_vwap_raw")
     return finish_bars(sums.select("*", raw)).select(*TAGGED_BAR_COLUMNS, "_vwap_raw")
 
 
@@ -131,7 +133,7 @@ def watermark_bar_updates(
             F.sum("qty").alias("total_qty"),
             F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
             F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
-            F.sum(F.col("price") * F.col("qty").cast("double")).alias("notional"),
+            *notional_columns(F.col("price"), F.col("qty")),
         )
         parts.append(
             agg.select(
@@ -143,6 +145,8 @@ def watermark_bar_updates(
                 "buy_qty",
                 "block_trades",
                 "notional",
+                "notional_exact",
+                "inexact",
             )
         )
     out = parts[0]
