@@ -151,7 +151,8 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
                     F.lit(SCHEMA_ERROR).alias("error"),
                     messages.alias("messages"),
                     F.col(body).alias("raw"),
-                )
+                ),
+                {"ignoreNullFields": "false"},
             ),
         ).alias("envelope"),
     )
