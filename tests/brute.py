@@ -135,3 +135,43 @@ def bars(trades, seconds):
         imb = (buy - sell) / total if total > 0 else 0.0
         out[key] = (n, total, buy, sell, vwap, blocks, imb)
     return out
+
+
+_COLORS = ("buy", "sell", "mixed", "neutral")
+
+
+def summary_valid(body) -> bool:
+    """The summary contract, checked on JSON text."""
+    if body is None:
+        return False
+    try:
+        pairs_doc = json.JSONDecoder(parse_constant=_reject_constant).decode(body.strip(" \t\r\n"))
+    except (ValueError, RecursionError):
+        return False
+    if body.strip(" \t\r\n") != body.strip():
+        return False
+    d = pairs_doc
+    if not isinstance(d, dict):
+        return False
+
+    def num(x):
+        return _is_number(x)
+
+    if not all(k in d for k in ("symbol", "flow_color", "metrics", "confidence")):
+        return False
+    if not isinstance(d["symbol"], str):
+        return False
+    if "interval" in d and d["interval"] not in ("5s", "1m", "5m"):
+        return False
+    if not isinstance(d["flow_color"], str) or d["flow_color"] not in _COLORS:
+        return False
+    if "evidence" in d and not (isinstance(d["evidence"], list) and all(isinstance(x, str) for x in d["evidence"])):
+        return False
+    m = d["metrics"]
+    if not isinstance(m, dict) or "imbalance" not in m or not num(m["imbalance"]):
+        return False
+    for k in ("block_ratio", "vwap_slippage_bps"):
+        if k in m and not num(m[k]):
+            return False
+    c = d["confidence"]
+    return num(c) and 0 <= c <= 1

@@ -118,3 +118,20 @@ def test_validation_rules(spark):
         else:
             assert r.error == "SchemaValidationError" and r.messages
             assert '"raw"' in r.envelope
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_matches_brute_force(spark, data_root, folder):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tests import brute
+    from tickfold.plans.requests import validate_summaries
+
+    path = os.path.join(data_root, folder)
+    docs = pq.read_table(os.path.join(path, "summary_documents.parquet")).to_pylist()
+    expected = {d["doc_id"]: brute.summary_valid(d["body"]) for d in docs}
+    got = {r.doc_id: r.valid for r in validate_summaries(spark, path).collect()}
+    wrong = [k for k in expected if expected[k] != got[k]]
+    assert not wrong, [(k, expected[k]) for k in wrong[:5]]
