@@ -90,6 +90,7 @@ def decode(value, record_ms):
     ts = _to_long(d["tsEpochMillis"]) if d.get("tsEpochMillis") is not None else record_ms
     return None, {
         "ts_ms": ts,
+        "payload_time": d.get("tsEpochMillis") is not None,
         "symbol": sym if isinstance(sym, str) else str(sym),
         "side": None if side is None else (side if isinstance(side, str) else json.dumps(side)),
         "qty": 0 if d.get("qty") is None else _to_long(d["qty"]),
