@@ -25,7 +25,13 @@ from tickfold.streaming import aggregator as agg
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_record_stream(spark, data_dir, file_glob="trade_records.parquet")
+    """The landed topic as a stream, each micro-batch spread over all cores.
+
+    A landed file yields few splits; decoding is CPU-bound, so the records of a
+    micro-batch are dealt round-robin to one task per core before decoding.
+    """
+    stream = read_record_stream(spark, data_dir, file_glob="trade_records.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def run_exact_aggregator(
@@ -35,8 +41,16 @@ def run_exact_aggregator(
     time: str = "record",
     trigger: str | None = None,
     grace: str = agg.DEFAULT_GRACE,
+    spread: int | None = None,
 ):
-    """Start (or resume) the exact-lateness aggregator into ``work_dir``."""
+    """Start (or resume) the exact-lateness aggregator into ``work_dir``.
+
+    ``spread`` deals each micro-batch's records round-robin to that many tasks
+    before decoding, for sources with fewer splits than cores (a few large landed
+    files); a Kafka source already reads one task per topic partition.
+    """
+    if spread:
+        records = records.repartition(int(spread))
     trades = agg.decode_stream(records, time)
     updates = agg.exact_bar_updates(trades, grace=grace)
     log = BarChangeLog(spark, os.path.join(work_dir, "bars"))

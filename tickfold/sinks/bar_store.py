@@ -32,10 +32,19 @@ def epoch_day(ts: F.Column) -> F.Column:
 
 
 def merge_bars(stored: DataFrame, built: DataFrame, key=KEY) -> DataFrame:
-    """Stored rows without a new bar, plus every new bar (the upsert result)."""
+    """Stored rows without a new bar, plus every new bar (the upsert result).
+
+    One union and one aggregation on the key, where a new bar outranks a stored
+    row: each input is read once (an anti-join would compute the new bars twice)
+    and the aggregation is partial, so no key is ever gathered whole.
+    """
     keys = list(key)
-    kept = stored.join(built.select(*keys), keys, "left_anti")
-    return kept.unionByName(built.select(*stored.columns))
+    values = [c for c in stored.columns if c not in keys]
+    ranked = stored.select(*keys, *values, F.lit(0).alias("_rank")).unionByName(
+        built.select(*keys, *values, F.lit(1).alias("_rank"))
+    )
+    best = ranked.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_rank")).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*stored.columns)
 
 
 class BarStore:
