@@ -75,8 +75,15 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``: drops verbatim copies of a record."""
-    return records.dropDuplicates(["partition", "offset"])
+    """One row per ``(partition, offset)``: drops verbatim copies of a record.
+
+    Rows that share ``(partition, offset)`` are copies of one record, so a
+    distinct over the (narrow) columns is the same as keeping one row per
+    position.  ``distinct`` plans as a hash aggregation with map-side
+    pre-aggregation; keeping the first row per key would need text aggregation
+    buffers and sort on both sides of the shuffle.
+    """
+    return records.distinct()
 
 
 def decoded_rows(records: DataFrame, time: str = "payload") -> DataFrame:
