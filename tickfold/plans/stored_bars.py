@@ -18,6 +18,7 @@ from tickfold.functions.classify import block_ratio
 from tickfold.operators import latest as lt
 from tickfold.operators import quality
 from tickfold.operators.archive import flow_signals as signals_of
+from tickfold.operators.requests import answer_requests
 from tickfold.operators.summary import classify_bars as classify, summarize_bars, summary_json as to_doc
 from tickfold.schemas import BAR_COLUMNS, SIGNAL_KEY, SUMMARY_FIELDS
 from tickfold.session import checkpoint_dir, new_run_dir
@@ -144,21 +145,20 @@ def summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_summary(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """One request's summary: the flow call of a symbol's latest bar at one interval.
 
-    The symbol is upper-cased (not trimmed).  Without a bar the summary is
-    neutral with evidence ``no_recent_data``.
+    The symbol is upper-cased (not trimmed); the scan reads only that symbol's
+    bars.  Without a bar the summary is neutral with evidence ``no_recent_data``.
     """
     interval_seconds(interval)
-    wanted = spark.range(1).select(
-        F.upper(F.lit(symbol)).alias("symbol"), F.lit(interval).alias("interval")
-    )
-    bars = lt.filter_bars(read_bars(spark, data_dir, interval), None)
+    wanted = F.upper(F.lit(symbol))
+    bars = read_bars(spark, data_dir, interval).filter(F.col("symbol") == wanted)
     latest = lt.latest_bars(bars.withColumn("interval", F.lit(interval)))
-    from tickfold.operators.requests import answer_requests
-
-    requests = wanted.select(
-        F.lit(0).cast("bigint").alias("request_id"), "symbol", "interval", F.lit(None).cast("string").alias("error")
+    request = spark.range(1).select(
+        F.lit(0).cast("bigint").alias("request_id"),
+        wanted.alias("symbol"),
+        F.lit(interval).alias("interval"),
+        F.lit(None).cast("string").alias("error"),
     )
-    return answer_requests(requests, latest).select("symbol", "interval", *SUMMARY_FIELDS)
+    return answer_requests(request, latest).select("symbol", "interval", *SUMMARY_FIELDS)
 
 
 def flow_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
