@@ -135,3 +135,16 @@ def test_validation_matches_brute_force(spark, data_root, folder):
     got = {r.doc_id: r.valid for r in validate_summaries(spark, path).collect()}
     wrong = [k for k in expected if expected[k] != got[k]]
     assert not wrong, [(k, expected[k]) for k in wrong[:5]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_documents_pass_the_contract(spark, data_root, folder):
+    import os
+
+    from tickfold.plans.stored_bars import summary_json
+
+    path = os.path.join(data_root, folder)
+    docs = summary_json(spark, path).withColumnRenamed("doc", "body")
+    checked = validate_documents(docs)
+    assert checked.filter("not valid").count() == 0
+    assert checked.count() == docs.count() > 0
