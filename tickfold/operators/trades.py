@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickfold.config import BLOCK_QTY, TRADE_FIELDS
 from tickfold.functions.classify import is_block, is_buy
 from tickfold.functions.decode import (
+    REASONS,
     decode_columns,
     has_unknown_field,
     kind_columns,
@@ -74,16 +75,16 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
     return records.repartition(cores)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(partition, offset)``: drops verbatim copies of a record.
+def distinct_records(records: DataFrame, flag: str, keys: list[str]) -> DataFrame:
+    """One row per ``(partition, offset)``, keeping the largest value of ``flag``.
 
-    Rows that share ``(partition, offset)`` are copies of one record, so a
-    distinct over the (narrow) columns is the same as keeping one row per
-    position.  ``distinct`` plans as a hash aggregation with map-side
-    pre-aggregation; keeping the first row per key would need text aggregation
-    buffers and sort on both sides of the shuffle.
+    Rows that share ``(partition, offset)`` are copies of one record, so grouping
+    by all of ``keys`` is the same as keeping one row per position.  The flag is
+    a fixed-width value, so this plans as a hash aggregation with map-side
+    pre-aggregation, and a filter on the flag stays above the aggregation: the
+    optimizer cannot push it (and with it a second JSON parse) into the scan.
     """
-    return records.distinct()
+    return records.groupBy(*keys).agg(F.max(flag).alias(flag))
 
 
 def decoded_rows(records: DataFrame, time: str = "payload") -> DataFrame:
@@ -91,26 +92,28 @@ def decoded_rows(records: DataFrame, time: str = "payload") -> DataFrame:
     return with_decoded(spread_for_parsing(records), time).select(*TRADE_COLUMNS, "reason")
 
 
-def decode_trades(records: DataFrame, time: str = "payload", dedupe: bool = True) -> DataFrame:
+def decode_trades(records: DataFrame, time: str = "payload") -> DataFrame:
     """Decoded trades, one per distinct ``(partition, offset)`` that decodes.
 
     Decoding is narrow; de-duplication shuffles only the narrow decoded columns
-    (never the JSON text).  The filter on ``reason`` sits above the
-    de-duplicating aggregate, which keeps the optimizer from pushing it (and with
-    it a second JSON parse) down into the scan.
+    (never the JSON text).
     """
-    rows = decoded_rows(records, time)
-    if dedupe:
-        rows = distinct_records(rows)
-    return rows.filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+    rows = decoded_rows(records, time).select(
+        *TRADE_COLUMNS, F.col("reason").isNull().alias("_decoded")
+    )
+    rows = distinct_records(rows, "_decoded", TRADE_COLUMNS)
+    return rows.filter(F.col("_decoded")).select(*TRADE_COLUMNS)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that do not decode, once per ``(partition, offset)``, with a reason."""
+    reasons = F.array(*[F.lit(r) for r in REASONS])
+    keys = ["partition", "offset", "timestamp", "key", "value"]
     rows = with_decoded(spread_for_parsing(records)).select(
-        "partition", "offset", "timestamp", "key", "value", "reason"
+        *keys, F.coalesce(F.array_position(reasons, F.col("reason")), F.lit(0)).alias("_reason")
     )
-    return distinct_records(rows).filter(F.col("reason").isNotNull())
+    rejected = distinct_records(rows, "_reason", keys).filter(F.col("_reason") > 0)
+    return rejected.select(*keys, F.element_at(reasons, F.col("_reason").cast("int")).alias("reason"))
 
 
 def classify_trades(trades: DataFrame) -> DataFrame:
