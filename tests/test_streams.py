@@ -29,3 +29,12 @@ def test_stream_drop_late_equals_batch_rule(spark, data_root, folder, scratch_di
     for label in ("5s", "1m", "5m"):
         expected += [tuple(r) for r in build_bar_sets(flags.filter(f"not late_{label}"), [label]).collect()]
     assert_same_rows(streamed, expected)
+
+
+def test_live_stream_equals_batch_replay(spark, data_root, scratch_dir):
+    from tickfold.plans import bar_tables
+
+    path = os.path.join(data_root, "odd")
+    streamed = [tuple(r) for r in streams.stream_bars_to_tables(spark, path, work_dir=scratch_dir).collect()]
+    replayed = [tuple(r) for r in bar_tables.replay_live_bars(spark, path).collect()]
+    assert_same_rows(streamed, replayed)

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.config import check_labels, interval_seconds
-from tickfold.functions.classify import window_start
+from tickfold.functions.classify import is_block, is_buy, window_start
+from tickfold.operators.bars import finish_bars, notional_columns
+from tickfold.schemas import TAGGED_BAR_COLUMNS
 
 # Offsets per chunk: bounds the rows one task sorts for the running maximum.
 DEFAULT_CHUNK = 1 << 20
@@ -108,3 +110,38 @@ def late_report(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m"
         F.sum("qty").cast("bigint").alias("late_qty"),
         F.max(F.unix_millis("stream_time") - F.unix_millis("ts")).cast("bigint").alias("max_delay_ms"),
     )
+
+
+def on_time_bar_sums(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")):
+    """Bars of each size counting only the trades on time for that size.
+
+    ``flagged`` is the output of ``flag_late``; each trade contributes to a size
+    only when its ``late_<interval>`` flag is false.  One aggregation for all
+    sizes: trades are fanned out to the sizes they count for.
+    """
+    labels = check_labels(intervals)
+    per_size = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(label).alias("interval"),
+                    window_start(F.col("ts"), interval_seconds(label)).alias("window_start"),
+                    F.col(late_flag_name(label)).alias("late"),
+                )
+                for label in labels
+            ]
+        )
+    )
+    rows = (
+        flagged.select(per_size.alias("_s"), "symbol", "side", "qty", "price")
+        .filter(~F.col("_s.late"))
+        .select("_s.interval", "_s.window_start", "symbol", "side", "qty", "price")
+    )
+    sums = rows.groupBy("interval", "window_start", "symbol").agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        F.sum("qty").alias("total_qty"),
+        F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
+        F.count_if(is_block(F.col("qty"))).alias("block_trades"),
+        *notional_columns(F.col("price"), F.col("qty")),
+    )
+    return finish_bars(sums).select(*TAGGED_BAR_COLUMNS)

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.bars import build_bar_sets
-from tickfold.operators.trades import trades_from_history
+from tickfold.operators.lateness import flag_late, on_time_bar_sums
+from tickfold.operators.trades import decoded_rows, trades_from_history
 from tickfold.plans.topic_bars import topic_trades
 from tickfold.schemas import TAGGED_BAR_COLUMNS, WIRE_TRADE_SCHEMA
 from tickfold.session import new_run_dir
 from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.tables import read_all_bars, read_table
+from tickfold.sources.topic import read_records
 
 
 def _upsert(spark: SparkSession, data_dir: str, bars: DataFrame, store_dir: str | None, name: str) -> DataFrame:
@@ -29,6 +31,19 @@ def upsert_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return _upsert(spark, data_dir, build_bar_sets(topic_trades(spark, data_dir)), store_dir, "upsert_bars")
 
 
+def replay_live_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replay the topic in batch exactly as the live aggregator would store it.
+
+    Record time, and a trade counts for a size only when that size's window was
+    still open for its topic partition (per-record lateness); the bars are merged
+    into the stored tables.  The result equals the tables the streaming
+    aggregator leaves after reading the same topic, without running a stream:
+    use it to rebuild or audit the live tables.
+    """
+    flagged = flag_late(decoded_rows(read_records(spark, data_dir), time="record"))
+    return _upsert(spark, data_dir, on_time_bar_sums(flagged), store_dir, "replay_live_bars")
+
+
 def backfill_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build all sizes from typed historical trades and merge them into the bar tables."""
     history = read_table(spark, data_dir, "trade_history", WIRE_TRADE_SCHEMA)
