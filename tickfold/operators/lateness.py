@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.config import check_labels, interval_seconds
+from tickfold.config import BLOCK_QTY, check_labels, interval_seconds
 from tickfold.functions.classify import is_block, is_buy, window_start
 from tickfold.operators.bars import finish_bars, notional_columns
 from tickfold.schemas import TAGGED_BAR_COLUMNS
@@ -112,12 +112,11 @@ def late_report(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m"
     )
 
 
-def on_time_bar_sums(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")):
-    """Bars of each size counting only the trades on time for that size.
+def on_time_rows(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")) -> DataFrame:
+    """One row per (trade, size) the trade counts for: ``interval, window_start, ...``.
 
-    ``flagged`` is the output of ``flag_late``; each trade contributes to a size
-    only when its ``late_<interval>`` flag is false.  One aggregation for all
-    sizes: trades are fanned out to the sizes they count for.
+    ``flagged`` carries ``late_<interval>`` flags (from ``flag_late`` or its
+    streaming form); a trade is fanned out only to the sizes it is on time for.
     """
     labels = check_labels(intervals)
     per_size = F.explode(
@@ -132,16 +131,24 @@ def on_time_bar_sums(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m",
             ]
         )
     )
-    rows = (
+    return (
         flagged.select(per_size.alias("_s"), "symbol", "side", "qty", "price")
         .filter(~F.col("_s.late"))
         .select("_s.interval", "_s.window_start", "symbol", "side", "qty", "price")
     )
-    sums = rows.groupBy("interval", "window_start", "symbol").agg(
+
+
+def sized_bar_sums(rows: DataFrame, block_qty: int = BLOCK_QTY) -> DataFrame:
+    """Summed bar state per (interval, window_start, symbol) of ``on_time_rows``."""
+    return rows.groupBy("interval", "window_start", "symbol").agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("qty").alias("total_qty"),
         F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
-        F.count_if(is_block(F.col("qty"))).alias("block_trades"),
+        F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
         *notional_columns(F.col("price"), F.col("qty")),
     )
-    return finish_bars(sums).select(*TAGGED_BAR_COLUMNS)
+
+
+def on_time_bar_sums(flagged: DataFrame, intervals: Sequence[str] = ("5s", "1m", "5m")) -> DataFrame:
+    """Bars of each size counting only the trades on time for that size (one aggregation)."""
+    return finish_bars(sized_bar_sums(on_time_rows(flagged, intervals))).select(*TAGGED_BAR_COLUMNS)

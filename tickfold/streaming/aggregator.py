@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.config import BLOCK_QTY, check_labels, interval_seconds
-from tickfold.functions.classify import is_block, is_buy, vwap_raw, window_start
+from tickfold.functions.classify import is_block, is_buy, vwap_raw
 from tickfold.operators.bars import finish_bars, notional_columns
-from tickfold.operators.lateness import late_flag_name
+from tickfold.operators.lateness import on_time_rows, sized_bar_sums
 from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
 from tickfold.schemas import TAGGED_BAR_COLUMNS
 from tickfold.sinks.bar_changelog import BarChangeLog
@@ -59,16 +59,6 @@ def distinct_decoded(rows: DataFrame, within: str = DEFAULT_GRACE) -> DataFrame:
     )
 
 
-def _sums(rows: DataFrame, block_qty: int) -> DataFrame:
-    return rows.groupBy("interval", "window_start", "symbol").agg(
-        F.count(F.lit(1)).alias("trade_count"),
-        F.sum("qty").alias("total_qty"),
-        F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
-        F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
-        *notional_columns(F.col("price"), F.col("qty")),
-    )
-
-
 def _finish(sums: DataFrame) -> DataFrame:
     raw = vwap_raw(
         F.col("notional_exact"), F.col("notional"), F.col("inexact"), F.col("total_qty")
@@ -84,26 +74,8 @@ def exact_bar_updates(
 ) -> DataFrame:
     """Revised bars per trigger, counting only trades on time by the per-record rule."""
     labels = check_labels(intervals)
-    flagged = flag_late_stream(trades, labels)
-    per_size = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(label).alias("interval"),
-                    window_start(F.col("ts"), interval_seconds(label)).alias("window_start"),
-                    F.col(late_flag_name(label)).alias("late"),
-                )
-                for label in labels
-            ]
-        )
-    )
-    rows = (
-        flagged.select(per_size.alias("_s"), "symbol", "side", "qty", "price")
-        .filter(~F.col("_s.late"))
-        .select("_s.interval", "_s.window_start", "symbol", "side", "qty", "price")
-        .withWatermark("window_start", grace)
-    )
-    return _finish(_sums(rows, block_qty))
+    rows = on_time_rows(flag_late_stream(trades, labels), labels).withWatermark("window_start", grace)
+    return _finish(sized_bar_sums(rows, block_qty))
 
 
 def watermark_bar_updates(
