@@ -109,3 +109,52 @@ def test_decode_inverts_encode(spark, rows):
         for r in decode_trades(records).collect()
     )
     assert back == sorted(rows)
+
+
+FIELD_NAMES = ["tsEpochMillis", "symbol", "side", "qty", "price", "aggressor", "venue"]
+json_scalar = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(10**15), max_value=10**15),
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-1e9, max_value=1e9),
+    st.sampled_from(["1200", "3k", "-12.7", " 5 ", "", "buy", "BUY", "true", "NaN", "{x"]),
+)
+json_value = st.one_of(json_scalar, st.lists(json_scalar, max_size=2), st.dictionaries(st.sampled_from(["a"]), json_scalar, max_size=1))
+
+
+def _render(pairs, lead, tail):
+    import json
+
+    body = ",".join(f"{json.dumps(k)}:{json.dumps(v)}" for k, v in pairs)
+    return lead + "{" + body + "}" + tail
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(st.tuples(st.sampled_from(FIELD_NAMES), json_value), max_size=7),
+            st.sampled_from(["", " ", "\n\t"]),
+            st.sampled_from(["", " x", "}", "]"]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_decoder_matches_the_rules(spark, cases):
+    values = [_render(pairs, lead, tail) for pairs, lead, tail in cases]
+    rows = [(0, i, EPOCH + dt.timedelta(milliseconds=T0_MS), "k", v) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key string, value string")
+    from tickfold.operators.trades import with_decoded
+
+    got = {r.offset: r for r in with_decoded(records).collect()}
+    for i, value in enumerate(values):
+        reason, fields = brute.decode(value, T0_MS)
+        r = got[i]
+        assert r.reason == reason, value
+        if reason is None:
+            assert _ms(r.ts) == fields["ts_ms"], value
+            assert (r.qty, r.aggressor) == (fields["qty"], fields["aggressor"]), value
+            assert r.price == fields["price"], value
+            if isinstance(fields["symbol"], str) and not fields["symbol"].lstrip("-").replace(".", "").isdigit():
+                assert r.symbol == fields["symbol"], value
