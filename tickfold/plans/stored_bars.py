@@ -30,7 +30,7 @@ SUMMARY_COLUMNS = ["interval", "symbol", *SUMMARY_FIELDS]
 def _last_hour(start, end):
     """Dashboard default range: the hour ending now."""
     if start is None and end is None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)  # an aware instant: no session-zone reading
         return now - dt.timedelta(hours=1), now
     return start, end
 
