@@ -70,6 +70,9 @@ def decode(value, record_ms):
     for name in ("tsEpochMillis", "qty"):
         if d.get(name) is not None and _to_long(d[name]) is None:
             bad = True
+    if d.get("tsEpochMillis") is not None and _to_long(d["tsEpochMillis"]) is not None:
+        if abs(_to_long(d["tsEpochMillis"])) > (2**63 - 1) // 1000:
+            bad = True
     if d.get("price") is not None and _to_double(d["price"]) is None:
         bad = True
     ag = d.get("aggressor")

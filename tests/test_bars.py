@@ -62,6 +62,14 @@ def test_vwap_too_large_or_nan_is_null(spark):
     assert got == {"X": None, "Y": None}
 
 
+def test_extreme_products_do_not_fail(spark):
+    # Quantities and prices far beyond real trades: the exact sum overflows and
+    # the bar falls back to the double notional instead of failing the job.
+    rows = [(0, "Z", "buy", 10**17, 9e17), (1, "Z", "buy", 10**17, 9e17)]
+    (row,) = build_bars(_trades(spark, rows), "1m").collect()
+    assert row.total_qty == 2 * 10**17 and row.vwap is None
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_bars_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)

@@ -67,12 +67,14 @@ def vwap_exact(notional_exact: Column, notional: Column, inexact: Column, total_
 
     Decimal division rounds half up to six places once; a result that does not
     fit decimal(18,6) is null.  Bars holding a price that could not be summed
-    exactly (``inexact`` > 0) use the double notional.
+    exactly (``inexact`` > 0), or whose exact sum overflowed, use the double
+    notional.
     """
     exact = F.when(
         total_qty > 0, (notional_exact / total_qty.cast("decimal(20,0)")).try_cast(VWAP_TYPE)
     ).otherwise(F.lit(0).cast(VWAP_TYPE))
-    return F.when(inexact > 0, vwap_decimal(notional, total_qty)).otherwise(exact)
+    use_double = (inexact > 0) | ((total_qty > 0) & notional_exact.isNull())
+    return F.when(use_double, vwap_decimal(notional, total_qty)).otherwise(exact)
 
 
 def vwap_raw(notional_exact: Column, notional: Column, inexact: Column, total_qty: Column) -> Column:
@@ -80,7 +82,8 @@ def vwap_raw(notional_exact: Column, notional: Column, inexact: Column, total_qt
     exact = F.when(
         total_qty > 0, (notional_exact / total_qty.cast("decimal(20,0)")).cast("double")
     ).otherwise(F.lit(0.0))
-    return F.when(inexact > 0, vwap_double(notional, total_qty)).otherwise(exact)
+    use_double = (inexact > 0) | ((total_qty > 0) & notional_exact.isNull())
+    return F.when(use_double, vwap_double(notional, total_qty)).otherwise(exact)
 
 
 def flow_color(imb: Column) -> Column:

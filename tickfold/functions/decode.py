@@ -48,6 +48,9 @@ _PARSE_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
+# Largest epoch-millisecond magnitude a timestamp (microseconds in a long) holds.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
 # Reasons a record is set aside, in the order they are tested.
 NULL_VALUE = "null_value"
 NOT_JSON = "not_json"
@@ -132,8 +135,10 @@ def typed_columns(parsed: Column, kinds: dict[str, Column]) -> dict[str, Column]
     ``kinds`` are the materialised ``kind_columns``.
     """
     f = {name: _Field(parsed[name], kinds[name]) for name in TRADE_FIELDS}
+    ts_ms = f["tsEpochMillis"].as_long()
     return {
-        "tsEpochMillis": f["tsEpochMillis"].as_long(),
+        # A time outside the timestamp range cannot be a trade time.
+        "tsEpochMillis": F.when(F.abs(ts_ms) <= F.lit(MAX_EPOCH_MILLIS), ts_ms),
         "symbol": F.when(f["symbol"].is_string | f["symbol"].is_number, f["symbol"].text),
         "side": F.when(
             f["side"].is_string | f["side"].is_number | f["side"].is_bool, f["side"].text

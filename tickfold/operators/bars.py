@@ -33,10 +33,11 @@ _PRICE_EXACT = "decimal(28,10)"
 def notional_columns(price, qty) -> list:
     """Aggregate expressions for the double and exact notional and the misfit count."""
     exact_price = price.try_cast(_PRICE_EXACT)
+    exact = F.try_multiply(exact_price, qty.cast("decimal(20,0)"))
     return [
         F.sum(price * qty.cast("double")).alias("notional"),
-        F.sum(exact_price * qty.cast("decimal(20,0)")).alias("notional_exact"),
-        F.count_if(exact_price.isNull() & price.isNotNull()).alias("inexact"),
+        F.try_sum(exact).alias("notional_exact"),
+        F.count_if(exact.isNull() & price.isNotNull()).alias("inexact"),
     ]
 
 
@@ -114,7 +115,7 @@ def bar_sums(
         *_SUMS,
     )
     return fanned.groupBy("interval", "window_start", "symbol").agg(
-        *[F.sum(c).alias(c) for c in _SUMS]
+        *[(F.try_sum(c) if c == "notional_exact" else F.sum(c)).alias(c) for c in _SUMS]
     )
 
 
