@@ -148,3 +148,22 @@ def test_exported_documents_pass_the_contract(spark, data_root, folder):
     checked = validate_documents(docs)
     assert checked.filter("not valid").count() == 0
     assert checked.count() == docs.count() > 0
+
+
+def test_requests_over_built_bars(spark):
+    """Requests answered from bars folded from the window-edge trades."""
+    from tests.test_bars import FIXTURE, _trades
+    from tickfold.operators.bars import build_bar_sets
+
+    latest = latest_bars(build_bar_sets(_trades(spark, FIXTURE)))
+    requests = spark.createDataFrame(
+        [(1, "summarize", "aapl", "5m"), (2, "summarize", None, None), (3, "summarize", "MSFT", "1m"),
+         (4, "summarize", "ZZZZ", "1m"), (5, "summarize", "AAPL", "2m")],
+        "request_id bigint, endpoint string, symbol string, interval string",
+    )
+    got = {r.request_id: r for r in answer_requests(normalize_requests(requests), latest).collect()}
+    assert (got[1].symbol, got[1].flow_color, got[1].block_ratio) == ("AAPL", "mixed", 0.2)
+    assert (got[2].symbol, got[2].interval, got[2].flow_color, got[2].confidence) == ("AAPL", "1m", "sell", 0.9)
+    assert (got[3].flow_color, got[3].confidence) == ("neutral", 0.5)
+    assert (got[4].flow_color, got[4].confidence, got[4].evidence) == ("neutral", 0.3, ["no_recent_data"])
+    assert got[5].error == "SchemaValidationError"
