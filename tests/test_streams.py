@@ -38,3 +38,10 @@ def test_live_stream_equals_batch_replay(spark, data_root, scratch_dir):
     streamed = [tuple(r) for r in streams.stream_bars_to_tables(spark, path, work_dir=scratch_dir).collect()]
     replayed = [tuple(r) for r in bar_tables.replay_live_bars(spark, path).collect()]
     assert_same_rows(streamed, replayed)
+
+
+def test_stream_quarantine_equals_batch(spark, data_root, scratch_dir):
+    path = os.path.join(data_root, "odd")
+    streamed = [tuple(r) for r in streams.stream_quarantine(spark, path, work_dir=scratch_dir).collect()]
+    batch = [tuple(r) for r in topic_trades.quarantine_records(spark, path).collect()]
+    assert_same_rows(streamed, batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.latest import latest_bars
 from tickfold.operators.summary import summarize_bars
-from tickfold.operators.trades import TRADE_COLUMNS
+from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
 from tickfold.schemas import SUMMARY_FIELDS, TAGGED_BAR_COLUMNS
 from tickfold.session import new_run_dir
 from tickfold.sinks.bar_changelog import BarChangeLog
@@ -79,6 +79,33 @@ def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return spark.read.parquet(out).select(*TRADE_COLUMNS)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None, dedupe_within: str = "1 hour") -> DataFrame:
+    """Live dead-letter table: records that do not decode, with a reason, per trigger.
+
+    Copies of a record are dropped under a watermark on the record time; the
+    table is a Parquet file sink, exactly once across restarts.
+    """
+    work = work_dir or new_run_dir(spark, "stream_quarantine")
+    rows = with_decoded(_records(spark, data_dir)).select(
+        "partition", "offset", "timestamp", "key", "value", "reason"
+    )
+    rejected = (
+        rows.withWatermark("timestamp", dedupe_within)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+        .filter(F.col("reason").isNotNull())
+    )
+    out = os.path.join(work, "quarantine")
+    query = (
+        rejected.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    agg.run_until_caught_up(query)
+    return spark.read.parquet(out)
+
+
 def stream_bars_to_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The live aggregator (record time, per-record lateness) upserting into the stored tables."""
     work = work_dir or new_run_dir(spark, "stream_bars_to_tables")
