@@ -14,7 +14,7 @@ from tickfold.sinks.text_log import update_lines, write_lines
 from tickfold.sources.topic import read_records
 
 # Relative rank error of the approximate median: 1 / accuracy.
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 1_000
 
 
 def topic_trades(spark: SparkSession, data_dir: str, time: str = "payload") -> DataFrame:
