@@ -1,7 +1,7 @@
 """Fixed parameters of the trade-flow model.
 
-The defaults are those of the original aggregator and summary service; every job
-takes them as arguments so a deployment can change them.
+The defaults are the standard values of the bar aggregator and the summary
+service; every job takes them as arguments so a deployment can change them.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Exact per-record lateness in a stream.
 
 Spark's watermark is global and coarse: it drops nothing for disorder within a
-micro-batch and lags one batch behind.  The live aggregator being reproduced
-judges each record against its own topic partition's stream time (the largest
+micro-batch and lags one batch behind.  A zero-grace live aggregator judges
+each record against its own topic partition's stream time (the largest
 trade time seen so far in offset order).  This module keeps that stream time as
 state per topic partition with ``applyInPandasWithState``: each micro-batch's
 records of one partition are sorted by offset, copies of records already seen
