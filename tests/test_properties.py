@@ -158,3 +158,41 @@ def test_decoder_matches_the_rules(spark, cases):
             assert r.price == fields["price"], value
             if isinstance(fields["symbol"], str) and not fields["symbol"].lstrip("-").replace(".", "").isdigit():
                 assert r.symbol == fields["symbol"], value
+
+
+record = st.tuples(
+    st.integers(min_value=0, max_value=2),  # topic partition
+    st.integers(min_value=0, max_value=400_000),  # trade time, ms after T0
+    st.booleans(),  # decodes
+    st.booleans(),  # landed twice
+)
+
+
+@SETTINGS
+@given(st.lists(record, min_size=1, max_size=60), st.sampled_from([1, 2, 3, 7, 1 << 20]))
+def test_chunked_lateness_matches_sequential_scan(spark, records, chunk):
+    from tickfold.operators.lateness import flag_late
+
+    rows, next_offset, expected, stream = [], {}, {}, {}
+    for part, ms, ok, twice in records:
+        offset = next_offset.get(part, 100)
+        next_offset[part] = offset + 1
+        ts = EPOCH + dt.timedelta(milliseconds=T0_MS + ms)
+        row = (part, offset, ts, "S", "buy", 1, 1.0, False, None if ok else "bad_type")
+        rows.extend([row, row] if twice else [row])
+        if ok:
+            t = T0_MS + ms
+            stream[part] = max(stream.get(part, t), t)
+            expected[(part, offset)] = tuple(
+                t - t % (s * 1000) + s * 1000 <= stream[part] for s in (5, 60, 300)
+            )
+    df = spark.createDataFrame(
+        rows,
+        "partition int, offset bigint, ts timestamp, symbol string, side string, qty bigint, "
+        "price double, aggressor boolean, reason string",
+    )
+    got = {
+        (r.partition, r.offset): (r.late_5s, r.late_1m, r.late_5m)
+        for r in flag_late(df, chunk=chunk).collect()
+    }
+    assert got == expected
