@@ -78,9 +78,13 @@ def vwap_exact(notional_exact: Column, notional: Column, inexact: Column, total_
 
 
 def vwap_raw(notional_exact: Column, notional: Column, inexact: Column, total_qty: Column) -> Column:
-    """VWAP as a double before storage rounding (exact notional when available)."""
+    """VWAP as a double before storage rounding (exact notional when available).
+
+    The exact notional is divided as a double, not at the stored scale, so text
+    rounded from it is rounded once.
+    """
     exact = F.when(
-        total_qty > 0, (notional_exact / total_qty.cast("decimal(20,0)")).cast("double")
+        total_qty > 0, notional_exact.cast("double") / total_qty.cast("double")
     ).otherwise(F.lit(0.0))
     use_double = (inexact > 0) | ((total_qty > 0) & notional_exact.isNull())
     return F.when(use_double, vwap_double(notional, total_qty)).otherwise(exact)
