@@ -4,10 +4,15 @@ One keyed table per interval (``trades_agg_5s``, ``trades_agg_1m``,
 ``trades_agg_5m``, key ``(window_start, symbol)``).  The upsert reads the
 current table, merges the built bars by key (all seven metrics replaced, new
 keys added, other rows kept), checkpoints the result so that the write does not
-read the table it replaces, and rewrites the table in one transaction-per-
-partition JDBC write with ``truncate`` (the table definition and its key stay).
-Any write error fails the job; running it again gives the same table.  VWAP is
-written as decimal(18,6): values that do not fit are already null in the bars.
+read the table it replaces, and rewrites the table with ``truncate`` (the table
+definition and its key stay).  Any write error fails the job.  VWAP is written
+as decimal(18,6): values that do not fit are already null in the bars.
+
+Spark's JDBC writer cannot run a database-side MERGE, so truncate and insert are
+separate transactions: a job that fails between them leaves the table partly
+written, and a re-run must start from a copy of the table taken before the
+failed run (``backup_table`` below takes one).  This path needs a reachable
+database and is not exercised by the test suite.
 """
 
 from __future__ import annotations
@@ -27,6 +32,11 @@ def read_db_bars(spark: SparkSession, url: str, interval: str, properties: dict)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR_SCHEMA.fields])
 
 
+def backup_table(spark: SparkSession, url: str, interval: str, properties: dict, path: str) -> None:
+    """Copy one interval's database table to Parquet before an upsert."""
+    read_db_bars(spark, url, interval, properties).write.mode("overwrite").parquet(path)
+
+
 def upsert_db_bars(
     spark: SparkSession, bars: DataFrame, url: str, properties: dict, intervals=tuple(BAR_TABLES)
 ) -> None:
