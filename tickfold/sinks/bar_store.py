@@ -98,9 +98,12 @@ class BarStore:
 
     def _write(self, bars: DataFrame, mode: str) -> None:
         out = bars.select(*TAGGED_BAR_COLUMNS, epoch_day(F.col("window_start")).alias("epoch_day"))
+        # Range partitioning keeps each write task to a contiguous slice of
+        # (interval, day, symbol): bounded in size even for a whole day of 5 s bars,
+        # and touching only a few partition folders, so files stay few and large.
         (
-            out.repartition("interval", "epoch_day")
-            .sortWithinPartitions("symbol", "window_start")
+            out.repartitionByRange("interval", "epoch_day", "symbol")
+            .sortWithinPartitions("interval", "epoch_day", "symbol", "window_start")
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("interval", "epoch_day")
