@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("params", nargs="*", help="key=value keyword arguments")
-    args = parser.parse_args(argv)
+    args = parser.parse_intermixed_args(argv)
     kwargs = dict(p.split("=", 1) for p in args.params)
     if "n" in kwargs:
         kwargs["n"] = int(kwargs["n"])
