@@ -111,6 +111,7 @@ def test_decode_inverts_encode(spark, rows):
     assert back == sorted(rows)
 
 
+# Generated trade values for the test, including malformed JSON on purpose.
 FIELD_NAMES = ["tsEpochMillis", "symbol", "side", "qty", "price", "aggressor", "venue"]
 json_scalar = st.one_of(
     st.none(),

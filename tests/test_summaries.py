@@ -82,6 +82,7 @@ def test_summarize_bars_keeps_symbol_case(spark):
 
 VALID = '{"symbol":"A","interval":"1m","flow_color":"buy","evidence":["x"],"metrics":{"imbalance":0.1,"block_ratio":0.0,"vwap_slippage_bps":0.0},"confidence":0.5}'
 
+# Made-up summary documents for the test, several deliberately invalid or corrupt.
 DOCS = [
     (VALID, True),
     ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":0.5}', True),
