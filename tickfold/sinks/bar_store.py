@@ -6,10 +6,21 @@ and time filters skip row groups.  Key: ``(interval, window_start, symbol)``.
 
 An upsert replaces all seven metrics of stored rows whose key gets a new bar and
 adds the rest; rows whose key gets no bar stay as they are.  Only the
-(interval, day) partitions that receive bars are rewritten: they are read,
-merged with an anti-join plus union, checkpointed (which cuts the plan's
-dependency on the files being replaced) and written back with dynamic partition
-overwrite.  Upserting the same bars again leaves the store unchanged.
+(interval, day) partitions that receive bars are rewritten.  Upserting the same
+bars again leaves the store unchanged.
+
+Each upsert is staged before it touches the table:
+
+1. the merged partitions are written to ``_staged/run=<id>`` (which also cuts
+   the plan's dependency on the files about to be replaced);
+2. a one-row entry in ``_log/run=<id>`` records that the staging is complete;
+3. the staging replaces the touched partitions (dynamic partition overwrite);
+4. an entry in ``_done/run=<id>`` records that it was applied.
+
+A job that dies between 2 and 4 leaves a logged, unapplied staging, which the
+next upsert (or ``recover()``) applies first, so no partition is left half
+written.  The ``_`` folders are hidden from table reads; staged copies stay as
+an audit trail for a retention job to remove.
 """
 
 from __future__ import annotations
@@ -20,7 +31,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tickfold.config import INTERVAL_SECONDS, check_labels
 from tickfold.schemas import BAR_COLUMNS, TAGGED_BAR_COLUMNS, TAGGED_BAR_SCHEMA
-from tickfold.session import checkpoint_dir
+import uuid
+
+from tickfold.sources.tables import table_exists
 
 KEY = ["interval", "window_start", "symbol"]
 _DAY_MICROS = 86_400 * 1_000_000
@@ -97,6 +110,9 @@ class BarStore:
         )
 
     def _write(self, bars: DataFrame, mode: str) -> None:
+        self._write_to(bars, self.root, mode)
+
+    def _write_to(self, bars: DataFrame, path: str, mode: str = "overwrite") -> None:
         out = bars.select(*TAGGED_BAR_COLUMNS, epoch_day(F.col("window_start")).alias("epoch_day"))
         # Range partitioning keeps each write task to a contiguous slice of
         # (interval, day, symbol): bounded in size even for a whole day of 5 s bars,
@@ -107,8 +123,44 @@ class BarStore:
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("interval", "epoch_day")
+            .parquet(path)
+        )
+
+    def _staged(self, run: str) -> str:
+        return f"{self.root}/_staged/run={run}"
+
+    def _runs(self, folder: str) -> DataFrame | None:
+        path = f"{self.root}/{folder}"
+        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
+
+    def _mark(self, folder: str, run: str) -> None:
+        entry = self.spark.range(1).select(F.current_timestamp().alias("at"))
+        entry.write.mode("overwrite").parquet(f"{self.root}/{folder}/run={run}")
+
+    def _apply(self, run: str) -> None:
+        staged = self.spark.read.parquet(self._staged(run))
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("interval", "epoch_day")
             .parquet(self.root)
         )
+        self._mark("_done", run)
+
+    def recover(self) -> list[str]:
+        """Apply every logged staging that was not applied; return their run ids."""
+        logged = self._runs("_log")
+        if logged is None:
+            return []
+        done = self._runs("_done")
+        pending = logged.select("run", "at")
+        if done is not None:
+            pending = pending.join(done.select("run"), "run", "left_anti")
+        # One row per interrupted upsert: a handful at most.
+        runs = [r["run"] for r in pending.orderBy("at").collect()]
+        for run in runs:
+            self._apply(run)
+        return runs
 
     def upsert(self, bars: DataFrame, base: DataFrame | None = None) -> None:
         """Merge tagged bars into the store.
@@ -122,7 +174,7 @@ class BarStore:
             merged = bars if seed is None else merge_bars(seed, bars)
             self._write(merged, "overwrite")
             return
-        checkpoint_dir(self.spark)
+        self.recover()
         # The partitions to rewrite: bounded by intervals x days, never by rows.
         touched = [
             (r["interval"], r["epoch_day"])
@@ -137,5 +189,7 @@ class BarStore:
         for label, day in touched:
             cond = cond | ((F.col("interval") == F.lit(label)) & (F.col("epoch_day") == F.lit(day)))
         stored = current.filter(cond).select(*TAGGED_BAR_COLUMNS)
-        merged = merge_bars(stored, bars).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+        run = "u" + uuid.uuid4().hex  # a letter first: read back as text, never a number
+        self._write_to(merge_bars(stored, bars), self._staged(run))
+        self._mark("_log", run)
+        self._apply(run)
