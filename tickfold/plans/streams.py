@@ -42,19 +42,25 @@ def run_exact_aggregator(
     trigger: str | None = None,
     grace: str = agg.DEFAULT_GRACE,
     spread: int | None = None,
+    partitions: int | None = None,
 ):
     """Start (or resume) the exact-lateness aggregator into ``work_dir``.
 
     ``spread`` deals each micro-batch's records round-robin to that many tasks
     before decoding, for sources with fewer splits than cores (a few large landed
     files); a Kafka source already reads one task per topic partition.
+    ``partitions`` is the number of state partitions (default: the cluster's
+    cores); it is fixed by the checkpoint on the first start.
     """
+    partitions = partitions or spark.sparkContext.defaultParallelism
     if spread:
         records = records.repartition(int(spread))
     trades = agg.decode_stream(records, time)
     updates = agg.exact_bar_updates(trades, grace=grace)
     log = BarChangeLog(spark, os.path.join(work_dir, "bars"))
-    query = agg.start_bar_sink(updates, log, os.path.join(work_dir, "checkpoint"), trigger)
+    query = agg.start_bar_sink(
+        updates, log, os.path.join(work_dir, "checkpoint"), trigger, partitions=partitions
+    )
     return query, log
 
 
@@ -68,13 +74,14 @@ def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     rows = agg.decode_stream(_records(spark, data_dir), time="payload")
     trades = agg.distinct_decoded(rows, dedupe_within)
     out = os.path.join(work, "trades")
-    query = (
+    writer = (
         trades.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .trigger(availableNow=True)
-        .start()
     )
+    with agg.state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = writer.start()
     agg.run_until_caught_up(query)
     return spark.read.parquet(out).select(*TRADE_COLUMNS)
 
@@ -95,13 +102,14 @@ def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
         .filter(F.col("reason").isNotNull())
     )
     out = os.path.join(work, "quarantine")
-    query = (
+    writer = (
         rejected.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .trigger(availableNow=True)
-        .start()
     )
+    with agg.state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = writer.start()
     agg.run_until_caught_up(query)
     return spark.read.parquet(out)
 
@@ -134,7 +142,11 @@ def stream_watermark(spark: SparkSession, data_dir: str, work_dir: str | None =
     rows = agg.decode_stream(_records(spark, data_dir), time="record")
     log = BarChangeLog(spark, os.path.join(work, "bars"), with_log=False)
     query = agg.start_bar_sink(
-        agg.watermark_bar_updates(rows), log, os.path.join(work, "checkpoint"), trigger=None
+        agg.watermark_bar_updates(rows),
+        log,
+        os.path.join(work, "checkpoint"),
+        trigger=None,
+        partitions=spark.sparkContext.defaultParallelism,
     )
     agg.run_until_caught_up(query)
     return log.current()

@@ -15,6 +15,7 @@ partition can lag behind the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,17 +128,39 @@ def watermark_bar_updates(
     return _finish(out)
 
 
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start streaming queries with ``partitions`` state (shuffle) partitions.
+
+    A query copies the session's settings when it starts and its checkpoint
+    keeps the number of state partitions from then on, so the setting is only
+    held while queries are started and is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if not partitions:
+        yield
+        return
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_bar_sink(
     updates: DataFrame,
     sink: BarChangeLog,
     checkpoint: str,
     trigger: str | None = "1 second",
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run bar updates into a change log.
 
     ``trigger`` is a processing-time interval (progress is committed at every
     trigger); ``None`` processes everything available and stops.
+    ``partitions`` sets the number of state partitions on the first start.
     """
     writer = (
         updates.writeStream.outputMode("update")
@@ -147,7 +170,8 @@ def start_bar_sink(
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_partitions(updates.sparkSession, partitions):
+        return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
