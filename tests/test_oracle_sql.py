@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tickfold.plans import requests, stored_bars
 
-TABLES = ["trades_agg_5s", "trades_agg_1m", "trades_agg_5m", "summary_requests"]
+TABLES = ["trades_agg_5s", "trades_agg_1m", "trades_agg_5m", "summary_requests", "summary_documents"]
 
 CASES = [
     (stored_bars.scan_bars, stored_bars.SCAN_BARS_1M_SQL),
@@ -23,6 +23,7 @@ CASES = [
     (stored_bars.reconcile_intervals, stored_bars.RECONCILE_INTERVALS_SQL),
     (stored_bars.audit_bars, stored_bars.AUDIT_BARS_SQL),
     (requests.normalize_requests, requests.NORMALIZE_REQUESTS_SQL),
+    (requests.validate_summaries, requests.VALIDATE_SUMMARIES_SQL),
 ]
 
 

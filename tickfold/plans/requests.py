@@ -41,3 +41,35 @@ SELECT request_id, endpoint,
               THEN 'SchemaValidationError' END AS error
 FROM summary_requests
 """
+
+# The summary contract on JSON text, as DuckDB states it; used as a cross-check.
+VALIDATE_SUMMARIES_SQL = """
+WITH parsed AS (
+  SELECT doc_id, body, coalesce(json_valid(body), false) AS ok FROM summary_documents
+), typed AS (
+  SELECT doc_id,
+         json_type(body) = 'OBJECT'
+     AND json_type(body, '$.symbol') = 'VARCHAR'
+     AND (json_type(body, '$.interval') IS NULL
+          OR (json_type(body, '$.interval') = 'VARCHAR'
+              AND json_extract_string(body, '$.interval') IN ('5s', '1m', '5m')))
+     AND json_type(body, '$.flow_color') = 'VARCHAR'
+     AND json_extract_string(body, '$.flow_color') IN ('buy', 'sell', 'mixed', 'neutral')
+     AND (json_type(body, '$.evidence') IS NULL
+          OR (json_type(body, '$.evidence') = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(json_extract(body, '$.evidence[*]'),
+                                                         lambda x: json_type(x) = 'VARCHAR')), true)))
+     AND json_type(body, '$.metrics') = 'OBJECT'
+     AND json_type(body, '$.metrics.imbalance') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+     AND (json_type(body, '$.metrics.block_ratio') IS NULL
+          OR json_type(body, '$.metrics.block_ratio') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+     AND (json_type(body, '$.metrics.vwap_slippage_bps') IS NULL
+          OR json_type(body, '$.metrics.vwap_slippage_bps') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+     AND json_type(body, '$.confidence') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+     AND json_extract(body, '$.confidence')::DOUBLE BETWEEN 0 AND 1 AS valid
+  FROM parsed WHERE ok
+)
+SELECT p.doc_id, coalesce(t.valid, false) AS valid,
+       CASE WHEN coalesce(t.valid, false) THEN NULL ELSE 'SchemaValidationError' END AS error
+FROM parsed p LEFT JOIN typed t USING (doc_id)
+"""
