@@ -24,6 +24,7 @@ CASES = [
     (stored_bars.audit_bars, stored_bars.AUDIT_BARS_SQL),
     (requests.normalize_requests, requests.NORMALIZE_REQUESTS_SQL),
     (requests.validate_summaries, requests.VALIDATE_SUMMARIES_SQL),
+    (requests.summarize_requests, requests.SUMMARIZE_REQUESTS_SQL),
 ]
 
 

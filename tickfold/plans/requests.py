@@ -73,3 +73,37 @@ SELECT p.doc_id, coalesce(t.valid, false) AS valid,
        CASE WHEN coalesce(t.valid, false) THEN NULL ELSE 'SchemaValidationError' END AS error
 FROM parsed p LEFT JOIN typed t USING (doc_id)
 """
+
+
+def _fixed3_sql(x: str) -> str:
+    return f"((CASE WHEN {x} < 0 THEN '-' ELSE '' END) || abs({x})::VARCHAR::DECIMAL(18,3)::VARCHAR)"
+
+
+_RATIO = "CASE WHEN l.trade_count > 0 THEN l.block_trades::DOUBLE / l.trade_count::DOUBLE ELSE 0.0 END"
+
+# Answers to the request log as DuckDB states them; used as a cross-check.
+SUMMARIZE_REQUESTS_SQL = f"""
+WITH norm AS ({NORMALIZE_REQUESTS_SQL}),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY interval, symbol ORDER BY window_start DESC) AS rn FROM (
+      SELECT '5s' AS interval, * FROM trades_agg_5s UNION ALL
+      SELECT '1m' AS interval, * FROM trades_agg_1m UNION ALL
+      SELECT '5m' AS interval, * FROM trades_agg_5m)) WHERE rn = 1
+)
+SELECT n.request_id, n.symbol, n.interval,
+  CASE WHEN n.error IS NOT NULL THEN NULL WHEN l.symbol IS NULL THEN 'neutral'
+       WHEN l.imbalance > 0.05 THEN 'buy' WHEN l.imbalance < -0.05 THEN 'sell'
+       WHEN abs(l.imbalance) > 0.01 THEN 'mixed' ELSE 'neutral' END AS flow_color,
+  CASE WHEN n.error IS NOT NULL THEN NULL WHEN l.symbol IS NULL THEN ['no_recent_data']
+       ELSE ['Latest ' || n.interval || ' for ' || n.symbol || ': imbalance=' || {_fixed3_sql("l.imbalance")}
+             || ', block_ratio=' || {_fixed3_sql(_RATIO)} || ' (trade_count=' || l.trade_count::VARCHAR || ').']
+  END AS evidence,
+  CASE WHEN n.error IS NOT NULL THEN NULL WHEN l.symbol IS NULL THEN 0.0 ELSE l.imbalance END AS imbalance,
+  CASE WHEN n.error IS NOT NULL THEN NULL WHEN l.symbol IS NULL THEN 0.0 ELSE {_RATIO} END AS block_ratio,
+  CASE WHEN n.error IS NOT NULL THEN NULL ELSE 0.0 END AS vwap_slippage_bps,
+  CASE WHEN n.error IS NOT NULL THEN NULL WHEN l.symbol IS NULL THEN 0.3
+       ELSE least(1.0, 0.5 + least(0.4, abs(l.imbalance))) END AS confidence,
+  n.error
+FROM norm n LEFT JOIN latest l ON n.error IS NULL AND l.interval = n.interval AND l.symbol = n.symbol
+"""
