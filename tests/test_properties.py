@@ -148,13 +148,16 @@ def test_decoder_matches_the_rules(spark, cases):
     records = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key string, value string")
     from tickfold.operators.trades import with_decoded
 
-    got = {r.offset: r for r in with_decoded(records).collect()}
+    # Times are compared as epoch milliseconds: generated ones can lie far outside
+    # the years a Python datetime holds.
+    decoded = with_decoded(records).withColumn("ts_ms", F.unix_millis("ts")).drop("ts", "payload_ts")
+    got = {r.offset: r for r in decoded.collect()}
     for i, value in enumerate(values):
         reason, fields = brute.decode(value, T0_MS)
         r = got[i]
         assert r.reason == reason, value
         if reason is None:
-            assert _ms(r.ts) == fields["ts_ms"], value
+            assert r.ts_ms == fields["ts_ms"], value
             assert (r.qty, r.aggressor) == (fields["qty"], fields["aggressor"]), value
             assert r.price == fields["price"], value
             if isinstance(fields["symbol"], str) and not fields["symbol"].lstrip("-").replace(".", "").isdigit():
