@@ -43,3 +43,11 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     got = [tuple(r) for r in job(spark, path).collect()]
     expected = _duck(path).execute(sql).fetchall()
     assert_same_rows(got, expected)
+
+
+def test_latest_summary_of_a_traded_symbol(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    sql = stored_bars.LATEST_SUMMARY_AAPL_1M_SQL.replace("'AAPL'", "'QXVR'").replace("for AAPL", "for QXVR")
+    got = [tuple(r) for r in stored_bars.latest_summary(spark, path, "qxvr", "1m").collect()]
+    assert_same_rows(got, _duck(path).execute(sql).fetchall())
+    assert got[0][2] != "neutral" or got[0][3] != ["no_recent_data"]

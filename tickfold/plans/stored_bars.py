@@ -253,14 +253,26 @@ SELECT interval, symbol, {_COLOR_SQL} AS flow_color,
        [ 'Latest ' || interval || ' for ' || symbol || ': imbalance=' || {_fixed3('imbalance')}
          || ', block_ratio=' || {_fixed3(_RATIO_SQL)} || ' (trade_count=' || trade_count::VARCHAR || ').' ]
          AS evidence,
-       imbalance, {_RATIO_SQL} AS block_ratio, 0.0 AS vwap_slippage_bps, {_CONFIDENCE_SQL} AS confidence
+       imbalance, {_RATIO_SQL} AS block_ratio, 0.0::DOUBLE AS vwap_slippage_bps, {_CONFIDENCE_SQL} AS confidence
 FROM ({LATEST_BARS_SQL})
 """
 
-LATEST_SUMMARY_AAPL_1M_SQL = """
-SELECT 'AAPL' AS symbol, '1m' AS interval, 'neutral' AS flow_color, ['no_recent_data'] AS evidence,
-       0.0 AS imbalance, 0.0 AS block_ratio, 0.0 AS vwap_slippage_bps, 0.3 AS confidence
-WHERE NOT EXISTS (SELECT 1 FROM trades_agg_1m WHERE symbol = 'AAPL')
+
+
+LATEST_SUMMARY_AAPL_1M_SQL = f"""
+WITH bar AS (
+  SELECT * FROM trades_agg_1m WHERE symbol = 'AAPL' ORDER BY window_start DESC LIMIT 1
+)
+SELECT 'AAPL' AS symbol, '1m' AS interval,
+       coalesce((SELECT {_COLOR_SQL} FROM bar), 'neutral') AS flow_color,
+       coalesce((SELECT [ 'Latest 1m for AAPL: imbalance=' || {_fixed3('imbalance')}
+                          || ', block_ratio=' || {_fixed3(_RATIO_SQL)}
+                          || ' (trade_count=' || trade_count::VARCHAR || ').' ] FROM bar),
+                ['no_recent_data']) AS evidence,
+       coalesce((SELECT imbalance FROM bar), 0.0) AS imbalance,
+       coalesce((SELECT {_RATIO_SQL} FROM bar), 0.0) AS block_ratio,
+       0.0::DOUBLE AS vwap_slippage_bps,
+       coalesce((SELECT {_CONFIDENCE_SQL} FROM bar), 0.3) AS confidence
 """
 
 RECONCILE_INTERVALS_SQL = f"""
