@@ -45,3 +45,39 @@ def test_stream_quarantine_equals_batch(spark, data_root, scratch_dir):
     streamed = [tuple(r) for r in streams.stream_quarantine(spark, path, work_dir=scratch_dir).collect()]
     batch = [tuple(r) for r in topic_trades.quarantine_records(spark, path).collect()]
     assert_same_rows(streamed, batch)
+
+
+def test_live_trigger_stop_and_resume(spark, data_root, scratch_dir):
+    """A processing-time query is stopped cleanly, resumed, and ends like a replay."""
+    import shutil
+    import time
+
+    from tickfold.sources.topic import read_record_stream
+    from tickfold.streaming.aggregator import run_until_caught_up
+
+    path = os.path.join(data_root, "sf0.001")
+    land = os.path.join(scratch_dir, "land")
+    os.makedirs(land)
+    shutil.copyfile(os.path.join(path, "trade_records.parquet"), os.path.join(land, "records-0.parquet"))
+    work = os.path.join(scratch_dir, "live")
+
+    def stream():
+        return read_record_stream(spark, land, file_glob="*.parquet")
+
+    query, log = streams.run_exact_aggregator(spark, stream(), work, trigger="1 second")
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    assert query.exception() is None
+    query, log = streams.run_exact_aggregator(spark, stream(), work)  # resume, catch up, stop
+    run_until_caught_up(query)
+    live = [tuple(r) for r in log.current().collect()]
+    from tickfold.operators.lateness import flag_late, on_time_bar_sums
+    from tickfold.operators.trades import decoded_rows
+    from tickfold.sources.topic import read_records
+
+    expected = [
+        tuple(r) for r in on_time_bar_sums(flag_late(decoded_rows(read_records(spark, path), time="record"))).collect()
+    ]
+    assert_same_rows(live, expected)
