@@ -1,15 +1,18 @@
 """Streaming jobs equal their batch definitions over the whole topic."""
 
 import os
+import shutil
+import time
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tickfold.operators.bars import build_bar_sets
-from tickfold.operators.lateness import flag_late
+from tickfold.operators.lateness import flag_late, on_time_bar_sums
 from tickfold.operators.trades import decoded_rows
 from tickfold.plans import streams, topic_trades
-from tickfold.sources.topic import read_records
+from tickfold.sources.topic import read_record_stream, read_records
+from tickfold.streaming.aggregator import run_until_caught_up
 
 
 @pytest.mark.parametrize("folder", ["odd"])
@@ -49,12 +52,6 @@ def test_stream_quarantine_equals_batch(spark, data_root, scratch_dir):
 
 def test_live_trigger_stop_and_resume(spark, data_root, scratch_dir):
     """A processing-time query is stopped cleanly, resumed, and ends like a replay."""
-    import shutil
-    import time
-
-    from tickfold.sources.topic import read_record_stream
-    from tickfold.streaming.aggregator import run_until_caught_up
-
     path = os.path.join(data_root, "sf0.001")
     land = os.path.join(scratch_dir, "land")
     os.makedirs(land)
@@ -73,10 +70,6 @@ def test_live_trigger_stop_and_resume(spark, data_root, scratch_dir):
     query, log = streams.run_exact_aggregator(spark, stream(), work)  # resume, catch up, stop
     run_until_caught_up(query)
     live = [tuple(r) for r in log.current().collect()]
-    from tickfold.operators.lateness import flag_late, on_time_bar_sums
-    from tickfold.operators.trades import decoded_rows
-    from tickfold.sources.topic import read_records
-
     expected = [
         tuple(r) for r in on_time_bar_sums(flag_late(decoded_rows(read_records(spark, path), time="record"))).collect()
     ]
