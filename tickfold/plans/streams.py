@@ -114,11 +114,19 @@ def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.parquet(out)
 
 
-def stream_bars_to_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The live aggregator (record time, per-record lateness) upserting into the stored tables."""
+def stream_bars_to_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: str = "1 second"
+) -> DataFrame:
+    """The live aggregator (record time, per-record lateness) upserting into the stored tables.
+
+    It runs with a processing-time trigger (progress committed about every
+    second), is stopped once everything landed so far is processed, and returns
+    the stored tables with its bars upserted.  Run again with the same
+    ``work_dir`` it resumes from its checkpoint.
+    """
     work = work_dir or new_run_dir(spark, "stream_bars_to_tables")
-    query, log = run_exact_aggregator(spark, _records(spark, data_dir), work, time="record")
-    agg.run_until_caught_up(query)
+    query, log = run_exact_aggregator(spark, _records(spark, data_dir), work, time="record", trigger=trigger)
+    agg.run_until_processed(query)
     return log.current(base=read_all_bars(spark, data_dir))
 
 

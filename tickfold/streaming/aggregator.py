@@ -174,6 +174,16 @@ def start_bar_sink(
         return writer.start()
 
 
+def run_until_processed(query: StreamingQuery) -> None:
+    """Let a continuously triggered query process all available input, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
