@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm import repeated_passages as passages
+from tickfold.llm.near_duplicates import near_duplicate_classes
+from tickfold.llm.quality_rules import apply_quality_rules
 from tickfold.sources.tables import read_table
 
 
@@ -15,3 +17,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(docs).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return apply_quality_rules(docs).select("doc_id", *columns)
