@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm import repeated_passages as passages
+from tickfold.llm.language_id import fit_language_model, predict_language
 from tickfold.llm.near_duplicates import near_duplicate_classes
 from tickfold.llm.quality_rules import apply_quality_rules
 from tickfold.sources.tables import read_table
@@ -29,3 +30,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return apply_quality_rules(docs).select("doc_id", *columns)
+
+
+def _fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document is in."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_language_model(docs.filter(_fold(5) != 0))
+    predicted = predict_language(docs.select("doc_id", "text"), model)
+    return predicted.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
