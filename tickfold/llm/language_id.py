@@ -8,7 +8,6 @@ frequent within their language, so its size is bounded.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from tickfold.llm.training import bounded_sample
 
 UNKNOWN = "und"
 # Bounds of the model: documents it learns from, and words it keeps.
-MAX_DOCUMENTS = 10_000
+MAX_DOCUMENTS = 5_000
 MAX_WORDS = 60_000
 LONGEST_GRAM = 5
 
@@ -31,56 +30,71 @@ LONGEST_GRAM = 5
 _BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
+class _Table:
+    """Log frequencies by language of strings that are known by their codes."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        """``counts``: one row for each of ``codes``, one column for each language; codes may repeat."""
+        self.codes, inverse = np.unique(codes, return_inverse=True)
+        table = np.zeros((len(self.codes), counts.shape[1]))
+        np.add.at(table, inverse, counts)
+        table = np.log((table + 0.05) / (table + 0.05).sum(axis=0))
+        self.logs = (table - table.mean(axis=1, keepdims=True)).astype(np.float32)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Row of each code, -1 where it is unknown."""
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, at, -1)
+
+
+def _grams(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the word, code) of all n-grams of ``length`` characters; a space stands before and after a word."""
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8)
+    characters = np.flatnonzero((data & 0xC0) != 0x80)
+    spaces = np.flatnonzero(data[characters] == 32)
+    first = np.arange(len(characters) - 1)
+    word = np.searchsorted(spaces, first, "right") - 1
+    first, word = (x[first + length <= spaces[word + 1] + 1] for x in (first, word))
+    bounds = np.append(characters, len(data))
+    return word, PrefixCodes(data).spans(bounds[first], bounds[first + length])
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams by language."""
 
     def __init__(self, languages: list[str], word_counts: list[tuple[str, int, int]]):
         """``word_counts``: (word, index of the language, count)."""
         self.languages = languages
-        n = len(languages)
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(n))
-        grams: list[dict[str, np.ndarray]] = [defaultdict(lambda: np.zeros(n)) for _ in range(LONGEST_GRAM)]
-        for word, language, count in word_counts:
-            words[word][language] += count
-            padded = f" {word} "
-            for length in range(1, LONGEST_GRAM + 1):
-                table = grams[length - 1]
-                for i in range(len(padded) - length + 1):
-                    # Word kinds, not their counts: unseen words are drawn from many rare ones.
-                    table[padded[i : i + length]][language] += 1
-        self.words = self._logs(words)
-        self.grams = [self._logs(g) for g in grams]
-        self._unseen: dict[bytes, np.ndarray] = {}
-
-    def _logs(self, counts: dict[str, np.ndarray]) -> dict[bytes, np.ndarray]:
-        if not counts:
-            return {}
-        table = np.stack(list(counts.values())) + 0.05
-        table = np.log(table / table.sum(axis=0))
-        table -= table.mean(axis=1, keepdims=True)
-        return {k.encode(): row for k, row in zip(counts, table.astype(np.float32))}
-
-    def word(self, word: bytes) -> np.ndarray:
-        """Evidence of one word for each language."""
-        known = self.words.get(word)
-        return known if known is not None else self._backed_off(word)
-
-    def _backed_off(self, word: bytes) -> np.ndarray:
-        found = self._unseen.get(word)
-        if found is None:
-            padded = f" {word.decode(errors='replace')} "
-            found = np.zeros(len(self.languages), dtype=np.float32)
-            for length in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-                table = self.grams[length - 1]
-                known = [table.get(padded[i : i + length].encode()) for i in range(len(padded) - length + 1)]
-                known = [k for k in known if k is not None]
-                if known:
-                    found = np.mean(known, axis=0)
-                    break
-            if len(self._unseen) > 200_000:
-                self._unseen.clear()
-            self._unseen[word] = found
-        return found
+        words = [word.encode() for word, _, _ in word_counts]
+        counts = np.zeros((len(words), len(languages)))
+        counts[np.arange(len(words)), [language for _, language, _ in word_counts]] = [n for _, _, n in word_counts]
+        ends = np.cumsum([len(w) for w in words])
+        codes = PrefixCodes(np.frombuffer(b"".join(words), dtype=np.uint8)).spans(np.append(0, ends[:-1]), ends)
+        self.words = _Table(codes, counts)
+        self.grams = {}
+        for length in range(LONGEST_GRAM, 0, -1):
+            word, codes = _grams(words, length)
+            if len(codes):
+                # Kinds of words, not their counts: an unseen word is one of many rare ones.
+                self.grams[length] = _Table(codes, np.sign(counts)[word])
+
+    def evidence(self, words: list[bytes], codes: np.ndarray) -> np.ndarray:
+        """Log frequency of each word by language, up to a constant for each word."""
+        found = self.words.find(codes)
+        logs = np.where(found[:, None] >= 0, self.words.logs[found], 0)
+        open_words = np.flatnonzero(found < 0)
+        for length, table in self.grams.items():
+            if len(open_words) == 0:
+                break
+            word, grams = _grams([words[i] for i in open_words], length)
+            at = table.find(grams)
+            word, at = word[at >= 0], at[at >= 0]
+            known = np.bincount(word, minlength=len(open_words))
+            for k in range(len(self.languages)):
+                total = np.bincount(word, table.logs[at, k], minlength=len(open_words))
+                logs[open_words, k] = total / np.maximum(known, 1)
+            open_words = open_words[known == 0]
+        return logs
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(index of the likeliest language, its probability); -1 and 0 for texts without letters."""
@@ -88,13 +102,13 @@ class LanguageModel:
         evidence = np.zeros((len(texts), len(self.languages)))
         for row, end, data, offsets in text_slices(pc.utf8_lower(texts)):
             text, start, stop = word_spans(data, offsets, _BETWEEN[data])
-            _, at, inverse = np.unique(PrefixCodes(data).spans(start, stop), return_index=True, return_inverse=True)
-            if len(at) == 0:
+            if len(text) == 0:
                 continue
+            codes, at, inverse = np.unique(PrefixCodes(data).spans(start, stop), return_index=True, return_inverse=True)
             raw = data.tobytes()
-            table = np.stack([self.word(raw[i:j]) for i, j in zip(start[at], stop[at])])
+            logs = self.evidence([raw[i:j] for i, j in zip(start[at], stop[at])], codes)
             for k in range(len(self.languages)):
-                evidence[row:end, k] = np.bincount(text, table[inverse, k], minlength=end - row)
+                evidence[row:end, k] = np.bincount(text, logs[inverse, k], minlength=end - row)
         evidence -= evidence.max(axis=1, keepdims=True)
         odds = np.exp(evidence)
         letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
