@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickfold.llm import repeated_passages as passages
 from tickfold.llm.language_id import fit_language_model, predict_language
 from tickfold.llm.near_duplicates import near_duplicate_classes
+from tickfold.llm.passage_quality import fit_quality_model, score_quality
 from tickfold.llm.quality_rules import apply_quality_rules
+from tickfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from tickfold.sources.tables import read_table
 
 
@@ -43,3 +45,21 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.filter(_fold(5) != 0))
     predicted = predict_language(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    known = docs.filter(_fold(5) != 0)
+    model = fit_toxicity_model(known.join(labels, "doc_id"), fit_language_model(known))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = fit_quality_model(docs.filter(_fold(3) != 1).join(labels, "doc_id"))
+    return score_quality(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")

@@ -20,6 +20,20 @@ def bounded_sample(rows: DataFrame, limit: int, key: Column) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64(key), F.lit(_BUCKETS)) < int(_BUCKETS * limit / total))
 
 
+def balanced_sample(rows: DataFrame, limit: int, key: Column, label: str) -> tuple[DataFrame, dict[int, float]]:
+    """About ``limit`` rows at most, half of them with label 0 and half with 1 as far as there are enough.
+
+    Also returns how many of all rows each sampled row of a label stands for.
+    """
+    totals = {r[label]: r["count"] for r in rows.filter(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
+    weights = {k: max(1.0, n / (limit / 2)) for k, n in totals.items()}
+    place = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    chosen = F.lit(False)
+    for k, weight in weights.items():
+        chosen = chosen | ((F.col(label) == k) & (place < int(_BUCKETS / weight)))
+    return rows.filter(chosen), weights
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
