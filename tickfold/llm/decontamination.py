@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm.tables import staged
+from tickfold.llm.tables import held, staged
 
 WINDOW_WORDS = 8
 # At least so many of a window's words must be words, not placeholders.
@@ -39,37 +39,41 @@ _NAME = r"[A-ZÀ-ÖØ-Þ](?<=[a-zß-öø-ÿ],? .)[\p{L}]+"
 _BETWEEN = r"[\s\p{Punct}]+"
 
 
-def _template(text: Column) -> tuple[Column, Column]:
-    """(words of the template, values of its slots by type)."""
-    text = F.coalesce(text, F.lit(""))
-    bare = F.regexp_replace(text, _NUMBER, NUMBER)
-    no_units = F.regexp_replace(bare, _UNIT, UNIT)
-    plain = F.lower(F.regexp_replace(no_units, _NAME, NAME))
+def _templates(texts: DataFrame) -> DataFrame:
+    """``texts`` (with a column text) and the words of each template, ``words``.
+
+    ``bare`` and ``no_units`` are the text with its numbers, and then its units, replaced.
+    """
+    texts = held(texts, bare=F.regexp_replace(F.coalesce("text", F.lit("")), _NUMBER, NUMBER))
+    texts = held(texts, no_units=F.regexp_replace("bare", _UNIT, UNIT))
+    plain = F.lower(F.regexp_replace("no_units", _NAME, NAME))
     # Placeholders stand as words of their own.
-    words = F.split(F.trim(F.regexp_replace(plain, rf"([{NUMBER}{UNIT}{NAME}])|{_BETWEEN}", " $1 ")), " +")
-    found = lambda s, pattern: F.regexp_extract_all(s, F.lit(f"({pattern})"))
-    values = F.create_map(
-        F.lit(NUMBER), found(text, _NUMBER), F.lit(UNIT), found(bare, _UNIT), F.lit(NAME), found(no_units, _NAME)
-    )
-    return words, values
+    plain = F.trim(F.regexp_replace(plain, rf"([{NUMBER}{UNIT}{NAME}])|{_BETWEEN}", " $1 "))
+    return held(texts, words=F.split(plain, " +"))
+
+
+def _windows(templates: DataFrame, width: int, *columns: str) -> DataFrame:
+    """(columns, place, window): hash of the ``width`` words from each place on."""
+    coded = held(templates, codes=F.transform("words", lambda w: F.xxhash64(w)))
+    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(starts, lambda i: F.xxhash64(*[F.get("codes", i + k) for k in range(width)]))
+    return coded.select(*columns, F.posexplode(windows).alias("place", "window"))
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Hash of the ``width`` words from each word on."""
-    codes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.element_at(codes, i + k) for k in range(width)]))
+def _of_type(kind: str) -> Column:
+    return F.filter("marks", lambda p: p["type"] == kind)
 
 
-def _slots(words: Column, values: Column) -> Column:
-    """(place, type, value) of every placeholder."""
-    places = F.transform(words, lambda w, i: F.struct(i.alias("place"), w.alias("type")))
-    slots = lambda t: F.filter(places, lambda p: p["type"] == t)
-    typed = [
-        F.zip_with(slots(t), F.element_at(values, F.lit(t)), lambda p, v: F.struct(p["place"].alias("place"), F.lower(v).alias("value")))
-        for t in (NUMBER, UNIT, NAME)
-    ]
-    return F.concat(*typed)
+def _slots(templates: DataFrame) -> DataFrame:
+    """``templates`` with the (place, value) of every placeholder, ``slots``."""
+    places = F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("type")))
+    templates = held(templates, marks=F.filter(places, lambda p: p["type"].isin(NUMBER, UNIT, NAME)))
+    slots = []
+    for kind, column, pattern in ((NUMBER, "text", _NUMBER), (UNIT, "bare", _UNIT), (NAME, "no_units", _NAME)):
+        values = F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(f"({pattern})"))
+        marks = _of_type(kind)
+        slots.append(F.zip_with(marks, values, lambda p, v: F.struct(p["place"].alias("place"), F.lower(v).alias("value"))))
+    return held(templates, slots=F.concat(*slots))
 
 
 def find_benchmark_questions(
@@ -89,19 +93,18 @@ def find_benchmark_questions(
     match.  Null texts count as empty, and equal rows give one result.  Documents
     without a question have no row.
     """
-    words, values = _template(F.col("text"))
-    items = benchmark.select("item_id", "text").distinct()
-    items = items.select(F.col("item_id").alias("item"), words.alias("words"), values.alias("values"), F.xxhash64("text").alias("version"))
-    items = staged(items.select("item", "version", F.size("words").alias("n"), "words", _slots(F.col("words"), F.col("values")).alias("slots")), "questions")
-    wanted = items.select("item", "version", "n", "words", F.posexplode(_windows(F.col("words"), width)).alias("at", "window"))
+    items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string").alias("text")).distinct()
+    items = _slots(_templates(items.withColumn("version", F.xxhash64("text"))))
+    items = staged(items.select("item", "version", F.size("words").alias("n"), "words", "slots"), "questions")
+    wanted = _windows(items, width, "item", "version", "n", "words").withColumnRenamed("place", "at")
     literal = F.size(F.filter(F.slice("words", F.col("at") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    wanted = staged(wanted.filter(literal >= min(LITERAL_WORDS, width)).select("item", "version", "n", "at", "window"), "windows")
+    wanted = staged(wanted.filter(literal >= min(LITERAL_WORDS, width)).drop("words"), "windows")
 
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     keys = wanted.select("window").distinct()
     if keys.count() <= MAX_BROADCAST_WINDOWS:
         keys = F.broadcast(keys)
-    every = docs.select("doc", F.xxhash64("text").alias("code"), F.posexplode(_windows(_template(F.col("text"))[0], width)).alias("place", "window"))
+    every = _windows(_templates(docs.withColumn("code", F.xxhash64("text"))), width, "doc", "code")
     hits = every.join(keys, "window").distinct().join(wanted, "window")
     hits = hits.select("doc", "code", "item", "version", "n", "at", (F.col("place") - F.col("at")).alias("shift"))
     hits = staged(hits, "matches")
@@ -115,17 +118,16 @@ def find_benchmark_questions(
     ids = aligned.select(F.col("doc").alias("d"), F.col("code").alias("c")).distinct()
     texts = docs.withColumn("c", F.xxhash64("text")).dropDuplicates(["doc", "c"])
     texts = texts.join(ids, F.col("doc").eqNullSafe(F.col("d")) & (texts["c"] == ids["c"]), "left_semi")
-    words, values = _template(F.col("text"))
-    texts = texts.select(F.col("doc").alias("d"), "c", words.alias("words"), values.alias("values"))
-    texts = texts.select("d", "c", _slots(F.col("words"), F.col("values")).alias("in_doc"))
+    texts = _slots(_templates(texts)).select(F.col("doc").alias("d"), "c", F.col("slots").alias("in_doc"))
     pairs = aligned.join(texts, F.col("doc").eqNullSafe(F.col("d")) & (F.col("code") == F.col("c")))
     pairs = pairs.join(items.select(F.col("item").alias("i"), F.col("version").alias("v"), "slots"), F.col("item").eqNullSafe(F.col("i")) & (F.col("version") == F.col("v")))
     in_window = lambda p: F.exists("ats", lambda a: (a <= p) & (p < a + width))
     own = F.map_from_entries(F.transform("in_doc", lambda s: F.struct(s["place"] - F.col("shift"), s["value"])))
+    pairs = held(pairs, own=own)
     both = F.transform(
-        F.filter("slots", lambda s: in_window(s["place"])), lambda s: F.struct(s["value"].alias("a"), F.element_at(own, s["place"]).alias("b"))
+        F.filter("slots", lambda s: in_window(s["place"])), lambda s: F.struct(s["value"].alias("a"), F.element_at("own", s["place"]).alias("b"))
     )
-    pairs = pairs.withColumn("both", F.array_distinct(both))
+    pairs = held(pairs, both=F.array_distinct(both))
     one_to_one = (F.size("both") == F.size(F.array_distinct("both.a"))) & (F.size("both") == F.size(F.array_distinct("both.b")))
     same = F.forall("both", lambda p: p["a"] == p["b"])
     return (

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm import repeated_passages as passages
+from tickfold.llm.chat_format import format_conversations, read_back
+from tickfold.llm.decontamination import find_benchmark_questions
 from tickfold.llm.language_id import fit_language_model, predict_language
+from tickfold.llm.license_scan import fit_license_model, scan_licenses
 from tickfold.llm.near_duplicates import near_duplicate_classes
 from tickfold.llm.passage_quality import fit_quality_model, score_quality
 from tickfold.llm.quality_rules import apply_quality_rules
+from tickfold.llm.source_mixing import WORD, mix_sources, source_targets
 from tickfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from tickfold.sources.tables import read_table
 
@@ -63,3 +67,32 @@ def passage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     model = fit_quality_model(docs.filter(_fold(3) != 1).join(labels, "doc_id"))
     return score_quality(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    taken = mix_sources(docs).groupBy("id").agg(F.sum("n_words").alias("taken"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", "source", size.alias("size"))
+    # One row for each source.
+    targets = source_targets(sized).select(F.col("source").alias("s"), "source_size", "target")
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("s"))).join(taken, F.col("doc_id") == F.col("id"), "left")
+    return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def benchmark_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark question that a document holds, verbatim or with other values."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_benchmark_questions(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_licenses(docs, fit_license_model(docs)).select("doc_id", "paragraph", "family", "score")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and read their digests back from the examples."""
+    return read_back(format_conversations(turns))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickfold.session import new_run_dir
 
@@ -19,7 +20,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_results(docs: DataFrame, results: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """``docs`` with ``columns`` of ``results`` in place of any columns of the same names."""
-    kept = docs.drop(*columns)
-    return kept.join(results, key, "left")
+def held(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns that are worked out once per row, however often they are used.
+
+    Without this the optimiser copies an expression to each place that uses it, and
+    inside a lambda it would run for every element.
+    """
+    made = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select("*", F.inline(F.array(made)))
