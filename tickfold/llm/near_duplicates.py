@@ -32,6 +32,9 @@ SIMILARITY = 0.8
 # A pair at 0.8 misses all of 20 bands of 4 registers with a probability of 3e-5.
 BANDS = 20
 BAND_ROWS = 4
+# Unlinked texts of a bucket are compared in full only if their signatures agree to
+# within this much of the threshold: four standard deviations.
+SIGNATURE_SLACK = 0.18
 
 _SLICE = 1_000_000
 
@@ -92,10 +95,10 @@ def bag_signatures(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_te
 
 
 def _signed(docs: DataFrame, registers: int) -> DataFrame:
-    """(id, high, low, bands) of every text: 128 bits of the text itself, and its band keys."""
+    """(id, high, low, bands, registers) of every text: 128 bits of the text itself, its band keys and signature."""
     schema = T.StructType(
         [docs.schema["id"], T.StructField("high", T.LongType()), T.StructField("low", T.LongType())]
-        + [T.StructField("bands", T.ArrayType(T.LongType()))]
+        + [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("registers", T.ArrayType(T.IntegerType()))]
     )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +113,11 @@ def _signed(docs: DataFrame, registers: int) -> DataFrame:
                 sizes = np.where(np.bincount(text, minlength=n) > 0, BANDS, 0)  # no words, no bands
                 keys = keys[sizes > 0].reshape(-1).view(np.int64)
                 whole = [PrefixCodes(data, s).spans(offsets[:-1], offsets[1:]).view(np.int64) for s in (1, 2)]
+                short = mix(points.reshape(-1)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, n), *map(pa.array, whole)]
-                    + [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)],
+                    + [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)]
+                    + [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * registers, short)],
                     names=schema.names,
                 )
 
@@ -166,7 +171,7 @@ def near_duplicate_classes(
     signed = staged(_signed(docs, BANDS * BAND_ROWS), "signatures")
     # Equal texts are one node: the least id stands for them.
     nodes = signed.groupBy("high", "low").agg(F.min("id").alias("node"))
-    copies = staged(signed.drop("bands").join(nodes, ["high", "low"]).select("id", "node"), "copies")
+    copies = staged(signed.select("id", "high", "low").join(nodes, ["high", "low"]).select("id", "node"), "copies")
     one_each = signed.join(nodes, ["high", "low"]).filter("id = node").dropDuplicates(["id"])
     members = one_each.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
@@ -191,11 +196,15 @@ def near_duplicate_classes(
     grouped = staged(grouped, "grouped")
     sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    mixed = grouped.join(main, "band")
-    rest = mixed.filter("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
+    mixed = staged(grouped.join(main, "band").join(one_each.select("id", "registers"), "id"), "mixed")
+    rest = mixed.filter("component <> main").select(
+        "band", F.col("id").alias("x"), F.col("component").alias("own"), F.col("registers").alias("others")
+    )
+    equal = F.aggregate(F.zip_with("registers", "others", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     across = (
         mixed.join(rest, "band")
         .filter("component <> own and (component = main or id < x)")
+        .filter(equal >= (similarity - SIGNATURE_SLACK) * BANDS * BAND_ROWS)
         .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"))
         .distinct()
         .join(star, ["a", "b"], "left_anti")
