@@ -33,8 +33,9 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
 # Unlinked texts of a bucket are compared in full only if their signatures agree to
-# within this much of the threshold: four standard deviations.
-SIGNATURE_SLACK = 0.18
+# within this much of the threshold: four standard deviations for so many registers.
+REGISTERS = 240
+SIGNATURE_SLACK = 0.103
 
 _SLICE = 1_000_000
 
@@ -106,10 +107,10 @@ def _signed(docs: DataFrame, registers: int) -> DataFrame:
             for row, end, data, offsets in text_slices(batch.column("text"), _SLICE):
                 n = end - row
                 text, codes, counts = shingle_counts(data, offsets)
-                points = bag_signatures(text, codes, counts, n, registers).view(np.uint64).reshape(n, BANDS, BAND_ROWS)
+                points = bag_signatures(text, codes, counts, n, registers).view(np.uint64)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
                 for k in range(BAND_ROWS):
-                    keys = mix(keys + points[:, :, k], k + 1)
+                    keys = mix(keys + points[:, k * BANDS : (k + 1) * BANDS], k + 1)
                 sizes = np.where(np.bincount(text, minlength=n) > 0, BANDS, 0)  # no words, no bands
                 keys = keys[sizes > 0].reshape(-1).view(np.int64)
                 whole = [PrefixCodes(data, s).spans(offsets[:-1], offsets[1:]).view(np.int64) for s in (1, 2)]
@@ -168,7 +169,7 @@ def near_duplicate_classes(
     of its equals, and null if it has none.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    signed = staged(_signed(docs, BANDS * BAND_ROWS), "signatures")
+    signed = staged(_signed(docs, REGISTERS), "signatures")
     # Equal texts are one node: the least id stands for them.
     nodes = signed.groupBy("high", "low").agg(F.min("id").alias("node"))
     copies = staged(signed.select("id", "high", "low").join(nodes, ["high", "low"]).select("id", "node"), "copies")
@@ -204,7 +205,7 @@ def near_duplicate_classes(
     across = (
         mixed.join(rest, "band")
         .filter("component <> own and (component = main or id < x)")
-        .filter(equal >= (similarity - SIGNATURE_SLACK) * BANDS * BAND_ROWS)
+        .filter(equal >= (similarity - SIGNATURE_SLACK) * REGISTERS)
         .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"))
         .distinct()
         .join(star, ["a", "b"], "left_anti")
