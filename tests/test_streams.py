@@ -13,6 +13,7 @@ from tickfold.operators.trades import decoded_rows
 from tickfold.plans import streams, topic_trades
 from tickfold.sources.topic import read_record_stream, read_records
 from tickfold.streaming.aggregator import run_until_caught_up
+from tickfold.streaming.live_bars import LiveBars
 
 
 @pytest.mark.parametrize("folder", ["odd"])
@@ -74,3 +75,39 @@ def test_live_trigger_stop_and_resume(spark, data_root, scratch_dir):
         tuple(r) for r in on_time_bar_sums(flag_late(decoded_rows(read_records(spark, path), time="record"))).collect()
     ]
     assert_same_rows(live, expected)
+
+
+def made_up_topic(spark, batches):
+    """Invented trades: one landed file for each batch of (partition, offset, minute, payload minutes ahead)."""
+    rows = []
+    for k, batch in enumerate(batches):
+        for partition, offset, minute, ahead in batch:
+            at = 1_790_000_000_000 + minute * 60_000
+            value = f'{{"tsEpochMillis":{at + ahead * 60_000},"symbol":"QQ","side":"buy","qty":5,"price":2.0,"aggressor":true}}'
+            rows.append((k, partition, offset, at, value))
+    df = spark.createDataFrame(rows, "file int, partition int, offset long, ms long, value string")
+    return df.selectExpr("file", "partition", "offset", "timestamp_millis(ms) as timestamp", "'QQ' as key", "value")
+
+
+@pytest.mark.parametrize("time_of", ["record", "payload"])
+def test_lagging_partitions_and_future_times_count(spark, scratch_dir, time_of):
+    """Partitions three hours apart, each in triggers of its own, and one trade dated a day ahead."""
+    topic = made_up_topic(spark, [[(0, 1, 200, 0), (0, 2, 201, 1440)], [(1, 1, 20, 0)], [(1, 1, 20, 0), (1, 2, 80, 0), (1, 3, 60, 0)]])
+    table = os.path.join(scratch_dir, "trade_records.parquet")
+    for k in range(3):
+        topic.filter(f"file = {k}").drop("file").coalesce(1).write.mode("append").parquet(table)
+        query, live = streams.run_exact_aggregator(spark, read_record_stream(spark, table), os.path.join(scratch_dir, "work"), time=time_of)
+        run_until_caught_up(query)
+    expected = on_time_bar_sums(flag_late(decoded_rows(read_records(spark, scratch_dir), time=time_of)))
+    assert_same_rows([tuple(r) for r in live.current().collect()], [tuple(r) for r in expected.collect()])
+    assert live.current().filter("interval = '5m'").count() == {"record": 3, "payload": 4}[time_of]
+    streamed = streams.stream_source(spark, scratch_dir).collect()
+    assert sorted((r.partition, r.offset) for r in streamed) == [(0, 1), (0, 2), (1, 1), (1, 2), (1, 3)]
+
+
+def test_unread_record_behind_progress_is_an_error(spark, scratch_dir):
+    live = LiveBars(spark, scratch_dir)
+    topic = made_up_topic(spark, [[(0, 5, 1, 0)], [(0, 4, 2, 0)]])
+    live.write_batch(topic.filter("file = 0").drop("file"), 0)
+    with pytest.raises(ValueError):
+        live.write_batch(topic.filter("file = 1").drop("file"), 1)

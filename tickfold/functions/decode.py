@@ -138,7 +138,7 @@ def typed_columns(parsed: Column, kinds: dict[str, Column]) -> dict[str, Column]
     ts_ms = f["tsEpochMillis"].as_long()
     return {
         # A time outside the timestamp range cannot be a trade time.
-        "tsEpochMillis": F.when(F.abs(ts_ms) <= F.lit(MAX_EPOCH_MILLIS), ts_ms),
+        "tsEpochMillis": F.when(ts_ms.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), ts_ms),
         "symbol": F.when(f["symbol"].is_string | f["symbol"].is_number, f["symbol"].text),
         "side": F.when(
             f["side"].is_string | f["side"].is_number | f["side"].is_bool, f["side"].text
@@ -183,11 +183,16 @@ def decode_columns(
         .when(bad_type, F.lit(BAD_TYPE))
         .when(missing("symbol"), F.lit(NO_SYMBOL))
     )
+    # A number other than an integer keeps the digits that the record has; the last
+    # of repeated fields counts, as it does for the parser.
+    written = F.element_at(F.regexp_extract_all(value, F.lit(r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)')), -1)
+    respelled = kinds["symbol"].isin("DOUBLE", "FLOAT") | kinds["symbol"].startswith("DECIMAL")
+    symbol = F.when(respelled, F.coalesce(written, typed["symbol"])).otherwise(typed["symbol"])
     payload_ts = F.timestamp_millis(typed["tsEpochMillis"])
     return {
         "ts": F.coalesce(payload_ts, record_ts),
         "payload_ts": payload_ts,
-        "symbol": typed["symbol"],
+        "symbol": symbol,
         "side": typed["side"],
         "qty": F.coalesce(typed["qty"], F.lit(0).cast("bigint")),
         "price": F.coalesce(typed["price"], F.lit(0.0)),

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfold.config import BLOCK_QTY, INTERVAL_SECONDS, check_labels, interval_seconds
@@ -54,6 +54,19 @@ def _partial_sums(trades: DataFrame, seconds: int, block_qty: int) -> DataFrame:
     )
 
 
+def add_sums(partials: DataFrame, keys: list[str], over: WindowSpec | None = None) -> DataFrame:
+    """Partial sums added up by ``keys``, or as running totals ``over`` a window.
+
+    A partial whose exact notional did not fit counts as inexact, so that its bar
+    falls back to the double sum.
+    """
+    lost = F.col("inexact") + F.col("notional_exact").isNull().cast("bigint")
+    totals = {c: F.try_sum(c) if c == "notional_exact" else F.sum(lost if c == "inexact" else c) for c in _SUMS}
+    if over is not None:
+        return partials.select(*keys, *[total.over(over).alias(c) for c, total in totals.items()])
+    return partials.groupBy(*keys).agg(*[total.alias(c) for c, total in totals.items()])
+
+
 def finish_bars(sums: DataFrame) -> DataFrame:
     """Turn summed state into the nine bar columns (plus any leading tag columns)."""
     lead = [c for c in sums.columns if c not in _SUMS and c not in ("window_start", "symbol")]
@@ -114,9 +127,7 @@ def bar_sums(
         "symbol",
         *_SUMS,
     )
-    return fanned.groupBy("interval", "window_start", "symbol").agg(
-        *[(F.try_sum(c) if c == "notional_exact" else F.sum(c)).alias(c) for c in _SUMS]
-    )
+    return add_sums(fanned, ["interval", "window_start", "symbol"])
 
 
 def build_bar_sets(

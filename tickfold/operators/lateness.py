@@ -34,13 +34,14 @@ def late_flag_name(interval: str) -> str:
     return f"late_{interval}"
 
 
-def with_stream_time(trades: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def with_stream_time(trades: DataFrame, chunk: int = DEFAULT_CHUNK, before: DataFrame | None = None) -> DataFrame:
     """Add ``stream_time`` to trades, one row per distinct (partition, offset).
 
     ``trades`` needs ``partition``, ``offset`` and ``ts``; copies of a record may
     be present and are dropped here.  With a ``reason`` column, rows whose reason
     is set (records that did not decode) neither advance stream time nor appear
-    in the output.
+    in the output.  ``before`` (partition, stream_time) says how far each topic
+    partition had come before these trades.
     """
     has_reason = "reason" in trades.columns
     valid = F.col("reason").isNull() if has_reason else F.lit(True)
@@ -62,10 +63,15 @@ def with_stream_time(trades: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
         Window.unboundedPreceding, -1
     )
     chunk_max = chunked.groupBy("partition", "_chunk").agg(F.max("_valid_ts").alias("_chunk_max"))
-    before = chunk_max.select(
+    chunk_start = chunk_max.select(
         "partition", "_chunk", F.max("_chunk_max").over(earlier).alias("_before")
     )
-    out = scanned.join(before, ["partition", "_chunk"], "left").withColumn(
+    if before is not None:
+        saved = before.select("partition", F.col("stream_time").alias("_saved"))
+        chunk_start = chunk_start.join(saved, "partition", "left").select(
+            "partition", "_chunk", F.greatest("_before", "_saved").alias("_before")
+        )
+    out = scanned.join(chunk_start, ["partition", "_chunk"], "left").withColumn(
         "stream_time", F.greatest("_run_max", "_before")
     )
     dropped = ["_chunk", "_valid_ts", "_prev_offset", "_run_max", "_before"]
@@ -78,9 +84,10 @@ def flag_late(
     trades: DataFrame,
     intervals: Sequence[str] = ("5s", "1m", "5m"),
     chunk: int = DEFAULT_CHUNK,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Trades with ``stream_time`` and one ``late_<interval>`` flag per size."""
-    timed = with_stream_time(trades, chunk)
+    timed = with_stream_time(trades, chunk, before)
     flags = []
     for label in check_labels(intervals):
         seconds = interval_seconds(label)

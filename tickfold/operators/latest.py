@@ -18,10 +18,12 @@ def latest_bars(bars: DataFrame, by=("interval", "symbol")) -> DataFrame:
     """
     keys = list(by)
     carried = [c for c in bars.columns if c not in keys]
+    # One max_by per column keeps this a hash aggregation; a struct would be sorted.
     best = bars.groupBy(*keys).agg(
-        F.max_by(F.struct(*carried), F.col("window_start")).alias("_best")
+        *[F.max_by(c, "window_start").alias(c) for c in carried if c != "window_start"],
+        F.max("window_start").alias("window_start"),
     )
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried])
+    return best.select(*keys, *carried)
 
 
 def filter_bars(bars: DataFrame, symbol=None, start=None, end=None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickfold.config import BLOCK_QTY, TRADE_FIELDS
 from tickfold.functions.classify import is_block, is_buy
 from tickfold.functions.decode import (
+    MAX_EPOCH_MILLIS,
     REASONS,
     decode_columns,
     has_unknown_field,
@@ -140,7 +141,9 @@ def trades_from_history(history: DataFrame) -> DataFrame:
 
     A null qty counts as 0 and a null price as 0.0; repeated rows all count.
     """
-    return history.filter(F.col("symbol").isNotNull() & F.col("tsEpochMillis").isNotNull()).select(
+    # A time outside the timestamp range is no trade time.
+    timed = F.col("tsEpochMillis").between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+    return history.filter(F.col("symbol").isNotNull() & timed).select(
         F.timestamp_millis(F.col("tsEpochMillis")).alias("ts"),
         "symbol",
         "side",

@@ -16,22 +16,22 @@ from pyspark.sql import functions as F
 from tickfold.operators.latest import latest_bars
 from tickfold.operators.summary import summarize_bars
 from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
-from tickfold.schemas import SUMMARY_FIELDS, TAGGED_BAR_COLUMNS
+from tickfold.schemas import SUMMARY_FIELDS
 from tickfold.session import new_run_dir
 from tickfold.sinks.bar_changelog import BarChangeLog
+from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.tables import read_all_bars
 from tickfold.sources.topic import read_record_stream
 from tickfold.streaming import aggregator as agg
+from tickfold.streaming.live_bars import LiveBars
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic as a stream, each micro-batch spread over all cores.
+    """The landed topic as a stream; the table may be one file or a folder of them.
 
-    A landed file yields few splits; decoding is CPU-bound, so the records of a
-    micro-batch are dealt round-robin to one task per core before decoding.
+    As a pattern the path may name a file, which Spark's file stream refuses otherwise.
     """
-    stream = read_record_stream(spark, data_dir, file_glob="trade_records.parquet")
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return read_record_stream(spark, os.path.join(data_dir, "{trade_records.parquet}"))
 
 
 def run_exact_aggregator(
@@ -40,78 +40,42 @@ def run_exact_aggregator(
     work_dir: str,
     time: str = "record",
     trigger: str | None = None,
-    grace: str = agg.DEFAULT_GRACE,
-    spread: int | None = None,
-    partitions: int | None = None,
+    store: BarStore | None = None,
+    base: DataFrame | None = None,
 ):
-    """Start (or resume) the exact-lateness aggregator into ``work_dir``.
+    """Start (or resume) the aggregator with per-record lateness into ``work_dir``.
 
-    ``spread`` deals each micro-batch's records round-robin to that many tasks
-    before decoding, for sources with fewer splits than cores (a few large landed
-    files); a Kafka source already reads one task per topic partition.
-    ``partitions`` is the number of state partitions (default: the cluster's
-    cores); it is fixed by the checkpoint on the first start.
+    With a ``store``, its tables (begun from ``base``) get the live bars regularly.
     """
-    partitions = partitions or spark.sparkContext.defaultParallelism
-    if spread:
-        records = records.repartition(int(spread))
-    trades = agg.decode_stream(records, time)
-    updates = agg.exact_bar_updates(trades, grace=grace)
-    log = BarChangeLog(spark, os.path.join(work_dir, "bars"))
-    query = agg.start_bar_sink(
-        updates, log, os.path.join(work_dir, "checkpoint"), trigger, partitions=partitions
-    )
-    return query, log
+    live = LiveBars(spark, os.path.join(work_dir, "bars"), time, store=store, base=base)
+    return agg.start_bar_sink(records, live, os.path.join(work_dir, "checkpoint"), trigger), live
 
 
-def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = None, dedupe_within: str = "1 hour") -> DataFrame:
-    """Decoded trades of the topic read as a stream; undecodable records dropped.
+def _land(rows: DataFrame, work: str, name: str) -> DataFrame:
+    """Append a stream to a table and read it back, one row for each (partition, offset).
 
-    Verbatim copies of a record share its (partition, offset) and record time, so
-    they are dropped with bounded state by ``dropDuplicatesWithinWatermark``.
+    Copies of a record may arrive at any time, so they are dropped on reading, not
+    within a time limit.
     """
-    work = work_dir or new_run_dir(spark, "stream_source")
-    rows = agg.decode_stream(_records(spark, data_dir), time="payload")
-    trades = agg.distinct_decoded(rows, dedupe_within)
-    out = os.path.join(work, "trades")
-    writer = (
-        trades.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .trigger(availableNow=True)
-    )
-    with agg.state_partitions(spark, spark.sparkContext.defaultParallelism):
-        query = writer.start()
+    out = os.path.join(work, name)
+    writer = rows.writeStream.format("parquet").option("path", out)
+    query = writer.option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True).start()
     agg.run_until_caught_up(query)
-    return spark.read.parquet(out).select(*TRADE_COLUMNS)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out).dropDuplicates(["partition", "offset"])
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None, dedupe_within: str = "1 hour") -> DataFrame:
-    """Live dead-letter table: records that do not decode, with a reason, per trigger.
+def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decoded trades of the topic read as a stream; undecodable records dropped."""
+    work = work_dir or new_run_dir(spark, "stream_source")
+    rows = agg.decode_stream(_records(spark, data_dir), time="payload").drop("_record_ts")
+    return _land(rows, work, "trades").filter(F.col("reason").isNull()).select(*TRADE_COLUMNS)
 
-    Copies of a record are dropped under a watermark on the record time; the
-    table is a Parquet file sink, exactly once across restarts.
-    """
+
+def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Live dead-letter table: records that do not decode, with a reason, exactly once."""
     work = work_dir or new_run_dir(spark, "stream_quarantine")
-    rows = with_decoded(_records(spark, data_dir)).select(
-        "partition", "offset", "timestamp", "key", "value", "reason"
-    )
-    rejected = (
-        rows.withWatermark("timestamp", dedupe_within)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .filter(F.col("reason").isNotNull())
-    )
-    out = os.path.join(work, "quarantine")
-    writer = (
-        rejected.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .trigger(availableNow=True)
-    )
-    with agg.state_partitions(spark, spark.sparkContext.defaultParallelism):
-        query = writer.start()
-    agg.run_until_caught_up(query)
-    return spark.read.parquet(out)
+    rows = with_decoded(_records(spark, data_dir)).select("partition", "offset", "timestamp", "key", "value", "reason")
+    return _land(rows.filter(F.col("reason").isNotNull()), work, "quarantine")
 
 
 def stream_bars_to_tables(
@@ -125,9 +89,12 @@ def stream_bars_to_tables(
     ``work_dir`` it resumes from its checkpoint.
     """
     work = work_dir or new_run_dir(spark, "stream_bars_to_tables")
-    query, log = run_exact_aggregator(spark, _records(spark, data_dir), work, time="record", trigger=trigger)
+    store = BarStore(spark, os.path.join(work, "tables"))
+    base = read_all_bars(spark, data_dir)
+    query, live = run_exact_aggregator(spark, _records(spark, data_dir), work, trigger=trigger, store=store, base=base)
     agg.run_until_processed(query)
-    return log.current(base=read_all_bars(spark, data_dir))
+    live.fold()
+    return store.read_all()
 
 
 def stream_drop_late(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -165,7 +132,7 @@ def stream_updates(spark: SparkSession, data_dir: str, work_dir: str | None = No
     work = work_dir or new_run_dir(spark, "stream_updates")
     query, log = run_exact_aggregator(spark, _records(spark, data_dir), work, time="record")
     agg.run_until_caught_up(query)
-    return log.changes().select(F.col("batch_id").cast("bigint"), *TAGGED_BAR_COLUMNS)
+    return log.changes()
 
 
 def stream_update_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

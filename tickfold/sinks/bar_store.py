@@ -56,8 +56,9 @@ def merge_bars(stored: DataFrame, built: DataFrame, key=KEY) -> DataFrame:
     ranked = stored.select(*keys, *values, F.lit(0).alias("_rank")).unionByName(
         built.select(*keys, *values, F.lit(1).alias("_rank"))
     )
-    best = ranked.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_rank")).alias("_row"))
-    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*stored.columns)
+    # One max_by per column keeps this a hash aggregation; a struct would be sorted.
+    best = ranked.groupBy(*keys).agg(*[F.max_by(c, "_rank").alias(c) for c in values])
+    return best.select(*stored.columns)
 
 
 class BarStore:
@@ -109,9 +110,6 @@ class BarStore:
             ]
         )
 
-    def _write(self, bars: DataFrame, mode: str) -> None:
-        self._write_to(bars, self.root, mode)
-
     def _write_to(self, bars: DataFrame, path: str, mode: str = "overwrite") -> None:
         out = bars.select(*TAGGED_BAR_COLUMNS, epoch_day(F.col("window_start")).alias("epoch_day"))
         # Range partitioning keeps each write task to a contiguous slice of
@@ -168,28 +166,22 @@ class BarStore:
         When the store does not exist yet it is created from ``base`` (tagged
         stored bars, e.g. tables kept by an earlier system) merged with ``bars``.
         """
-        bars = bars.select(*TAGGED_BAR_COLUMNS)
-        if not self.exists():
-            seed = base.select(*TAGGED_BAR_COLUMNS) if base is not None else None
-            merged = bars if seed is None else merge_bars(seed, bars)
-            self._write(merged, "overwrite")
-            return
         self.recover()
-        # The partitions to rewrite: bounded by intervals x days, never by rows.
-        touched = [
-            (r["interval"], r["epoch_day"])
-            for r in bars.select("interval", epoch_day(F.col("window_start")).alias("epoch_day"))
-            .distinct()
-            .collect()
-        ]
-        if not touched:
-            return
-        current = self.spark.read.schema(self._file_schema()).parquet(self.root)
-        cond = F.lit(False)
-        for label, day in touched:
-            cond = cond | ((F.col("interval") == F.lit(label)) & (F.col("epoch_day") == F.lit(day)))
-        stored = current.filter(cond).select(*TAGGED_BAR_COLUMNS)
         run = "u" + uuid.uuid4().hex  # a letter first: read back as text, never a number
-        self._write_to(merge_bars(stored, bars), self._staged(run))
+        # Built once, read for the days to rewrite and for the merge.
+        built = f"{self.root}/_built/run={run}"
+        bars.select(*TAGGED_BAR_COLUMNS).write.parquet(built)
+        bars = self.spark.read.schema(TAGGED_BAR_SCHEMA).parquet(built)
+        if self.exists():
+            day = epoch_day(F.col("window_start")).alias("epoch_day")
+            touched = bars.select("interval", day).distinct()
+            current = self.spark.read.schema(self._file_schema()).parquet(self.root)
+            stored = current.join(touched, ["interval", "epoch_day"], "left_semi").select(*TAGGED_BAR_COLUMNS)
+        else:
+            stored = None if base is None else base.select(*TAGGED_BAR_COLUMNS)
+        merged = bars if stored is None else merge_bars(stored, bars)
+        self._write_to(merged, self._staged(run))
+        if not table_exists(self.spark, self._staged(run)):
+            return  # no bars at all
         self._mark("_log", run)
         self._apply(run)

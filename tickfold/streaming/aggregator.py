@@ -1,15 +1,7 @@
-"""The live bar aggregator on Structured Streaming.
-
-    topic records -> decode -> per-record lateness (state per topic partition)
-      -> one row per (trade, bar size) that is on time
-      -> update-mode aggregate per (interval, window_start, symbol)
-      -> foreachBatch into a replay-safe change log (plus update-log lines)
-
-Aggregation state lives in Spark's state store and is checkpointed with the
-source offsets at every trigger, so a stopped query resumes exactly where it
-stopped.  A watermark on ``window_start`` (``grace``, generous by default) lets
-Spark evict windows that can no longer change; it must exceed how far one topic
-partition can lag behind the others.
+"""Start and stop streaming queries; bars under a zero-grace event-time watermark.
+
+The live aggregator proper, with per-record lateness, is
+:mod:`tickfold.streaming.live_bars`.
 """
 
 from __future__ import annotations
@@ -24,13 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.config import BLOCK_QTY, check_labels, interval_seconds
 from tickfold.functions.classify import is_block, is_buy, vwap_raw
 from tickfold.operators.bars import finish_bars, notional_columns
-from tickfold.operators.lateness import on_time_rows, sized_bar_sums
 from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
 from tickfold.schemas import TAGGED_BAR_COLUMNS
 from tickfold.sinks.bar_changelog import BarChangeLog
-from tickfold.streaming.lateness import flag_late_stream
+from tickfold.streaming.live_bars import LiveBars
 
-DEFAULT_GRACE = "1 hour"
 INTERVALS = ("5s", "1m", "5m")
 
 
@@ -46,20 +36,6 @@ def decode_stream(records: DataFrame, time: str = "record") -> DataFrame:
     )
 
 
-def distinct_decoded(rows: DataFrame, within: str = DEFAULT_GRACE) -> DataFrame:
-    """Decoded rows, copies of a record dropped (bounded state), rejected rows dropped.
-
-    Copies share (partition, offset) and record time, so de-duplication within a
-    watermark on the record time keeps its state bounded.
-    """
-    return (
-        rows.withWatermark("_record_ts", within)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .filter(F.col("reason").isNull())
-        .select(*TRADE_COLUMNS)
-    )
-
-
 def _finish(sums: DataFrame) -> DataFrame:
     raw = vwap_raw(
         F.col("notional_exact"), F.col("notional"), F.col("inexact"), F.col("total_qty")
@@ -67,18 +43,6 @@ def _finish(sums: DataFrame) -> DataFrame:
     return finish_bars(sums.select("*", raw)).select(*TAGGED_BAR_COLUMNS, "_vwap_raw")
 
 
-def exact_bar_updates(
-    trades: DataFrame,
-    intervals: Sequence[str] = INTERVALS,
-    grace: str = DEFAULT_GRACE,
-    block_qty: int = BLOCK_QTY,
-) -> DataFrame:
-    """Revised bars per trigger, counting only trades on time by the per-record rule."""
-    labels = check_labels(intervals)
-    rows = on_time_rows(flag_late_stream(trades, labels), labels).withWatermark("window_start", grace)
-    return _finish(sized_bar_sums(rows, block_qty))
-
-
 def watermark_bar_updates(
     trades: DataFrame,
     intervals: Sequence[str] = INTERVALS,
@@ -150,13 +114,13 @@ def state_partitions(spark, partitions: int | None):
 
 def start_bar_sink(
     updates: DataFrame,
-    sink: BarChangeLog,
+    sink: BarChangeLog | LiveBars,
     checkpoint: str,
     trigger: str | None = "1 second",
     query_name: str | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run bar updates into a change log.
+    """Run bar updates, or the raw records of live bars, into their sink.
 
     ``trigger`` is a processing-time interval (progress is committed at every
     trigger); ``None`` processes everything available and stops.
