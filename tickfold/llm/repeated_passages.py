@@ -175,7 +175,7 @@ def remove_repeated_passages(
     """Drop every byte covered by a ``min_bytes``-byte string that also starts elsewhere.
 
     Returns ``docs`` with the columns ``kept`` (binary, the remaining bytes
-    joined), ``kept_sha256``, ``n_bytes``, ``n_removed`` and ``removed`` (array of
+    joined), ``clean_text`` (the same as text, without characters that a cut split), ``kept_sha256``, ``n_bytes``, ``n_removed`` and ``removed`` (array of
     maximal [start, end) byte spans); they replace input columns of those names.
 
     Every occurrence goes, the first included, and occurrences may overlap or lie
@@ -188,14 +188,14 @@ def remove_repeated_passages(
     spans = windows.groupBy(F.col("id").alias("_id"), F.col("code").alias("_code")).agg(
         F.collect_set(F.struct("start", "end")).alias("_windows")
     )
-    made = ["kept", "kept_sha256", "n_bytes", "n_removed", "removed"]
+    made = ["clean_text", "kept", "kept_sha256", "n_bytes", "n_removed", "removed"]
     docs = docs.drop(*made)
     code = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")) & (code == F.col("_code")), "left").drop("_id", "_code")
     span = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
     schema = T.StructType(
         docs.schema.fields
-        + [T.StructField("kept", T.BinaryType()), T.StructField("kept_sha256", T.StringType())]
+        + [T.StructField("clean_text", T.StringType()), T.StructField("kept", T.BinaryType()), T.StructField("kept_sha256", T.StringType())]
         + [T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("removed", span)]
     )
     n_columns = len(docs.columns)
@@ -203,15 +203,16 @@ def remove_repeated_passages(
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary()).fill_null(b"")
-            kept, spans, removed = [], [], []
+            kept, clean, spans, removed = [], [], [], []
             for text, windows in zip(texts, batch.column("_windows")):
                 rest, gone = _without(text.as_py(), windows, min_bytes)
-                kept.append(rest)
+                kept.append(b"".join(rest))
+                clean.append("".join(piece.decode(errors="ignore") for piece in rest))
                 spans.append(gone)
                 removed.append(sum(b["end"] - b["start"] for b in gone))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k) for k in range(n_columns)]
-                + [pa.array(kept, pa.binary()), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string())]
+                + [pa.array(clean, pa.string()), pa.array(kept, pa.binary()), pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string())]
                 + [pa.array([len(x) + n for x, n in zip(kept, removed)], pa.int64()), pa.array(removed, pa.int64())]
                 + [pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 names=schema.names,
@@ -220,10 +221,10 @@ def remove_repeated_passages(
     return joined.mapInArrow(remove, schema)
 
 
-def _without(text: bytes, windows: pa.ListScalar, depth: int) -> tuple[bytes, list[dict]]:
-    """``text`` without the windows that start in the given runs, and the removed spans."""
+def _without(text: bytes, windows: pa.ListScalar, depth: int) -> tuple[list[bytes], list[dict]]:
+    """The pieces of ``text`` outside the windows that start in the given runs, and the removed spans."""
     if not windows.is_valid:
-        return text, []
+        return [text], []
     runs = windows.values
     order = np.argsort(runs.field("start").to_numpy(), kind="stable")
     start = runs.field("start").to_numpy()[order]
@@ -231,5 +232,5 @@ def _without(text: bytes, windows: pa.ListScalar, depth: int) -> tuple[bytes, li
     new = np.concatenate(([True], start[1:] > end[:-1]))
     first, last = start[new], np.append(end[:-1][new[1:]], end[-1])
     edges = np.concatenate(([0], np.column_stack((first, last)).ravel(), [len(text)]))
-    rest = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    rest = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
     return rest, [{"start": int(a), "end": int(b)} for a, b in zip(first, last)]
