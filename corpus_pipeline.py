@@ -37,13 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that others hold too; those with nothing left go.
-
-    A character that a cut would split goes whole.
-    """
-    rest = remove_repeated_passages(docs)
-    kept = rest.withColumn("kept", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "")))
-    return _with_text(kept.filter("n_removed = 0 or n_removed < n_bytes"), F.col("kept"), docs.columns)
+    """Documents without the passages that others hold too; those with nothing left go."""
+    rest = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_bytes")
+    return _with_text(rest, F.col("clean_text"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
