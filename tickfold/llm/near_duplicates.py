@@ -34,8 +34,8 @@ BANDS = 20
 BAND_ROWS = 4
 # Unlinked texts of a bucket are compared in full only if their signatures agree to
 # within this much of the threshold: four standard deviations for so many registers.
-REGISTERS = 400
-SIGNATURE_SLACK = 0.08
+REGISTERS = 240
+SIGNATURE_SLACK = 0.103
 
 _SLICE = 1_000_000
 
