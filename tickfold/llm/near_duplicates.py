@@ -197,17 +197,23 @@ def near_duplicate_classes(
     grouped = staged(grouped, "grouped")
     sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    mixed = staged(grouped.join(main, "band").join(one_each.select("id", "registers"), "id"), "mixed")
+    mixed = staged(grouped.join(main, "band").join(one_each.select("id", "bands", "registers"), "id"), "mixed")
     rest = mixed.filter("component <> main").select(
-        "band", F.col("id").alias("x"), F.col("component").alias("own"), F.col("registers").alias("others")
+        "band",
+        F.col("id").alias("x"),
+        F.col("component").alias("own"),
+        F.col("bands").alias("other_bands"),
+        F.col("registers").alias("others"),
     )
+    # A pair meets in every band that it shares, and only the first of them makes it.
+    first_shared = F.array_intersect("bands", "other_bands")[0]
     equal = F.aggregate(F.zip_with("registers", "others", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     across = (
         mixed.join(rest, "band")
         .filter("component <> own and (component = main or id < x)")
+        .filter(F.col("band") == first_shared)
         .filter(equal >= (similarity - SIGNATURE_SLACK) * REGISTERS)
         .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"))
-        .distinct()
         .join(star, ["a", "b"], "left_anti")
     )
     more = staged(_similar(_with_texts(across, texts), similarity), "other-links")
