@@ -15,6 +15,7 @@ found so far have not already joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +33,9 @@ SIMILARITY = 0.8
 # A pair at 0.8 misses all of 20 bands of 4 registers with a probability of 3e-5.
 BANDS = 20
 BAND_ROWS = 4
-# Unlinked texts of a bucket are compared in full only if their signatures agree to
-# within this much of the threshold: four standard deviations for so many registers.
-REGISTERS = 240
-SIGNATURE_SLACK = 0.103
+# Unlinked texts of a bucket are compared in full only if longer signatures, of one bit
+# for each register, agree to within four standard deviations of the threshold.
+SKETCH_BITS = 2048
 
 _SLICE = 1_000_000
 
@@ -81,6 +81,7 @@ def bag_signatures(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_te
     seeds = mix(np.repeat(codes, level + 1) + parts.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03), 11)
     time, step = np.zeros(len(seeds)), 0
     flat = first.reshape(-1)
+    limit = np.zeros(n_texts)
     while len(seeds):
         step += 1
         draw = mix(seeds, 2 * step)
@@ -90,16 +91,18 @@ def bag_signatures(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_te
         height = low + 1 + ((place >> np.uint64(20)) % length.astype(np.uint64)).astype(np.int64)
         admitted = height <= counts
         np.minimum.at(flat, text[admitted] * registers + register[admitted], time[admitted])
-        going = time < first.max(axis=1)[text]
+        live = np.flatnonzero(np.bincount(text, minlength=n_texts))
+        limit[live] = first[live].max(axis=1)
+        going = time < limit[text]
         seeds, time, text, counts, low, length = (x[going] for x in (seeds, time, text, counts, low, length))
     return first
 
 
-def _signed(docs: DataFrame, registers: int) -> DataFrame:
-    """(id, high, low, bands, registers) of every text: 128 bits of the text itself, its band keys and signature."""
+def _signed(docs: DataFrame) -> DataFrame:
+    """(id, high, low, bands) of every text: 128 bits of the text itself and the keys of its bands."""
     schema = T.StructType(
         [docs.schema["id"], T.StructField("high", T.LongType()), T.StructField("low", T.LongType())]
-        + [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("registers", T.ArrayType(T.IntegerType()))]
+        + [T.StructField("bands", T.ArrayType(T.LongType()))]
     )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,24 +110,48 @@ def _signed(docs: DataFrame, registers: int) -> DataFrame:
             for row, end, data, offsets in text_slices(batch.column("text"), _SLICE):
                 n = end - row
                 text, codes, counts = shingle_counts(data, offsets)
-                points = bag_signatures(text, codes, counts, n, registers).view(np.uint64)
+                points = bag_signatures(text, codes, counts, n, BANDS * BAND_ROWS).view(np.uint64)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
                 for k in range(BAND_ROWS):
                     keys = mix(keys + points[:, k * BANDS : (k + 1) * BANDS], k + 1)
                 sizes = np.where(np.bincount(text, minlength=n) > 0, BANDS, 0)  # no words, no bands
                 keys = keys[sizes > 0].reshape(-1).view(np.int64)
                 whole = [PrefixCodes(data, s).spans(offsets[:-1], offsets[1:]).view(np.int64) for s in (1, 2)]
-                short = mix(points.reshape(-1)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, n), *map(pa.array, whole)]
-                    + [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)]
-                    + [pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * registers, short)],
+                    + [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)],
                     names=schema.names,
                 )
 
     return docs.select("id", "text").mapInArrow(sign, schema)
 
 
+def _sketched(texts: DataFrame) -> DataFrame:
+    """(id, sketch) of every text: one bit for each register of a long signature.
+
+    Registers that agree give equal bits, and others do so half of the time.
+    """
+    schema = T.StructType([texts.schema["id"], T.StructField("sketch", T.ArrayType(T.LongType()))])
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_slices(batch.column("text"), _SLICE):
+                n = end - row
+                points = bag_signatures(*shingle_counts(data, offsets), n, SKETCH_BITS).view(np.uint64)
+                bits = (mix(points.reshape(-1)) & np.uint64(1)).astype(np.uint8)
+                starts = np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+                words = pa.ListArray.from_arrays(starts, np.packbits(bits).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, n), words], names=schema.names)
+
+    return texts.select("id", "text").mapInArrow(sketch, schema)
+
+
+def _most_differing_bits(similarity: float) -> float:
+    """Bits that the sketches of a pair at ``similarity`` differ in, plus four standard deviations."""
+    differ = (1 - similarity) / 2
+    return SKETCH_BITS * differ + 4 * math.sqrt(SKETCH_BITS * differ * (1 - differ))
+
+
 def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) whose texts have a multiset Jaccard similarity of at least ``similarity``."""
 
@@ -169,7 +196,7 @@ def near_duplicate_classes(
     of its equals, and null if it has none.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    signed = staged(_signed(docs, REGISTERS), "signatures")
+    signed = staged(_signed(docs), "signatures")
     # Equal texts are one node: the least id stands for them.
     nodes = signed.groupBy("high", "low").agg(F.min("id").alias("node"))
     copies = staged(signed.select("id", "high", "low").join(nodes, ["high", "low"]).select("id", "node"), "copies")
@@ -197,22 +224,26 @@ def near_duplicate_classes(
     grouped = staged(grouped, "grouped")
     sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    mixed = staged(grouped.join(main, "band").join(one_each.select("id", "bands", "registers"), "id"), "mixed")
+    mixed = grouped.join(main, "band")
+    bands = mixed.groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    sketches = _sketched(texts.join(bands.select("id"), "id", "left_semi"))
+    mixed = staged(mixed.join(bands.join(sketches, "id"), "id"), "mixed")
     rest = mixed.filter("component <> main").select(
         "band",
         F.col("id").alias("x"),
         F.col("component").alias("own"),
         F.col("bands").alias("other_bands"),
-        F.col("registers").alias("others"),
+        F.col("sketch").alias("other_sketch"),
     )
     # A pair meets in every band that it shares, and only the first of them makes it.
     first_shared = F.array_intersect("bands", "other_bands")[0]
-    equal = F.aggregate(F.zip_with("registers", "others", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    differing = F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    n_differing = F.aggregate(differing, F.lit(0), lambda n, x: n + x)
     across = (
         mixed.join(rest, "band")
         .filter("component <> own and (component = main or id < x)")
         .filter(F.col("band") == first_shared)
-        .filter(equal >= (similarity - SIGNATURE_SLACK) * REGISTERS)
+        .filter(n_differing <= _most_differing_bits(similarity))
         .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"))
         .join(star, ["a", "b"], "left_anti")
     )
