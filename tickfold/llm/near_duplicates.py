@@ -81,7 +81,7 @@ def bag_signatures(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_te
     seeds = mix(np.repeat(codes, level + 1) + parts.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03), 11)
     time, step = np.zeros(len(seeds)), 0
     flat = first.reshape(-1)
-    limit = np.zeros(n_texts)
+    limit, due = np.full(n_texts, np.inf), 1
     while len(seeds):
         step += 1
         draw = mix(seeds, 2 * step)
@@ -91,8 +91,10 @@ def bag_signatures(text: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_te
         height = low + 1 + ((place >> np.uint64(20)) % length.astype(np.uint64)).astype(np.int64)
         admitted = height <= counts
         np.minimum.at(flat, text[admitted] * registers + register[admitted], time[admitted])
-        live = np.flatnonzero(np.bincount(text, minlength=n_texts))
-        limit[live] = first[live].max(axis=1)
+        if step == due:  # an older limit is higher, so it only lets more points through
+            live = np.flatnonzero(np.bincount(text, minlength=n_texts))
+            limit[live] = first[live].max(axis=1)
+            due = step + 1 + step // 8
         going = time < limit[text]
         seeds, time, text, counts, low, length = (x[going] for x in (seeds, time, text, counts, low, length))
     return first
