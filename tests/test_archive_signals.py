@@ -66,3 +66,17 @@ def test_flow_signals(spark, data_root, folder, scratch_dir):
         assert d["vwap_slippage_bps"] == 0.0
         got[(r.ts.replace(tzinfo=dt.timezone.utc).timestamp(), r.symbol)] = (r.signal, d["imbalance"], d["block_ratio"])
     assert got == expected
+
+
+def test_changed_and_neutral_bars_leave_no_stale_signal(spark, scratch_dir):
+    def log(*bars):
+        folder = os.path.join(scratch_dir, f"bars-{len(os.listdir(scratch_dir))}")
+        rows = [(dt.datetime(2024, 1, 1, 9, minute), "AAPL", 10, 100, 50, 50, None, 1, imb) for minute, imb in bars]
+        columns = "window_start timestamp, symbol string, trade_count bigint, total_qty bigint, buy_qty bigint, "
+        columns += "sell_qty bigint, vwap decimal(18,6), block_trades bigint, imbalance double"
+        spark.createDataFrame(rows, columns).write.parquet(os.path.join(folder, "trades_agg_1m.parquet"))
+        signals = stored_bars.flow_signals(spark, folder, out_dir=os.path.join(scratch_dir, "log")).collect()
+        return {r.ts.minute: r.signal for r in signals}
+
+    assert log((0, 0.5), (1, 0.5), (2, 0.5)) == {0: "buy", 1: "buy", 2: "buy"}
+    assert log((1, -0.5), (2, 0.0)) == {0: "buy", 1: "sell"}

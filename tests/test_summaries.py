@@ -1,6 +1,8 @@
 """Summaries, flow calls, request answers and the summary contract."""
 
 import datetime as dt
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +92,15 @@ DOCS = [
     ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":0}', True),
     ('  ' + VALID + '\n', True),
     (VALID + " x", False),
+    (VALID + ",0]", False),
+    (VALID + ',"e":0}', False),
+    (VALID + ',"d":' + VALID, False),
+    # Of a repeated key the last value counts.
+    ('{"symbol":7,"symbol":"A","flow_color":"buy","metrics":{"imbalance":"x","imbalance":1},"confidence":0}', True),
+    ('{"symbol":"A","symbol":7,"flow_color":"buy","metrics":{"imbalance":0.1},"confidence":0}', False),
+    ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":0,"more":{"a":1,"a":2}}', True),
+    ('{"symbol":"A","interval":null,"flow_color":"buy","metrics":{"imbalance":1},"confidence":0,"x":1,"x":2}', False),
+    ('{"symbol":"A","flow_color":"buy","evidence":["a"],"metrics":{"imbalance":1},"confidence":0,"x":1,"x":2}', True),
     ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":-0.01}', False),
     ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":1.01}', False),
     ('{"symbol":"A","flow_color":"buy","metrics":{"imbalance":0.1},"confidence":"0.5"}', False),
@@ -123,8 +134,6 @@ def test_validation_rules(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_validation_matches_brute_force(spark, data_root, folder):
-    import os
-
     import pyarrow.parquet as pq
 
     from tests import brute
@@ -140,8 +149,6 @@ def test_validation_matches_brute_force(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_exported_documents_pass_the_contract(spark, data_root, folder):
-    import os
-
     from tickfold.plans.stored_bars import summary_json
 
     path = os.path.join(data_root, folder)
@@ -168,3 +175,28 @@ def test_requests_over_built_bars(spark):
     assert (got[3].flow_color, got[3].confidence) == ("neutral", 0.5)
     assert (got[4].flow_color, got[4].confidence, got[4].evidence) == ("neutral", 0.3, ["no_recent_data"])
     assert got[5].error == "SchemaValidationError"
+    assert json.loads(got[5].envelope) == {"error": got[5].error, "messages": "interval must be one of 5s, 1m, 5m", "raw": None}
+    assert got[1].messages is None and got[1].envelope is None
+
+
+def test_failing_summary_becomes_an_envelope(spark):
+    """A stored bar with an impossible imbalance gives no number, so its summary breaks the contract."""
+    latest = _bars(spark, [("1m", T0, "AAPL", 80, 1, 1, 0, None, 1, None)])
+    requests = spark.createDataFrame(
+        [(1, "latest", "AAPL", "1m")], "request_id bigint, endpoint string, symbol string, interval string"
+    )
+    (got,) = answer_requests(normalize_requests(requests), latest).collect()
+    envelope = json.loads(got.envelope)
+    assert got.error == envelope["error"] == "SchemaValidationError" and got.confidence is None
+    assert "metrics.imbalance is required" in envelope["messages"]
+    assert json.loads(envelope["raw"])["symbol"] == "AAPL"
+
+
+def test_failures_are_written(spark, sf001, scratch_dir):
+    from tickfold.plans.requests import summarize_requests, validate_summaries
+
+    for job, folder in ((validate_summaries, "documents"), (summarize_requests, "requests")):
+        out = os.path.join(scratch_dir, folder)
+        wrong = job(spark, sf001, out_dir=out).filter("error is not null").count()
+        failures = spark.read.parquet(os.path.join(out, "failures"))
+        assert failures.filter("messages <> '' and envelope is not null").count() == wrong > 0

@@ -36,7 +36,7 @@ _PARSE_SCHEMA = T.StructType(
 )
 
 # Strict JSON: no single quotes, no NaN tokens; malformed text lands in _CORRUPT.
-_PARSE_OPTIONS = {
+STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
@@ -62,7 +62,7 @@ REASONS = (NULL_VALUE, NOT_JSON, UNKNOWN_FIELD, BAD_TYPE, NO_SYMBOL)
 
 def parse_value(value: Column) -> Column:
     """Parse a JSON value into a struct of six VARIANT fields plus a corrupt marker."""
-    return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(value, _PARSE_SCHEMA, STRICT_JSON)
 
 
 def kind_columns(parsed: Column) -> dict[str, Column]:

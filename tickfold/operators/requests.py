@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickfold.config import BAD_REQUEST, DEFAULT_INTERVAL, DEFAULT_SYMBOL, INTERVAL_SECONDS, SCHEMA_ERROR
 from tickfold.operators.summary import summary_columns, summary_struct
-from tickfold.operators.validation import violations
+from tickfold.operators.validation import error_envelope, violations
 from tickfold.schemas import SUMMARY_FIELDS
 
 
@@ -49,7 +49,9 @@ def answer_requests(normalized: DataFrame, latest: DataFrame) -> DataFrame:
     and interval, so it is small next to the requests and the join is planned by
     AQE from its measured size (broadcast when it is small, shuffled otherwise).
     Requests that cannot be answered keep their error and null summary fields; a
-    summary that fails the contract is replaced by a SchemaValidationError.
+    summary that fails the contract is replaced by a SchemaValidationError.  Every
+    error comes with readable ``messages`` and an ``envelope``, which also holds the
+    summary that failed.
     """
     bars = latest.select(
         "interval",
@@ -72,15 +74,22 @@ def answer_requests(normalized: DataFrame, latest: DataFrame) -> DataFrame:
     summarized = joined.select(
         "request_id", "symbol", "interval", "error", *[cols[n].alias(n) for n in SUMMARY_FIELDS]
     )
-    doc = F.try_parse_json(F.to_json(summary_struct(), {"ignoreNullFields": "true"}))
-    checked = summarized.select("*", violations(doc).alias("_violations"))
+    doc = F.to_json(summary_struct(), {"ignoreNullFields": "true"})
+    checked = summarized.select("*", doc.alias("_doc"), violations(F.try_parse_json(doc)).alias("_violations"))
     failed = answerable & (F.size("_violations") > 0)
     final_error = F.when(failed, F.lit(SCHEMA_ERROR)).otherwise(F.col("error"))
     ok = final_error.isNull()
+    messages = (
+        F.when(failed, F.array_join("_violations", "; "))
+        .when(F.col("error") == BAD_REQUEST, F.lit("symbol is required"))
+        .when(F.col("error") == SCHEMA_ERROR, F.lit("interval must be one of " + ", ".join(INTERVAL_SECONDS)))
+    )
     return checked.select(
         "request_id",
         "symbol",
         "interval",
         *[F.when(ok, F.col(n)).alias(n) for n in SUMMARY_FIELDS],
         final_error.alias("error"),
+        messages.alias("messages"),
+        F.when(~ok, error_envelope(final_error, messages, F.when(failed, F.col("_doc")))).alias("envelope"),
     )

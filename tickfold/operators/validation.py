@@ -17,6 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.config import FLOW_COLORS, INTERVAL_SECONDS, SCHEMA_ERROR
+from tickfold.functions.decode import STRICT_JSON
+
+# The fields of the contract, each of any JSON type.
+_DOCUMENT_FIELDS = (
+    "struct<symbol: variant, interval: variant, flow_color: variant, evidence: variant, confidence: variant, "
+    "metrics: struct<imbalance: variant, block_ratio: variant, vwap_slippage_bps: variant>>"
+)
 
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -117,16 +124,25 @@ def parse_document(body: Column) -> Column:
     """Parse a JSON document strictly: one value, only white space around it.
 
     The JSON parser stops after the first complete value, so the body is parsed
-    as the first element of ``[<body>,0]``: trailing text either breaks that array
-    or shows up as extra or missing elements after the body.
+    inside ``[<body>,0]`` and inside ``{"d":<body>,"e":0}``.  Text after the body
+    that closes one of them early breaks the other.  Of a repeated key the last
+    value counts; a VARIANT holds no repeated keys, so such a document is read field
+    by field.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    single = (
-        F.coalesce(_kind(wrapped).startswith("ARRAY"), F.lit(False))
-        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit("0"), F.lit(False))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    in_array = F.concat(F.lit("["), body, F.lit(",0]"))
+    in_object = F.concat(F.lit('{"d":'), body, F.lit(',"e":0}'))
+    single = (F.size(F.from_json(in_array, "array<string>", STRICT_JSON)) == 2) & (
+        F.from_json(in_object, "e int", STRICT_JSON)["e"] == 0
     )
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    whole = F.try_variant_get(F.try_parse_json(in_array), "$[0]", "variant")
+    by_field = F.from_json(in_object, f"d {_DOCUMENT_FIELDS}", STRICT_JSON)["d"]
+    return F.when(single, F.coalesce(whole, F.try_parse_json(F.to_json(by_field))))
+
+
+def error_envelope(error: Column, messages: Column, raw: Column) -> Column:
+    """The JSON document that stands in for an invalid summary."""
+    fields = F.struct(error.alias("error"), messages.alias("messages"), raw.alias("raw"))
+    return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
 def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -146,13 +162,6 @@ def validate_documents(docs: DataFrame, body: str = "body") -> DataFrame:
         F.when(~valid, messages).alias("messages"),
         F.when(
             ~valid,
-            F.to_json(
-                F.struct(
-                    F.lit(SCHEMA_ERROR).alias("error"),
-                    messages.alias("messages"),
-                    F.col(body).alias("raw"),
-                ),
-                {"ignoreNullFields": "false"},
-            ),
+            error_envelope(F.lit(SCHEMA_ERROR), messages, F.col(body)),
         ).alias("envelope"),
     )

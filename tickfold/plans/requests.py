@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators import latest as lt
 from tickfold.operators.requests import answer_requests, normalize_requests as normalize
 from tickfold.operators.validation import validate_documents
 from tickfold.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
+from tickfold.session import new_run_dir
 from tickfold.sources.tables import read_all_bars, read_table
 
 
@@ -16,17 +19,33 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(read_table(spark, data_dir, "summary_requests", REQUEST_SCHEMA))
 
 
-def summarize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged request as the service would, checked against the contract."""
+def _log_failures(checked: DataFrame, key: str, out_dir: str) -> None:
+    """Write the error, its messages and the error envelope of every failure."""
+    failures = checked.filter("error is not null").select(key, "error", "messages", "envelope")
+    failures.write.mode("overwrite").parquet(os.path.join(out_dir, "failures"))
+
+
+def summarize_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged request as the service would, checked against the contract.
+
+    The error envelopes of failed requests go to the ``failures`` table in ``out_dir``.
+    """
     requests = normalize(read_table(spark, data_dir, "summary_requests", REQUEST_SCHEMA))
     latest = lt.latest_bars(read_all_bars(spark, data_dir))
-    return answer_requests(requests, latest)
+    answers = answer_requests(requests, latest)
+    _log_failures(answers, "request_id", out_dir or new_run_dir(spark, "summarize_requests"))
+    return answers.drop("messages", "envelope")
+
 
+def validate_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check received summary documents against the summary contract.
 
-def validate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check received summary documents against the summary contract."""
+    The error envelopes of invalid documents go to the ``failures`` table in ``out_dir``.
+    """
     docs = read_table(spark, data_dir, "summary_documents", DOCUMENT_SCHEMA)
-    return validate_documents(docs).select("doc_id", "valid", "error")
+    checked = validate_documents(docs)
+    _log_failures(checked, "doc_id", out_dir or new_run_dir(spark, "validate_summaries"))
+    return checked.select("doc_id", "valid", "error")
 
 
 # The same normalisation in SQL over the request log, used as a cross-check.

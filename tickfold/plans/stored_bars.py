@@ -20,7 +20,7 @@ from tickfold.operators import quality
 from tickfold.operators.archive import flow_signals as signals_of
 from tickfold.operators.requests import answer_requests
 from tickfold.operators.summary import classify_bars as classify, summarize_bars, summary_json as to_doc
-from tickfold.schemas import BAR_COLUMNS, SIGNAL_KEY, SUMMARY_FIELDS
+from tickfold.schemas import BAR_COLUMNS, SUMMARY_FIELDS
 from tickfold.session import checkpoint_dir, new_run_dir
 from tickfold.sources.tables import read_all_bars, read_bars, table_exists
 
@@ -164,15 +164,17 @@ def latest_summary(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYM
 def flow_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A flow signal for every non-neutral stored 1-minute bar, upserted into the signal log.
 
-    The log is keyed by (ts, symbol, signal); an existing log at ``out_dir`` keeps
-    its other rows and gets these replaced or added.
+    A bar has one signal at most.  An existing log at ``out_dir`` keeps the signals of
+    bars that are not stored here; those of stored bars are replaced, or dropped where
+    the bar has turned neutral.
     """
-    signals = signals_of(read_bars(spark, data_dir, "1m"))
+    bars = read_bars(spark, data_dir, "1m")
+    signals = signals_of(bars)
     target = os.path.join(out_dir or new_run_dir(spark, "signals"), "signals_flow")
     if table_exists(spark, target):
         checkpoint_dir(spark)
         existing = spark.read.parquet(target)
-        kept = existing.join(signals.select(*SIGNAL_KEY), SIGNAL_KEY, "left_anti")
+        kept = existing.join(bars.select(F.col("window_start").alias("ts"), "symbol"), ["ts", "symbol"], "left_anti")
         signals = kept.unionByName(signals).checkpoint(eager=True)
     signals.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

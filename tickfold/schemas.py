@@ -123,4 +123,3 @@ SIGNAL_SCHEMA = T.StructType(
         T.StructField("details", T.StringType()),
     ]
 )
-SIGNAL_KEY = ["ts", "symbol", "signal"]
