@@ -11,6 +11,7 @@ from tickfold.operators.bars import build_bar_sets
 from tickfold.operators.lateness import flag_late, on_time_bar_sums
 from tickfold.operators.trades import decoded_rows
 from tickfold.plans import streams, topic_trades
+from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.topic import read_record_stream, read_records
 from tickfold.streaming.aggregator import run_until_caught_up
 from tickfold.streaming.live_bars import LiveBars
@@ -111,3 +112,32 @@ def test_unread_record_behind_progress_is_an_error(spark, scratch_dir):
     live.write_batch(topic.filter("file = 0").drop("file"), 0)
     with pytest.raises(ValueError):
         live.write_batch(topic.filter("file = 1").drop("file"), 1)
+
+
+def test_stop_during_a_table_write(spark, scratch_dir, monkeypatch):
+    """The job dies with one interval's table replaced; a restart ends like a single run."""
+    topic = made_up_topic(spark, [[(0, 1, 10, 0), (1, 1, 12, 0)], [(0, 2, 10, 0), (1, 2, 30, 0)], [(0, 3, 31, 0)]])
+    table = os.path.join(scratch_dir, "trade_records.parquet")
+    store = BarStore(spark, os.path.join(scratch_dir, "tables"))
+
+    def run(k):
+        topic.filter(f"file = {k}").drop("file").write.mode("append").parquet(table)
+        query, live = streams.run_exact_aggregator(
+            spark, read_record_stream(spark, table), os.path.join(scratch_dir, "work"), store=store
+        )
+        run_until_caught_up(query)
+        live.fold()
+
+    def die_half_way(self, run_id):
+        half = spark.read.parquet(self._staged(run_id)).filter("interval = '5s'")
+        writer = half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("interval", "epoch_day").parquet(self.root)
+        raise InterruptedError
+
+    run(0)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(BarStore, "_apply", die_half_way)
+        run(1)
+    run(2)
+    expected = on_time_bar_sums(flag_late(decoded_rows(read_records(spark, scratch_dir), time="record")))
+    assert_same_rows([tuple(r) for r in store.read_all().collect()], [tuple(r) for r in expected.collect()])

@@ -14,7 +14,6 @@ from tickfold.config import BLOCK_QTY, TRADE_FIELDS
 from tickfold.functions.classify import is_block, is_buy
 from tickfold.functions.decode import (
     MAX_EPOCH_MILLIS,
-    REASONS,
     decode_columns,
     has_unknown_field,
     kind_columns,
@@ -107,14 +106,16 @@ def decode_trades(records: DataFrame, time: str = "payload") -> DataFrame:
 
 
 def quarantine(records: DataFrame) -> DataFrame:
-    """Records that do not decode, once per ``(partition, offset)``, with a reason."""
-    reasons = F.array(*[F.lit(r) for r in REASONS])
+    """Records that do not decode, once per ``(partition, offset)``, with a reason.
+
+    The reason leaves a generator, which no filter is pushed through, so the JSON is
+    parsed once and only the few rejected records are shuffled with their text.
+    """
     keys = ["partition", "offset", "timestamp", "key", "value"]
-    rows = with_decoded(spread_for_parsing(records)).select(
-        *keys, F.coalesce(F.array_position(reasons, F.col("reason")), F.lit(0)).alias("_reason")
+    judged = with_decoded(spread_for_parsing(records)).select(
+        *keys, F.inline(F.array(F.struct(F.col("reason").alias("reason"))))
     )
-    rejected = distinct_records(rows, "_reason", keys).filter(F.col("_reason") > 0)
-    return rejected.select(*keys, F.element_at(reasons, F.col("_reason").cast("int")).alias("reason"))
+    return judged.filter(F.col("reason").isNotNull()).dropDuplicates(["partition", "offset"])
 
 
 def classify_trades(trades: DataFrame) -> DataFrame:
@@ -151,5 +152,3 @@ def trades_from_history(history: DataFrame) -> DataFrame:
         F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
         F.coalesce(F.col("aggressor"), F.lit(False)).alias("aggressor"),
     )
-
-

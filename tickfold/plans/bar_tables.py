@@ -14,7 +14,7 @@ from tickfold.operators.lateness import flag_late, on_time_bar_sums
 from tickfold.operators.trades import decoded_rows, trades_from_history
 from tickfold.plans.topic_bars import topic_trades
 from tickfold.schemas import TAGGED_BAR_COLUMNS, WIRE_TRADE_SCHEMA
-from tickfold.session import new_run_dir
+from tickfold.session import new_run_dir, written_once
 from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.tables import read_all_bars, read_table
 from tickfold.sources.topic import read_records
@@ -40,7 +40,8 @@ def replay_live_bars(spark: SparkSession, data_dir: str, store_dir: str | None =
     aggregator leaves after reading the same topic, without running a stream:
     use it to rebuild or audit the live tables.
     """
-    flagged = flag_late(decoded_rows(read_records(spark, data_dir), time="record"))
+    rows = written_once(decoded_rows(read_records(spark, data_dir), time="record"), "decoded")
+    flagged = flag_late(rows)
     return _upsert(spark, data_dir, on_time_bar_sums(flagged), store_dir, "replay_live_bars")
 
 
