@@ -10,6 +10,8 @@ import pytest
 
 from tests import brute
 from tickfold.plans import stored_bars, topic_trades
+from tickfold.schemas import ARCHIVE_SCHEMA
+from tickfold.sinks.trade_archive import TradeArchive
 
 
 def _color(imb):
@@ -50,6 +52,26 @@ def test_archive(spark, data_root, folder, scratch_dir):
     assert len(again) == len(first)  # re-running adds no rows
 
 
+def test_archive_rewrites_only_touched_days(spark, scratch_dir):
+    def trades(*rows):
+        made = [(dt.datetime(2024, 1, day, 9), "QQ", "buy", qty, Decimal(2), aggressor) for day, qty, aggressor in rows]
+        return spark.createDataFrame(made, ARCHIVE_SCHEMA)
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(scratch_dir, d))) for d in os.listdir(scratch_dir) if d[0] == "e"}
+
+    archive = TradeArchive(spark, scratch_dir)
+    archive.add(trades())
+    assert archive.read().count() == 0
+    archive.add(trades((1, 5, False), (2, 5, False)))
+    before = files()
+    archive.add(trades((2, 5, True), (2, 6, False), (3, 1, False)))
+    after = files()
+    assert [d for d in sorted(before) if before[d] == after[d]] == sorted(before)[:1]
+    got = sorted((r.ts.day, r.qty, r.aggressor) for r in archive.read().collect())
+    assert got == [(1, 5, False), (2, 5, True), (2, 6, False), (3, 1, False)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_flow_signals(spark, data_root, folder, scratch_dir):
     path = os.path.join(data_root, folder)

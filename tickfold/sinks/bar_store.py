@@ -9,39 +9,20 @@ adds the rest; rows whose key gets no bar stay as they are.  Only the
 (interval, day) partitions that receive bars are rewritten.  Upserting the same
 bars again leaves the store unchanged.
 
-Each upsert is staged before it touches the table:
-
-1. the merged partitions are written to ``_staged/run=<id>`` (which also cuts
-   the plan's dependency on the files about to be replaced);
-2. a one-row entry in ``_log/run=<id>`` records that the staging is complete;
-3. the staging replaces the touched partitions (dynamic partition overwrite);
-4. an entry in ``_done/run=<id>`` records that it was applied.
-
-A job that dies between 2 and 4 leaves a logged, unapplied staging, which the
-next upsert (or ``recover()``) applies first, so no partition is left half
-written.  The ``_`` folders are hidden from table reads; staged copies stay as
-an audit trail for a retention job to remove.
+Upserts are staged, so one that dies half way is finished by the next (see
+``StagedTable``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickfold.config import INTERVAL_SECONDS, check_labels
 from tickfold.schemas import BAR_COLUMNS, TAGGED_BAR_COLUMNS, TAGGED_BAR_SCHEMA
-import uuid
-
-from tickfold.sources.tables import table_exists
+from tickfold.sinks.staged_table import StagedTable, epoch_day
 
 KEY = ["interval", "window_start", "symbol"]
-_DAY_MICROS = 86_400 * 1_000_000
-
-
-def epoch_day(ts: F.Column) -> F.Column:
-    """UTC day number of a timestamp (days since 1970-01-01)."""
-    return F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int")
 
 
 def merge_bars(stored: DataFrame, built: DataFrame, key=KEY) -> DataFrame:
@@ -61,19 +42,11 @@ def merge_bars(stored: DataFrame, built: DataFrame, key=KEY) -> DataFrame:
     return best.select(*stored.columns)
 
 
-class BarStore:
+class BarStore(StagedTable):
     """Keyed bar tables of all intervals under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.root).schema
-            return True
-        except AnalysisException:
-            return False
+    partitions = ["interval", "epoch_day"]
+    order = ["symbol", "window_start"]
 
     def read_all(self, intervals=tuple(INTERVAL_SECONDS)) -> DataFrame:
         """Every stored bar of the given intervals, tagged with ``interval``."""
@@ -110,55 +83,9 @@ class BarStore:
             ]
         )
 
-    def _write_to(self, bars: DataFrame, path: str, mode: str = "overwrite") -> None:
-        out = bars.select(*TAGGED_BAR_COLUMNS, epoch_day(F.col("window_start")).alias("epoch_day"))
-        # Range partitioning keeps each write task to a contiguous slice of
-        # (interval, day, symbol): bounded in size even for a whole day of 5 s bars,
-        # and touching only a few partition folders, so files stay few and large.
-        (
-            out.repartitionByRange("interval", "epoch_day", "symbol")
-            .sortWithinPartitions("interval", "epoch_day", "symbol", "window_start")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("interval", "epoch_day")
-            .parquet(path)
-        )
-
-    def _staged(self, run: str) -> str:
-        return f"{self.root}/_staged/run={run}"
-
-    def _runs(self, folder: str) -> DataFrame | None:
-        path = f"{self.root}/{folder}"
-        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
-
-    def _mark(self, folder: str, run: str) -> None:
-        entry = self.spark.range(1).select(F.current_timestamp().alias("at"))
-        entry.write.mode("overwrite").parquet(f"{self.root}/{folder}/run={run}")
-
-    def _apply(self, run: str) -> None:
-        staged = self.spark.read.parquet(self._staged(run))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("interval", "epoch_day")
-            .parquet(self.root)
-        )
-        self._mark("_done", run)
-
-    def recover(self) -> list[str]:
-        """Apply every logged staging that was not applied; return their run ids."""
-        logged = self._runs("_log")
-        if logged is None:
-            return []
-        done = self._runs("_done")
-        pending = logged.select("run", "at")
-        if done is not None:
-            pending = pending.join(done.select("run"), "run", "left_anti")
-        # One row per interrupted upsert: a handful at most.
-        runs = [r["run"] for r in pending.orderBy("at").collect()]
-        for run in runs:
-            self._apply(run)
-        return runs
+    def _write_to(self, bars: DataFrame, path: str) -> None:
+        day = epoch_day(F.col("window_start")).alias("epoch_day")
+        super()._write_to(bars.select(*TAGGED_BAR_COLUMNS, day), path)
 
     def upsert(self, bars: DataFrame, base: DataFrame | None = None) -> None:
         """Merge tagged bars into the store.
@@ -167,7 +94,7 @@ class BarStore:
         stored bars, e.g. tables kept by an earlier system) merged with ``bars``.
         """
         self.recover()
-        run = "u" + uuid.uuid4().hex  # a letter first: read back as text, never a number
+        run = self.new_run()
         # Built once, read for the days to rewrite and for the merge.
         built = f"{self.root}/_built/run={run}"
         bars.select(*TAGGED_BAR_COLUMNS).write.parquet(built)
@@ -179,9 +106,4 @@ class BarStore:
             stored = current.join(touched, ["interval", "epoch_day"], "left_semi").select(*TAGGED_BAR_COLUMNS)
         else:
             stored = None if base is None else base.select(*TAGGED_BAR_COLUMNS)
-        merged = bars if stored is None else merge_bars(stored, bars)
-        self._write_to(merged, self._staged(run))
-        if not table_exists(self.spark, self._staged(run)):
-            return  # no bars at all
-        self._mark("_log", run)
-        self._apply(run)
+        self.replace(bars if stored is None else merge_bars(stored, bars), run)
