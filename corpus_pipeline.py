@@ -31,9 +31,13 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the least id."""
-    first = near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each near-duplicate class: the one with the least id.
+
+    Rows are told apart by id and text, so that no text is lost to a null or repeated id.
+    """
+    docs = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("code")))
+    first = near_duplicate_classes(docs, id_col="_row").filter("_row = class_id").select("_row").distinct()
+    return docs.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +48,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    found = find_benchmark_questions(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # ids may be null or repeated
+    found = find_benchmark_questions(docs, read_table(spark, data_dir, "benchmark"), id_col="_row")
+    return docs.join(found.select("_row").distinct(), "_row", "left_anti").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
