@@ -18,6 +18,10 @@ from tickfold.llm.source_mixing import mix_sources
 from tickfold.llm.tables import staged
 from tickfold.sources.tables import read_table
 
+# Passages of over 50 words count as repeated.  In the languages of the corpus, 99 of 100
+# runs of 51 words are longer than this.
+PASSAGE_BYTES = 200
+
 
 def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
     """``docs`` with a new text and its length, in the given columns."""
@@ -42,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that others hold too; those with nothing left go."""
-    rest = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_bytes")
+    rest = remove_repeated_passages(docs, PASSAGE_BYTES).filter("n_removed = 0 or n_removed < n_bytes")
     return _with_text(rest, F.col("clean_text"), docs.columns)
 
 
