@@ -25,6 +25,17 @@ def test_verbatim_and_changed_questions(spark):
     assert all(r.coverage > 0.6 for r in got.values())
 
 
+def found(spark, texts, questions):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r for r in find_benchmark_questions(docs, benchmark).collect()}
+
+
+def test_different_values_may_become_equal(spark):
+    question = "In a drawer of the old desk there are 3 red pens and 5 blue pens, so how many pens are there in all?"
+    assert set(found(spark, [question.replace("3", "4").replace("5", "4")], [question])) == {(0, 0)}
+
+
 def test_equals_word_by_word_search(spark):
     """Without numbers and names, an alignment is a plain run of equal words."""
     rng = random.Random(3)

@@ -4,8 +4,8 @@ Texts are reduced to templates: numbers, the units after them, and names inside
 sentences become typed placeholders.  Windows of template words are hashed and
 joined with those of the benchmark.  Windows that match in step form an alignment of
 a document with a question.  An alignment counts when it covers enough of the question
-and its slots agree: each value of the question stands for one value in the document
-and the other way round.
+and its slots agree: each value of the question stands for one value in the document.
+Two values may stand for the same one, as small numbers often coincide.
 
 Only built-in column functions are used.  A digit, a name or a unit is found by one
 regular expression each, so the k-th placeholder of a type is the k-th match.
@@ -128,10 +128,10 @@ def find_benchmark_questions(
         F.filter("slots", lambda s: in_window(s["place"])), lambda s: F.struct(s["value"].alias("a"), F.element_at("own", s["place"]).alias("b"))
     )
     pairs = held(pairs, both=F.array_distinct(both))
-    one_to_one = (F.size("both") == F.size(F.array_distinct("both.a"))) & (F.size("both") == F.size(F.array_distinct("both.b")))
+    one_each = F.size("both") == F.size(F.array_distinct("both.a"))
     same = F.forall("both", lambda p: p["a"] == p["b"])
     return (
-        pairs.filter(one_to_one)
+        pairs.filter(one_each)
         .groupBy(F.col("doc").alias(id_col), F.col("item").alias("item_id"))
         .agg(F.max("coverage").alias("coverage"), F.max(same).alias("verbatim"))
     )
