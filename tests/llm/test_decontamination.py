@@ -36,6 +36,16 @@ def test_different_values_may_become_equal(spark):
     assert set(found(spark, [question.replace("3", "4").replace("5", "4")], [question])) == {(0, 0)}
 
 
+def test_questions_dense_in_numbers_and_short_ones(spark):
+    dense = "A car goes 60 km in 2 hours, then 90 km in 3 hours, then 40 km in 1 hour. How far did it go?"
+    short, numbers = "What is 12 times 13?", "3 km, 4 km, 5 km, 6 km, 7 km, 8 km: 9?"
+    before = "The tide was low and the sand was wet. "
+    texts = [before + q + " " + before for q in (dense, dense.replace("60", "75"), short, short.replace("13", "14"), numbers, numbers.replace("9", "1"))]
+    got = found(spark, texts, [dense, short, numbers, "", None])
+    assert {k: r.verbatim for k, r in got.items()} == {(0, 0): True, (1, 0): False, (2, 1): True, (4, 2): True}
+    assert got[0, 0].coverage == 1
+
+
 def test_equals_word_by_word_search(spark):
     """Without numbers and names, an alignment is a plain run of equal words."""
     rng = random.Random(3)

@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, the units after them, and names inside
 sentences become typed placeholders.  Windows of template words are hashed and
-joined with those of the benchmark.  Windows that match in step form an alignment of
-a document with a question.  An alignment counts when it covers enough of the question
-and its slots agree: each value of the question stands for one value in the document.
+joined with those of the benchmark.  Windows rich in literal words propose alignments of
+a document with a question, and then all aligned words are compared.  An alignment counts
+when its matching windows cover enough of the question and its slots agree: each value of the question stands for one value in the document.
 Two values may stand for the same one, as small numbers often coincide.
 
 Only built-in column functions are used.  A digit, a name or a unit is found by one
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from tickfold.llm.tables import held, staged
 
 WINDOW_WORDS = 8
-# At least so many of a window's words must be words, not placeholders.
+# A window proposes an alignment if so many of its words are words, not placeholders.
 LITERAL_WORDS = 5
 MIN_COVERAGE = 0.5
+# Words that may be put into or left out of a question between its matching parts.
+MAX_MOVED = 8
 # The benchmark's windows are sent to all executors up to this number (16 bytes each).
 MAX_BROADCAST_WINDOWS = 1_000_000
 
@@ -76,6 +78,32 @@ def _slots(templates: DataFrame) -> DataFrame:
     return held(templates, slots=F.concat(*slots))
 
 
+def _covered(ats: Column, width: int) -> Column:
+    """Number of words in windows that start at the given places, in rising order."""
+    # Each window adds the words that the one before it did not reach.
+    step = lambda a, i: F.when(i == 0, width).otherwise(F.least(F.lit(width), a - F.element_at(ats, F.greatest(i, F.lit(1)))))
+    return F.aggregate(F.transform(ats, step), F.lit(0), lambda s, x: s + x)
+
+
+def _plain(text: Column) -> Column:
+    """The words of a text in lower case, each between single spaces."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), _BETWEEN, " ")), F.lit(" "))
+
+
+def _copies(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """(doc, item) of every document (doc, text) that holds all words of a question (item, text) in a row."""
+    items = items.select("item", _plain(F.col("text")).alias("question")).filter("question <> '  '").distinct()
+    items = held(items, first=F.slice(F.split(F.trim("question"), " "), 1, width))
+    items = items.select("item", "question", F.size("first").alias("length"), F.xxhash64("first").alias("start"))
+    lengths = [r.length for r in items.select("length").distinct().collect()]  # ``width`` numbers at most
+    if not lengths:
+        return docs.select("doc").join(items.select("item"), F.lit(False))
+    docs = held(docs.select("doc", _plain(F.coalesce("text", F.lit(""))).alias("plain")), words=F.split(F.trim("plain"), " "))
+    starts = lambda n: F.transform("words", lambda w, i: F.xxhash64(F.slice("words", i + 1, n)))
+    docs = docs.select("doc", "plain", F.explode(F.array_distinct(F.concat(*map(starts, lengths)))).alias("start"))
+    return docs.join(F.broadcast(items), "start").filter(F.contains("plain", "question")).select("doc", "item")
+
+
 def find_benchmark_questions(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -89,16 +117,26 @@ def find_benchmark_questions(
     ``benchmark`` has (item_id, text).  ``coverage`` is the share of the question's words
     in matching windows, and ``verbatim`` tells whether the slot values are equal too.
 
-    Questions of fewer than ``width`` words are too short to tell from prose and never
-    match.  Null texts count as empty, and equal rows give one result.  Documents
-    without a question have no row.
+    Questions of fewer than ``width`` words, and those that are hardly more than
+    placeholders, match only where all their words stand in a row.
+
+    Null texts count as empty, and equal rows give one result.  Documents without a
+    question have no row.
     """
     items = benchmark.select(F.col("item_id").alias("item"), F.col("text").cast("string").alias("text")).distinct()
     items = _slots(_templates(items.withColumn("version", F.xxhash64("text"))))
-    items = staged(items.select("item", "version", F.size("words").alias("n"), "words", "slots"), "questions")
+    items = staged(items.select("item", "version", "text", F.size("words").alias("n"), "words", "slots"), "questions")
     wanted = _windows(items, width, "item", "version", "n", "words").withColumnRenamed("place", "at")
     literal = F.size(F.filter(F.slice("words", F.col("at") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    wanted = staged(wanted.filter(literal >= min(LITERAL_WORDS, width)).drop("words"), "windows")
+    wanted = staged(wanted.withColumn("telling", literal >= min(LITERAL_WORDS, width)).drop("words"), "windows")
+    # Words that an alignment may cover beyond the windows that propose it.
+    others = F.sort_array(F.collect_set(F.when(~F.col("telling"), F.col("at"))))
+    versions = wanted.groupBy("item", "version").agg(others.alias("others"), F.max("telling").alias("aligns"))
+    versions = staged(versions.select("item", "version", "aligns", _covered(F.col("others"), width).alias("n_others")), "versions")
+    same_item = lambda a, b: a["item"].eqNullSafe(b["item"]) & (a["version"] == b["version"])
+    wanted = wanted.filter("telling").join(F.broadcast(versions), same_item(wanted, versions)).select(
+        wanted["item"], wanted["version"], "n", "n_others", "at", "window"
+    )
 
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     keys = wanted.select("window").distinct()
@@ -106,32 +144,54 @@ def find_benchmark_questions(
         keys = F.broadcast(keys)
     every = _windows(_templates(docs.withColumn("code", F.xxhash64("text"))), width, "doc", "code")
     hits = every.join(keys, "window").distinct().join(wanted, "window")
-    hits = hits.select("doc", "code", "item", "version", "n", "at", (F.col("place") - F.col("at")).alias("shift"))
+    hits = hits.select("doc", "code", "item", "version", "n", "n_others", "at", (F.col("place") - F.col("at")).alias("shift"))
     hits = staged(hits, "matches")
-    aligned = hits.groupBy("doc", "code", "item", "version", "n", "shift").agg(F.sort_array(F.collect_set("at")).alias("ats"))
-    # Words covered: each window adds those that the one before it did not reach.
-    steps = F.transform("ats", lambda a, i: F.when(i == 0, width).otherwise(F.least(F.lit(width), a - F.element_at("ats", F.greatest(i, F.lit(1))))))
-    covered = F.aggregate(steps, F.lit(0), lambda s, x: s + x)
-    aligned = aligned.withColumn("coverage", covered / F.col("n")).filter(F.col("coverage") >= min_coverage)
-
-    # Only the few documents with an alignment are read again, for their slots.
+    # Words put in or left out move the rest of a question, so nearby shifts count together:
+    # any two that differ by up to MAX_MOVED words share a group.
+    near = F.floor(F.col("shift") / MAX_MOVED)
+    aligned = hits.withColumn("near", F.explode(F.array(near, near + 1))).groupBy("doc", "code", "item", "version", "n", "n_others", "near")
+    aligned = aligned.agg(F.sort_array(F.collect_set("at")).alias("ats"), F.collect_set("shift").alias("shifts"))
+    aligned = aligned.filter(_covered(F.col("ats"), width) + F.col("n_others") >= min_coverage * F.col("n"))
+    aligned = staged(aligned.select("doc", "code", "item", "version", "n", "shifts").distinct(), "alignments")
+
+    # Only the few documents with an alignment are read again, to compare all their words.
     ids = aligned.select(F.col("doc").alias("d"), F.col("code").alias("c")).distinct()
-    texts = docs.withColumn("c", F.xxhash64("text")).dropDuplicates(["doc", "c"])
-    texts = texts.join(ids, F.col("doc").eqNullSafe(F.col("d")) & (texts["c"] == ids["c"]), "left_semi")
-    texts = _slots(_templates(texts)).select(F.col("doc").alias("d"), "c", F.col("slots").alias("in_doc"))
+    texts = docs.withColumn("c", F.xxhash64("text")).join(ids, F.col("doc").eqNullSafe(F.col("d")) & (F.xxhash64("text") == ids["c"]), "left_semi")
+    texts = _slots(_templates(texts.dropDuplicates(["doc", "c"])))
+    texts = texts.select(F.col("doc").alias("d"), "c", F.col("words").alias("in_doc"), F.map_from_entries("slots").alias("own"))
     pairs = aligned.join(texts, F.col("doc").eqNullSafe(F.col("d")) & (F.col("code") == F.col("c")))
-    pairs = pairs.join(items.select(F.col("item").alias("i"), F.col("version").alias("v"), "slots"), F.col("item").eqNullSafe(F.col("i")) & (F.col("version") == F.col("v")))
-    in_window = lambda p: F.exists("ats", lambda a: (a <= p) & (p < a + width))
-    own = F.map_from_entries(F.transform("in_doc", lambda s: F.struct(s["place"] - F.col("shift"), s["value"])))
-    pairs = held(pairs, own=own)
-    both = F.transform(
-        F.filter("slots", lambda s: in_window(s["place"])), lambda s: F.struct(s["value"].alias("a"), F.element_at("own", s["place"]).alias("b"))
-    )
+    questions = items.select(F.col("item").alias("i"), F.col("version").alias("v"), "words", "slots")
+    pairs = pairs.join(questions, F.col("item").eqNullSafe(F.col("i")) & (F.col("version") == F.col("v")))
+
+    def run(shift: Column) -> Column:
+        """The windows that match at a shift, and the document's value for each slot of the question."""
+        equal = F.transform("words", lambda w, p: F.when(F.get("in_doc", p + shift) == w, "1").otherwise("0"))
+        return F.struct(F.concat_ws("", equal).alias("equal"), F.transform("slots", lambda s: F.element_at("own", s["place"] + shift)).alias("values"))
+
+    pairs = held(pairs, compared=F.transform("shifts", run))
+    starts = F.sequence(F.lit(0), F.col("n") - width)
+    matching = lambda r: F.filter(starts, lambda a: F.substr(r["equal"], a + 1, F.lit(width)) == "1" * width)
+    pairs = held(pairs, placed=F.transform("compared", lambda r: F.struct(matching(r).alias("ats"), r["values"].alias("values"))))
+    ranked = F.transform("placed", lambda r: F.struct((-_covered(r["ats"], width)).alias("rank"), r["ats"].alias("ats"), r["values"].alias("values")))
+    pairs = held(pairs, ranked=F.sort_array(ranked))
+    # Each shift is tried alone, and all together; a word then belongs to the best shift that covers it.
+    tries = F.concat(F.transform("ranked", lambda r: F.array(r)), F.array("ranked"))
+    pairs = pairs.select("doc", "item", "n", "slots", F.explode(tries).alias("runs"))
+    pairs = held(pairs, ats=F.array_sort(F.array_distinct(F.flatten("runs.ats"))))
+    pairs = pairs.withColumn("coverage", _covered(F.col("ats"), width) / F.col("n")).filter(F.col("coverage") >= min_coverage)
+    covers = lambda r, p: F.exists(r["ats"], lambda a: (a <= p) & (p < a + width))
+    best = lambda s: F.get(F.filter("runs", lambda r: covers(r, s["place"])), F.lit(0))
+    both = F.transform("slots", lambda s, k: F.struct(s["value"].alias("a"), best(s).alias("run"), k.alias("k")))
+    both = F.transform(F.filter(both, lambda b: b["run"].isNotNull()), lambda b: F.struct(b["a"].alias("a"), F.get(b["run"]["values"], b["k"]).alias("b")))
     pairs = held(pairs, both=F.array_distinct(both))
     one_each = F.size("both") == F.size(F.array_distinct("both.a"))
     same = F.forall("both", lambda p: p["a"] == p["b"])
+    pairs = pairs.filter(one_each).select("doc", "item", "coverage", same.alias("same"))
+
+    aligning = versions.filter("aligns")
+    copies = _copies(docs, items.join(aligning, same_item(items, aligning), "left_anti"), width)
     return (
-        pairs.filter(one_each)
+        pairs.union(copies.select("doc", "item", F.lit(1.0), F.lit(True)))
         .groupBy(F.col("doc").alias(id_col), F.col("item").alias("item_id"))
-        .agg(F.max("coverage").alias("coverage"), F.max(same).alias("verbatim"))
+        .agg(F.max("coverage").alias("coverage"), F.max("same").alias("verbatim"))
     )
