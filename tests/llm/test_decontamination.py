@@ -46,6 +46,20 @@ def test_questions_dense_in_numbers_and_short_ones(spark):
     assert got[0, 0].coverage == 1
 
 
+def test_names_that_open_sentences_and_moved_parts(spark):
+    apples = "Tom has 5 apples. Sara gives him 3 more apples. Tom eats 2 apples. How many apples does Tom have?"
+    boat = "The boat leaves with ropes and salt for Anna at dawn, sails past the low sand until noon, and then lands where the tide is high and slow."
+    texts = [
+        apples.replace("Tom", "Ben").replace("Sara", "Lena"),
+        apples.replace("Tom", "Ben Miller").replace("Sara", "Lena"),
+        "Some Quiz " + apples + " Anna",
+        boat.replace("Anna", "Maria Lopez").replace("sails past", "sails slowly past").replace("then lands", "then at last lands"),
+        apples.replace("does Tom", "does Sara").replace("Tom eats", "Ben eats"),  # Tom stands for both Tom and Ben
+    ]
+    got = found(spark, texts, [apples, boat])
+    assert {k: r.verbatim for k, r in got.items()} == {(0, 0): False, (1, 0): False, (2, 0): True, (3, 1): False}
+
+
 def test_equals_word_by_word_search(spark):
     """Without numbers and names, an alignment is a plain run of equal words."""
     rng = random.Random(3)

@@ -1,7 +1,8 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, the units after them, and names inside
-sentences become typed placeholders.  Windows of template words are hashed and
+Texts are reduced to templates: numbers, the units after them, and names become
+typed placeholders.  A name looks the same wherever it stands, so that a question has
+the same template in every document.  Windows of template words are hashed and
 joined with those of the benchmark.  Windows rich in literal words propose alignments of
 a document with a question, and then all aligned words are compared.  An alignment counts
 when its matching windows cover enough of the question and its slots agree: each value of the question stands for one value in the document.
@@ -36,8 +37,27 @@ UNITS = (
     "cents?", "percent", "degrees?", "%", "€",
 )
 _UNIT = rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
-# A capitalised word after a word in lower case.
-_NAME = r"[A-ZÀ-ÖØ-Þ](?<=[a-zß-öø-ÿ],? .)[\p{L}]+"
+# Words that often open a sentence, in English, German, French and Spanish.
+OPENERS = """
+    a about after all also although an and another any are as at because before both but by can could did do does during each
+    every few find finally first for from given had has have he her here his how if in into is it its last later let many more
+    most much my next no not now of on one only or other our over she should since so some that the their then there these they
+    this those to under until was we were what when where which while who whose why will with would you your
+    aber alle als am an auf aus bei bis da dann das dem den der des die dies diese dieser doch ein eine einem einen einer er es
+    für hat ihr im ist jede jeder mit nach nicht noch nun nur ob oder sein sie sind so um und viele vom von vor wann warum was
+    wenn wer wie wir wird wo zu zum zur
+    au aux avec car ce ces cet cette chaque comme comment dans de des donc du elle elles en est et il ils je la le les leur lorsque
+    mais nous où par pour pourquoi quand que quel quelle qui sa sans ses si son sont sur tous tout un une vous à
+    al antes así cada como con cuando cuál cuánto cuántos de del desde después donde el ella ellos en entonces es esta este esto
+    la las lo los me mi muy más ni no o para pero por porque que qué se según si sin sobre su sus también tiene un una y ya
+"""
+_OPENER = "|".join(sorted({w.capitalize() for w in OPENERS.split()}))
+# Capitalised words other than those; words all in capitals only after a word in lower case.
+_NAME_WORD = (
+    rf"(?=[A-ZÀ-ÖØ-Þ]\p{{L}})(?<![\p{{L}}\p{{N}}])(?:(?=.[a-zß-öø-ÿ])|(?<=[a-zß-öø-ÿ],? ))(?!(?:{_OPENER})(?!\p{{L}}))\p{{L}}+"
+)
+# Neighbouring names are one, as a full name may stand for a first name.
+_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD})*"
 _BETWEEN = r"[\s\p{Punct}]+"
 
 
@@ -181,8 +201,11 @@ def find_benchmark_questions(
     pairs = pairs.withColumn("coverage", _covered(F.col("ats"), width) / F.col("n")).filter(F.col("coverage") >= min_coverage)
     covers = lambda r, p: F.exists(r["ats"], lambda a: (a <= p) & (p < a + width))
     best = lambda s: F.get(F.filter("runs", lambda r: covers(r, s["place"])), F.lit(0))
-    both = F.transform("slots", lambda s, k: F.struct(s["value"].alias("a"), best(s).alias("run"), k.alias("k")))
-    both = F.transform(F.filter(both, lambda b: b["run"].isNotNull()), lambda b: F.struct(b["a"].alias("a"), F.get(b["run"]["values"], b["k"]).alias("b")))
+    both = F.transform("slots", lambda s, k: F.struct(s["value"].alias("a"), best(s).alias("run"), k.alias("k"), s["place"].isin(0, F.col("n") - 1).alias("edge")))
+    both = F.transform(F.filter(both, lambda b: b["run"].isNotNull()), lambda b: F.struct(b["a"].alias("a"), F.get(b["run"]["values"], b["k"]).alias("b"), b["edge"].alias("edge")))
+    # A name at the edge of a question may have grown together with one outside it.
+    inside = lambda a, b: F.contains(F.concat(F.lit(" "), b, F.lit(" ")), F.concat(F.lit(" "), a, F.lit(" ")))
+    both = F.transform(both, lambda p: F.struct(p["a"].alias("a"), F.when(p["edge"] & inside(p["a"], p["b"]), p["a"]).otherwise(p["b"]).alias("b")))
     pairs = held(pairs, both=F.array_distinct(both))
     one_each = F.size("both") == F.size(F.array_distinct("both.a"))
     same = F.forall("both", lambda p: p["a"] == p["b"])
