@@ -56,5 +56,18 @@ def test_failed_lines_go_and_good_lines_stay(spark):
     assert got[2].clean_text == prose + "\n"
 
 
+def test_phrases_inside_long_lines_cost_only_their_sentence(spark):
+    rng = random.Random(4)
+    sentence = lambda: " ".join("".join(rng.choice("abcdefghijk") for _ in range(5)) for _ in range(14)) + ". "
+    article = "".join(sentence() for _ in range(20))
+    mention = "The minister said on Monday that the new privacy policy of the town would be read out in full. "
+    texts = [article + mention + article[:70], article + "All rights reserved.\n" + mention, mention + "\nAll rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
+    assert all(r.kept for r in got.values())
+    assert [got[i].clean_text for i in range(3)] == [texts[0], article + "\n" + mention, mention + "\n"]
+    assert [got[i].n_lost_words for i in range(3)] == [0, 3, 3]
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -2,7 +2,8 @@
 
 Each line is judged on its own: navigation (words between separators),
 boilerplate phrases, words drowned in symbols, shouting, and scraps without
-sentence punctuation.  Failed lines are removed.  A document is rejected when the
+sentence punctuation.  Failed lines are removed.  Boilerplate phrases count only where
+they make up much of a line, and a long line loses just the sentences that they fill.  A document is rejected when the
 removed lines held more than ``MAX_LOST_SHARE`` of its words, when it is very
 short, or when it repeats itself.
 
@@ -11,6 +12,7 @@ Words are runs of characters other than ASCII white space.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +46,11 @@ BOILERPLATE = (
     r"|javascript (?:is|must be) |sign up for our newsletter|subscribe to our|click here to|lorem ipsum"
     r"|share on (?:facebook|twitter)|skip to (?:main )?content)"
 )
+# The phrases fail a line, or a sentence of a longer line, if they hold this share of its words.
+MIN_BOILERPLATE_SHARE = 0.25
+LONG_LINE_WORDS = 20
+_PHRASE = re.compile(BOILERPLATE.encode())
+_SENTENCE = re.compile(rb"(?s).+?(?:[.!?][\"')]*[\x20\x09-\x0D]+|$)")
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
 
@@ -54,8 +61,21 @@ def _per_group(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def _boilerplate(line: bytes) -> list[tuple[int, int]]:
+    """Where a line is boilerplate: all of it, or some sentences of a long one."""
+    parts = [(0, len(line))]
+    if len(line.split()) > LONG_LINE_WORDS:
+        parts = [m.span() for m in _SENTENCE.finditer(line.rstrip(b"\r\n"))]
+    words = lambda i, j: len(line[i:j].split())
+    phrases = lambda i, j: sum(len(m.group().split()) for m in _PHRASE.finditer(line[i:j]))
+    return [(i, j) for i, j in parts if phrases(i, j) and phrases(i, j) >= MIN_BOILERPLATE_SHARE * words(i, j)]
+
+
 def judge_lines(data: np.ndarray, offsets: np.ndarray):
-    """(counts per text, line bounds, text of each line, failed lines) of a batch of texts."""
+    """(counts per text, piece bounds, text of each piece, failed pieces) of a batch of texts.
+
+    A piece is a line, or a part of a line that holds boilerplate.
+    """
     n_texts = len(offsets) - 1
     # Lines start at each text and after each newline; the newline belongs to its line.
     starts = np.union1d(offsets[:-1][offsets[:-1] < offsets[1:]], np.flatnonzero(data == 10) + 1)
@@ -89,8 +109,8 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray):
 
     strings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(lines.astype(np.int64)), pa.py_buffer(data))
     failed = pc.match_substring_regex(strings, NAVIGATION).to_numpy(zero_copy_only=False)
-    failed = failed | pc.match_substring_regex(strings, BOILERPLATE).to_numpy(zero_copy_only=False)
-    failed |= _per_group(symbol, lines) > MAX_SYMBOLS_PER_WORD * np.maximum(line_words, 1)
+    phrased = pc.match_substring_regex(strings, BOILERPLATE).to_numpy(zero_copy_only=False)
+    failed = failed | (_per_group(symbol, lines) > MAX_SYMBOLS_PER_WORD * np.maximum(line_words, 1))
     last = data[end - 1]
     loud = (end - start > 2) & (last == data[np.maximum(end - 2, 0)]) & ((last == 33) | (last == 63))
     failed |= np.bincount(line[loud], minlength=len(starts)) > MAX_SHOUTED_SHARE * line_words
@@ -100,21 +120,28 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray):
     failed |= (line_words < SCRAP_WORDS) & ~closed
     failed &= line_words > 0
 
+    spans = [(lines[k] + i, lines[k] + j) for k in np.flatnonzero(phrased & ~failed) for i, j in _boilerplate(data[lines[k] : lines[k + 1]].tobytes())]
+    spans = np.array(spans, dtype=np.int64).reshape(-1, 2)
+    pieces = np.union1d(lines, spans)
+    piece_line = np.searchsorted(lines, pieces[:-1], "right") - 1
+    failed = failed[piece_line] | np.isin(pieces[:-1], spans[:, 0])
+    word_piece = np.searchsorted(pieces, start, "right") - 1
+
     counts = {
         "n_words": np.bincount(text, minlength=n_texts),
         "word_chars": np.bincount(text, letters[end] - letters[start], minlength=n_texts).astype(np.int64),
         "n_symbols": _per_group(symbol, offsets),
         "n_dup_lines": np.bincount(line_text[filled], minlength=n_texts) - np.bincount(distinct, minlength=n_texts),
         "n_repeat_words": np.bincount(text[repeated], minlength=n_texts),
-        "n_lost_words": np.bincount(text[failed[line]], minlength=n_texts),
+        "n_lost_words": np.bincount(text[failed[word_piece]], minlength=n_texts),
     }
-    return counts, lines, line_text, failed
+    return counts, pieces, line_text[piece_line], failed
 
 
 def apply_quality_rules(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE, text_col: str = "text") -> DataFrame:
     """``docs`` with the verdict of the line rules and the text that is left.
 
-    Adds ``clean_text`` (the text without its failed lines), ``n_words``,
+    Adds ``clean_text`` (the text without its failed lines and sentences), ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one),
     ``n_repeat_words`` (words in five-word windows that occur twice), ``n_lost_words``,
     ``base_failed`` (fewer than 10 words, or over 20% of them repeated) and ``kept``.
@@ -134,13 +161,13 @@ def apply_quality_rules(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE,
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
             for row, end, data, offsets in text_slices(texts):
-                counts, lines, line_text, failed = judge_lines(data, offsets)
+                counts, pieces, piece_text, failed = judge_lines(data, offsets)
                 clean = texts.slice(row, end - row).cast(pa.string()).fill_null("").to_pylist()
-                changed = np.unique(line_text[failed])
+                changed = np.unique(piece_text[failed])
                 raw = data.tobytes() if len(changed) else b""
                 for t in changed:
-                    i, j = np.searchsorted(line_text, (t, t + 1))
-                    clean[t] = b"".join(raw[lines[k] : lines[k + 1]] for k in range(i, j) if not failed[k]).decode()
+                    i, j = np.searchsorted(piece_text, (t, t + 1))
+                    clean[t] = b"".join(raw[pieces[k] : pieces[k + 1]] for k in range(i, j) if not failed[k]).decode()
                 yield pa.RecordBatch.from_arrays(
                     [c.slice(row, end - row) for c in batch.columns]
                     + [pa.array(clean, pa.string())]
