@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tickfold.llm import repeated_passages as passages
 from tickfold.llm.chat_format import format_conversations, read_back
 from tickfold.llm.decontamination import find_benchmark_questions
+from tickfold.llm.fill_in_middle import fill_in_middle, restore_text
 from tickfold.llm.language_id import fit_language_model, predict_language
 from tickfold.llm.license_scan import fit_license_model, scan_licenses
 from tickfold.llm.near_duplicates import near_duplicate_classes
 from tickfold.llm.passage_quality import fit_quality_model, score_quality
 from tickfold.llm.quality_rules import apply_quality_rules
 from tickfold.llm.source_mixing import WORD, mix_sources, source_targets
+from tickfold.llm.tables import staged
 from tickfold.llm.toxicity import fit_toxicity_model, score_toxicity
+from tickfold.llm.vector_codes import encode_vectors, fit_codebooks, whole_vectors
 from tickfold.sources.tables import read_table
 
 
@@ -96,3 +99,30 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) and read their digests back from the examples."""
     return read_back(format_conversations(turns))
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, and the text read back from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    restored = restore_text(F.col("fim_text"), F.col("form"))
+    return fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of all vectors with its label."""
+    vectors = whole_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = fit_codebooks(vectors)
+    coded = staged(encode_vectors(vectors, books), "vector-codes")
+    # A table, so that Spark knows its size when it plans the join.
+    errors = staged(coded.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("l"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
