@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tickfold.llm.near_duplicates import shingle_counts
 from tickfold.llm.text_codes import mix, text_slices
 
-# 512 bins of 4 bits: a standard error of 0.023 at most, and one hexadecimal digit for each bin.
+# 512 bins of 4 bits: 256 bytes for a text, and a standard error of 0.023 at most.
 BINS = 512
 BITS = 4
 
@@ -44,7 +44,7 @@ def _densify(bins: np.ndarray) -> None:
         tried, width = tried + width, min(2 * width, 64)
 
 
-def _digits(texts: pa.Array) -> list[str]:
+def _packed(texts: pa.Array) -> list[bytes]:
     out = []
     for start in range(0, len(texts), _ROWS):
         for row, end, data, offsets in text_slices(texts.slice(start, _ROWS)):
@@ -57,18 +57,18 @@ def _digits(texts: pa.Array) -> list[str]:
             # Hashed with the bin's number: bins that share a value agree by chance one by one.
             low = (mix(bins + np.arange(BINS, dtype=np.uint64), 31) & np.uint64(2**BITS - 1)).astype(np.uint8)
             packed = low[:, ::2] << BITS | low[:, 1::2]
-            out.extend(digits.tobytes().hex() if any_ else "" for digits, any_ in zip(packed, some))
+            out.extend(row.tobytes() if any_ else b"" for row, any_ in zip(packed, some))
     return out
 
 
-@F.arrow_udf(T.StringType())
+@F.arrow_udf(T.BinaryType())
 def fingerprint(texts: pa.Array) -> pa.Array:
-    """Fingerprint of a text column: one hexadecimal digit for each bin.
+    """Fingerprint of a text column: the low bits of all bins, packed.
 
     Equal texts have equal fingerprints.  A text of fewer than five words is one shingle.
     A null text, or one without words, has an empty fingerprint.
     """
-    return pa.array(_digits(texts), pa.string())
+    return pa.array(_packed(texts), pa.binary())
 
 
 @F.arrow_udf(T.DoubleType())
@@ -86,6 +86,7 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
         elif not x or not y:
             out.append(float(x == y))
         else:
-            equal = np.frombuffer(x.encode(), np.uint8) == np.frombuffer(y.encode(), np.uint8)
-            out.append(float(max(0.0, (equal.mean() - chance) / (1 - chance))))
+            differs = np.frombuffer(x, np.uint8) ^ np.frombuffer(y, np.uint8)
+            equal = np.count_nonzero(differs >> BITS == 0) + np.count_nonzero(differs & (2**BITS - 1) == 0)
+            out.append(max(0.0, (equal / BINS - chance) / (1 - chance)))
     return pa.array(out, pa.float64())
