@@ -15,6 +15,7 @@ found so far have not already joined.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -38,6 +39,14 @@ BAND_ROWS = 4
 SKETCH_BITS = 2048
 
 _SLICE = 1_000_000
+_LONG_WORD = 256
+
+
+def _digest(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """128 bits of each string [start, end), as two numbers, from a cryptographic hash."""
+    view = memoryview(data)
+    digests = b"".join(hashlib.blake2b(view[i:j], digest_size=16).digest() for i, j in zip(start, end))
+    return np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)
 
 
 def shingle_counts(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS):
@@ -47,6 +56,9 @@ def shingle_counts(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_W
     """
     text, start, end = word_spans(data, offsets)
     codes = PrefixCodes(data).spans(start, end)
+    # Different strings of over a thousand bytes can be built that share a polynomial code.
+    long = np.flatnonzero(end - start > _LONG_WORD)
+    codes[long] = _digest(data, start[long], end[long])[:, 0]
     n_words = np.bincount(text, minlength=len(offsets) - 1)
     first, values = shingles(codes, text, width)
     owner = text[first]
@@ -118,7 +130,8 @@ def _signed(docs: DataFrame) -> DataFrame:
                     keys = mix(keys + points[:, k * BANDS : (k + 1) * BANDS], k + 1)
                 sizes = np.where(np.bincount(text, minlength=n) > 0, BANDS, 0)  # no words, no bands
                 keys = keys[sizes > 0].reshape(-1).view(np.int64)
-                whole = [PrefixCodes(data, s).spans(offsets[:-1], offsets[1:]).view(np.int64) for s in (1, 2)]
+                # Texts with equal digests become one without a comparison.
+                whole = _digest(data, offsets[:-1], offsets[1:]).view(np.int64).T
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, n), *map(pa.array, whole)]
                     + [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), keys)],
