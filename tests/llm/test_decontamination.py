@@ -88,3 +88,9 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_benchmark_questions(docs, benchmark).count() == 0
     assert find_benchmark_questions(spark.createDataFrame([(1, QUESTION)], docs.schema), benchmark.limit(0)).count() == 0
+
+
+def test_long_runs_of_numbers_and_names(spark):
+    numbers, names = ",".join(str(i) for i in range(20_000)), " ".join(["Arden Bolin Corrow Wexley"] * 5_000)
+    texts = [numbers, "see " + names, "7" * 100_000, "the tide, " + QUESTION + " " + numbers + " so " + names]
+    assert set(found(spark, texts, [QUESTION])) == {(3, 0)}

@@ -25,11 +25,10 @@ LITERAL_WORDS = 5
 MIN_COVERAGE = 0.5
 # Words that may be put into or left out of a question between its matching parts.
 MAX_MOVED = 8
-# The benchmark's windows are sent to all executors up to this number (16 bytes each).
-MAX_BROADCAST_WINDOWS = 1_000_000
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
-_NUMBER = r"[0-9]+(?:[.,][0-9]+)*"
+# Repeated groups are possessive (*+): others take a stack frame for each repeat.
+_NUMBER = r"[0-9]+(?:[.,][0-9]+)*+"
 # Units that follow a number.
 UNITS = (
     "km", "m", "cm", "mm", "miles?", "feet", "foot", "inch(?:es)?", "kg", "g", "mg", "pounds?", "tons?", "l", "ml", "litres?",
@@ -57,7 +56,7 @@ _NAME_WORD = (
     rf"(?=[A-ZÀ-ÖØ-Þ]\p{{L}})(?<![\p{{L}}\p{{N}}])(?:(?=.[a-zß-öø-ÿ])|(?<=[a-zß-öø-ÿ],? ))(?!(?:{_OPENER})(?!\p{{L}}))\p{{L}}+"
 )
 # Neighbouring names are one, as a full name may stand for a first name.
-_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD})*"
+_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD})*+"
 _BETWEEN = r"[\s\p{Punct}]+"
 
 
@@ -114,14 +113,14 @@ def _copies(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """(doc, item) of every document (doc, text) that holds all words of a question (item, text) in a row."""
     items = items.select("item", _plain(F.col("text")).alias("question")).filter("question <> '  '").distinct()
     items = held(items, first=F.slice(F.split(F.trim("question"), " "), 1, width))
-    items = items.select("item", "question", F.size("first").alias("length"), F.xxhash64("first").alias("start"))
+    items = staged(items.select("item", "question", F.size("first").alias("length"), F.xxhash64("first").alias("start")), "short-questions")
     lengths = [r.length for r in items.select("length").distinct().collect()]  # ``width`` numbers at most
     if not lengths:
         return docs.select("doc").join(items.select("item"), F.lit(False))
     docs = held(docs.select("doc", _plain(F.coalesce("text", F.lit(""))).alias("plain")), words=F.split(F.trim("plain"), " "))
     starts = lambda n: F.transform("words", lambda w, i: F.xxhash64(F.slice("words", i + 1, n)))
     docs = docs.select("doc", "plain", F.explode(F.array_distinct(F.concat(*map(starts, lengths)))).alias("start"))
-    return docs.join(F.broadcast(items), "start").filter(F.contains("plain", "question")).select("doc", "item")
+    return docs.join(items, "start").filter(F.contains("plain", "question")).select("doc", "item")
 
 
 def find_benchmark_questions(
@@ -154,14 +153,14 @@ def find_benchmark_questions(
     versions = wanted.groupBy("item", "version").agg(others.alias("others"), F.max("telling").alias("aligns"))
     versions = staged(versions.select("item", "version", "aligns", _covered(F.col("others"), width).alias("n_others")), "versions")
     same_item = lambda a, b: a["item"].eqNullSafe(b["item"]) & (a["version"] == b["version"])
-    wanted = wanted.filter("telling").join(F.broadcast(versions), same_item(wanted, versions)).select(
+    wanted = wanted.filter("telling").join(versions, same_item(wanted, versions)).select(
         wanted["item"], wanted["version"], "n", "n_others", "at", "window"
     )
+    # Tables, so that Spark knows their size when it plans the joins with all documents.
+    wanted = staged(wanted, "telling-windows")
+    keys = staged(wanted.select("window").distinct(), "window-keys")
 
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    keys = wanted.select("window").distinct()
-    if keys.count() <= MAX_BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
     every = _windows(_templates(docs.withColumn("code", F.xxhash64("text"))), width, "doc", "code")
     hits = every.join(keys, "window").distinct().join(wanted, "window")
     hits = hits.select("doc", "code", "item", "version", "n", "n_others", "at", (F.col("place") - F.col("at")).alias("shift"))
