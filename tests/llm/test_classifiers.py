@@ -48,6 +48,12 @@ def test_toxicity(rows):
     assert score_toxicity(rows.limit(0), model).count() == 0
 
 
+def test_toxicity_from_fewer_words(rows):
+    known = rows.filter("doc_id % 4 > 0")
+    model = fit_toxicity_model(known, fit_language_model(known), max_words=30_000)
+    assert accuracy(score_toxicity(rows, model), "toxic") >= 0.85
+
+
 def test_quality(rows):
     model = fit_quality_model(rows.filter("doc_id % 4 > 0"))
     scored = score_quality(rows, model)

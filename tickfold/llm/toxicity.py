@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickfold.llm.language_id import LanguageModel
+from tickfold.llm.tables import staged
 from tickfold.llm.text_codes import PrefixCodes, text_slices, word_spans
 from tickfold.llm.training import Adam, balanced_sample, sigmoid
 
 MAX_DOCUMENTS = 8_000
+MAX_WORDS = 4_000_000
 BUCKETS = 1 << 16
 PREFIX_BYTES = 6
 DIMENSIONS = 8
@@ -35,6 +37,7 @@ FILTERS = 4
 EPOCHS = 4
 # A language with fewer toxic texts in the sample shares the common threshold.
 MIN_TOXIC = 15
+_SHARES = 1 << 20
 
 _BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -47,7 +50,7 @@ def word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         codes = PrefixCodes(data)
         words = codes.spans(start, stop) % np.uint64(BUCKETS)
         heads = codes.spans(start, np.minimum(stop, start + PREFIX_BYTES)) % np.uint64(BUCKETS) + np.uint64(BUCKETS)
-        yield row, end, text, np.stack((words, heads), axis=1).astype(np.int64)
+        yield row, end, text, np.stack((words, heads), axis=1).astype(np.int32)
 
 
 @dataclass
@@ -61,23 +64,26 @@ class ToxicityModel:
         vectors = self.parameters["vectors"]
         self.lookup = {w: [vectors @ f for f in self.parameters[f"filters{w}"]] for w in WIDTHS}
 
+    def slice_scores(self, text: np.ndarray, buckets: np.ndarray, n_texts: int) -> np.ndarray:
+        """Uncalibrated scores of texts given as the text and the buckets of each word."""
+        peaks, p = [], self.parameters
+        for width in WIDTHS:
+            n = max(len(text) - width + 1, 0)
+            inside = np.flatnonzero(text[:n] == text[width - 1 :]) if n else np.zeros(0, dtype=np.int64)
+            value = np.zeros((len(inside), FILTERS), dtype=np.float32)
+            for k, table in enumerate(self.lookup[width]):
+                value += table[buckets[inside + k, 0]] + table[buckets[inside + k, 1]]
+            peak = np.zeros((n_texts, FILTERS))
+            if len(inside):
+                first = np.flatnonzero(np.diff(text[inside], prepend=-1))
+                peak[text[inside[first]]] = np.maximum.reduceat(value, first, axis=0) + p[f"bias{width}"]
+            peaks.append(np.maximum(peak, 0))
+        return sigmoid(np.concatenate(peaks, axis=1) @ p["output"] + p["offset"][0])
+
     def raw_scores(self, texts: pa.Array) -> np.ndarray:
         scores = np.zeros(len(texts))
-        p = self.parameters
         for row, end, text, buckets in word_buckets(texts):
-            peaks = []
-            for width in WIDTHS:
-                n = max(len(text) - width + 1, 0)
-                inside = np.flatnonzero(text[:n] == text[width - 1 :]) if n else np.zeros(0, dtype=np.int64)
-                value = np.zeros((len(inside), FILTERS), dtype=np.float32)
-                for k, table in enumerate(self.lookup[width]):
-                    value += table[buckets[inside + k, 0]] + table[buckets[inside + k, 1]]
-                peak = np.zeros((end - row, FILTERS))
-                if len(inside):
-                    first = np.flatnonzero(np.diff(text[inside], prepend=-1))
-                    peak[text[inside[first]]] = np.maximum.reduceat(value, first, axis=0) + p[f"bias{width}"]
-                peaks.append(np.maximum(peak, 0))
-            scores[row:end] = sigmoid(np.concatenate(peaks, axis=1) @ p["output"] + p["offset"][0])
+            scores[row:end] = self.slice_scores(text, buckets, end - row)
         return scores
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -92,7 +98,7 @@ def _log_odds(text: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> np.nd
     share = np.clip(toxic.mean(), 0.01, 0.99)
     odds = np.zeros(2 * BUCKETS)
     for column in range(2):
-        pairs = np.unique(text * 2 * BUCKETS + buckets[:, column])
+        pairs = np.unique(text.astype(np.int64) * 2 * BUCKETS + buckets[:, column])
         bucket, bad = pairs % (2 * BUCKETS), toxic[pairs // (2 * BUCKETS)] > 0
         yes = np.bincount(bucket[bad], minlength=2 * BUCKETS)
         no = np.bincount(bucket[~bad], minlength=2 * BUCKETS)
@@ -162,36 +168,68 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
     return float(np.clip((scores[order[cut]] + below) / 2, 0.02, 0.98))
 
 
+def _hashed(rows: DataFrame, languages: LanguageModel) -> DataFrame:
+    """(id, label, lang, words) of (id, label, text): the language's number and the word buckets, without the text."""
+    schema = T.StructType([rows.schema["id"], rows.schema["label"], T.StructField("lang", T.LongType()), T.StructField("words", T.BinaryType())])
+    shared = rows.sparkSession.sparkContext.broadcast(languages)
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, words = batch.column(2), []
+            for row, end, text, buckets in word_buckets(texts):
+                bounds = np.searchsorted(text, np.arange(end - row + 1))
+                words.extend(buckets[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+            columns = [batch.column(0), batch.column(1), pa.array(shared.value.predict(texts)[0], pa.int64()), pa.array(words, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return rows.select("id", "label", "text").mapInArrow(hash_words, schema)
+
+
 def fit_toxicity_model(
-    labelled: DataFrame, languages: LanguageModel, max_documents: int = MAX_DOCUMENTS,
+    labelled: DataFrame, languages: LanguageModel, max_documents: int = MAX_DOCUMENTS, max_words: int = MAX_WORDS,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from rows with a label of 0 or 1, about ``max_documents`` of them at most.
+    """Learn from rows with a label of 0 or 1, about ``max_documents`` and ``max_words`` of them at most.
 
-    Raises ValueError unless both labels occur.
+    Only hashed words reach the driver, 8 bytes each.  Raises ValueError unless both
+    labels occur.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).alias("label"))
     rows, stands_for = balanced_sample(rows, max_documents, F.col("id"), "label")
-    rows = rows.orderBy("id", "text", "label").toArrow()
-    texts, toxic = rows["text"].combine_chunks(), rows["label"].to_numpy().astype(float)
+    hashed = staged(_hashed(rows, languages), "hashed-words")
+    n_words = (hashed.agg(F.sum(F.length("words"))).first()[0] or 0) / 8
+    if n_words > max_words:
+        # Every document has the same chance to stay, so what it stands for keeps its proportions.
+        share = F.pmod(F.xxhash64(F.lit("words"), "id"), F.lit(_SHARES)) / _SHARES
+        hashed = hashed.filter(share < max_words / n_words)
+    rows = hashed.orderBy("id", "label", "words").toArrow()
+    toxic, lang = rows["label"].to_numpy().astype(float), rows["lang"].to_numpy()
     if len(set(toxic)) < 2:
         raise ValueError("toxic and other texts are both needed to learn from")
-    parts = [(text + row, buckets) for row, _, text, buckets in word_buckets(texts)]
-    text, buckets = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    sizes = np.array([len(w.as_buffer()) // 8 for w in rows["words"]])
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), sizes)
+    buckets = np.concatenate([np.frombuffer(w.as_buffer(), dtype=np.int32) for w in rows["words"]]).reshape(-1, 2)
+    del rows
     # Alternate rows, so that each half has a share of both labels.
     half = np.zeros(len(toxic), dtype=bool)
     for label in (0, 1):
         half[np.flatnonzero(toxic == label)[::2]] = True
-    number = np.where(half, np.cumsum(half), np.cumsum(~half)) - 1
-    split = lambda side: (number[text[side[text]]], buckets[side[text]], toxic[side])
-    odds = _log_odds(*split(half))
-    other = ~half if len(set(toxic[~half])) == 2 else np.ones(len(toxic), dtype=bool)
-    number = np.where(other, np.cumsum(other), 0) - 1
-    parameters = _train(*split(other), odds)
 
-    model = ToxicityModel(parameters, languages, np.full(len(languages.languages) + 1, 0.5))
-    held = texts.filter(pa.array(other))
-    scores, lang, toxic = model.raw_scores(held), languages.predict(held)[0], toxic[other]
+    def part(side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        number = (np.cumsum(side) - 1).astype(np.int32)
+        own = side[text]
+        return number[text[own]], buckets[own], toxic[side]
+
+    odds = _log_odds(*part(half))
+    other = ~half if len(set(toxic[~half])) == 2 else np.ones(len(toxic), dtype=bool)
+    text, buckets, toxic = part(other)
+    lang = lang[other]
+    model = ToxicityModel(_train(text, buckets, toxic, odds), languages, np.full(len(languages.languages) + 1, 0.5))
+    scores, bounds = np.zeros(len(toxic)), np.searchsorted(text, np.arange(len(toxic) + 1))
+    for row in range(0, len(toxic), 100):
+        end = min(row + 100, len(toxic))
+        own = slice(bounds[row], bounds[end])
+        scores[row:end] = model.slice_scores(text[own] - row, buckets[own], end - row)
     weights = np.where(toxic > 0, stands_for[1], stands_for[0])
     model.thresholds[:] = _best_threshold(scores, toxic, weights)
     for k in range(len(languages.languages)):
