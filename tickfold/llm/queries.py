@@ -25,7 +25,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its repeated passages of 400 bytes or more."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs).select(
-        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256", F.col("clean_text").alias("text")
     )
 
 
