@@ -40,7 +40,7 @@ def accuracy(scored, label):
 
 def test_toxicity(rows):
     known = rows.filter("doc_id % 4 > 0")
-    model = fit_toxicity_model(known, fit_language_model(known))
+    model = fit_toxicity_model(known, known, fit_language_model(known))
     scored = score_toxicity(rows, model)
     assert accuracy(scored, "toxic") >= 0.95
     odd = scored.filter("doc_id >= 1000").collect()
@@ -50,7 +50,7 @@ def test_toxicity(rows):
 
 def test_toxicity_from_fewer_words(rows):
     known = rows.filter("doc_id % 4 > 0")
-    model = fit_toxicity_model(known, fit_language_model(known), max_words=30_000)
+    model = fit_toxicity_model(known, known, fit_language_model(known), max_words=30_000)
     assert accuracy(score_toxicity(rows, model), "toxic") >= 0.85
 
 

@@ -59,7 +59,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     known = docs.filter(_fold(5) != 0)
-    model = fit_toxicity_model(known.join(labels, "doc_id"), fit_language_model(known))
+    model = fit_toxicity_model(known, labels.filter(_fold(5) != 0), fit_language_model(known))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

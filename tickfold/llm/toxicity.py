@@ -186,17 +186,20 @@ def _hashed(rows: DataFrame, languages: LanguageModel) -> DataFrame:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, languages: LanguageModel, max_documents: int = MAX_DOCUMENTS, max_words: int = MAX_WORDS,
+    docs: DataFrame, labels: DataFrame, languages: LanguageModel, max_documents: int = MAX_DOCUMENTS, max_words: int = MAX_WORDS,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from rows with a label of 0 or 1, about ``max_documents`` and ``max_words`` of them at most.
+    """Learn from the texts of ``docs`` with a label of 0 or 1 in ``labels``.
 
-    Only hashed words reach the driver, 8 bytes each.  Raises ValueError unless both
+    About ``max_documents`` texts and ``max_words`` words are taken at most.  The sample is
+    drawn from the labels, so texts are joined with a small table and never shuffled, and
+    only hashed words reach the driver, 8 bytes each.  Raises ValueError unless both
     labels occur.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).alias("label"))
-    rows, stands_for = balanced_sample(rows, max_documents, F.col("id"), "label")
-    hashed = staged(_hashed(rows, languages), "hashed-words")
+    chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).distinct()
+    chosen, stands_for = balanced_sample(chosen, max_documents, F.col("id"), "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    hashed = staged(_hashed(texts.join(staged(chosen, "labels"), "id"), languages), "hashed-words")
     n_words = (hashed.agg(F.sum(F.length("words"))).first()[0] or 0) / 8
     if n_words > max_words:
         # Every document has the same chance to stay, so what it stands for keeps its proportions.
