@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import threading
 import time
 
 import pytest
@@ -13,7 +14,7 @@ from tickfold.operators.trades import decoded_rows
 from tickfold.plans import streams, topic_trades
 from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.topic import read_record_stream, read_records
-from tickfold.streaming.aggregator import run_until_caught_up
+from tickfold.streaming.aggregator import keep_tables_current, run_until_caught_up
 from tickfold.streaming.live_bars import LiveBars
 
 
@@ -141,3 +142,66 @@ def test_stop_during_a_table_write(spark, scratch_dir, monkeypatch):
     run(2)
     expected = on_time_bar_sums(flag_late(decoded_rows(read_records(spark, scratch_dir), time="record")))
     assert_same_rows([tuple(r) for r in store.read_all().collect()], [tuple(r) for r in expected.collect()])
+
+
+def run_triggers(spark, topic, folder, n, **options):
+    """Feed the first ``n`` made-up files to live bars, one micro-batch each."""
+    live = LiveBars(spark, folder, **options)
+    for k in range(n):
+        live.write_batch(topic.filter(f"file = {k}").drop("file"), k)
+    return live
+
+
+# Two partitions; some bars get trades in several triggers, and one trade is 40 minutes late for the other partition.
+STEPS = [[(0, 1, 60, 0), (1, 1, 60, 0)], [(0, 2, 60, 0), (0, 3, 61, 0)], [(0, 4, 101, 0)], [(1, 2, 61, 0), (0, 5, 101, 0)]]
+
+
+def test_a_trigger_needs_only_the_state_before_it(spark, scratch_dir):
+    topic = made_up_topic(spark, STEPS)
+    whole, cut = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "cut")
+    run_triggers(spark, topic, whole, 2)
+    for table in ("bars", "progress"):
+        shutil.copytree(os.path.join(whole, table, "batch_id=1"), os.path.join(cut, table, "batch_id=1"))
+    after = [LiveBars(spark, folder) for folder in (whole, cut)]
+    for live in after:
+        live.write_batch(topic.filter("file = 2").drop("file"), 2)
+    first, second = ([tuple(r) for r in live.bars.batches([2]).collect()] for live in after)
+    assert_same_rows(first, second)
+
+
+def test_every_revision_and_its_line(spark, scratch_dir):
+    live = run_triggers(spark, made_up_topic(spark, STEPS), scratch_dir, 4)
+    live.write_batch(made_up_topic(spark, STEPS).filter("file = 3").drop("file"), 3)  # replayed
+    got = {(r.batch_id, r.interval, r.window_start.minute, r.trade_count) for r in live.changes().collect()}
+    start = live.changes().filter("interval = '1m'").agg({"window_start": "min"}).first()[0].minute
+    minute = lambda k: (start + k) % 60
+    base = {(0, "1m", minute(0), 2), (1, "1m", minute(0), 3), (1, "1m", minute(1), 1), (2, "1m", minute(41), 1)}
+    assert {g for g in got if g[1] == "1m"} == base | {(3, "1m", minute(1), 2), (3, "1m", minute(41), 2)}
+    lines = live.log_lines().collect()
+    assert len(lines) == live.changes().count()
+    told = {r.value.split(" -> ")[1] for r in lines if r.batch_id == 3}  # the 5-minute bar has five trades by then
+    assert told == {f"trades={n} qty={5 * n} buy={5 * n} sell=0 vwap=2.0000 block=0 imb=1.0000" for n in (2, 5)}
+
+
+def test_watermark_drops_trades_behind_it(spark, scratch_dir):
+    """Bars close with the watermark, which follows the latest trade of earlier triggers."""
+    topic = made_up_topic(spark, [[(0, 1, 10, 0), (0, 2, 30, 0)], [(0, 3, 10, 0), (0, 4, 31, 0)]])
+    table = os.path.join(scratch_dir, "trade_records.parquet")
+    for k in range(2):
+        topic.filter(f"file = {k}").drop("file").coalesce(1).write.mode("append").parquet(table)
+        bars = streams.stream_watermark(spark, scratch_dir, work_dir=os.path.join(scratch_dir, "work"))
+    assert sorted(r.trade_count for r in bars.filter("interval = '1m'").collect()) == [1, 1, 1]
+
+
+def test_tables_follow_a_quiet_stream(spark, scratch_dir):
+    """No later trigger is needed for the last bars to reach the store."""
+    table, store = os.path.join(scratch_dir, "trade_records.parquet"), BarStore(spark, os.path.join(scratch_dir, "tables"))
+    made_up_topic(spark, STEPS[:1]).drop("file").write.parquet(table)
+    records = read_record_stream(spark, table)
+    query, live = streams.run_exact_aggregator(spark, records, os.path.join(scratch_dir, "work"), trigger="1 second", store=store)
+    threading.Timer(25, query.stop).start()
+    seen = []
+    fold = live.fold
+    live.fold = lambda: (fold(), seen.append(query.isActive and store.exists()))
+    keep_tables_current(query, live, seconds=3)
+    assert any(seen) and store.read_all().count() == 3

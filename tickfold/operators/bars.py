@@ -14,14 +14,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickfold.config import BLOCK_QTY, INTERVAL_SECONDS, check_labels, interval_seconds
 from tickfold.functions.classify import imbalance, is_block, is_buy, vwap_exact, window_start
-from tickfold.schemas import BAR_COLUMNS, TAGGED_BAR_COLUMNS
-
-_SUMS = ["trade_count", "total_qty", "buy_qty", "block_trades", "notional", "notional_exact", "inexact"]
+from tickfold.schemas import BAR_COLUMNS, TAGGED_BAR_COLUMNS, TAGGED_BAR_SCHEMA
+
+_SUM_TYPES = {
+    "trade_count": T.LongType(),
+    "total_qty": T.LongType(),
+    "buy_qty": T.LongType(),
+    "block_trades": T.LongType(),
+    "notional": T.DoubleType(),
+    "notional_exact": T.DecimalType(38, 6),
+    "inexact": T.LongType(),
+}
+_SUMS = list(_SUM_TYPES)
+# Summed bar state as it is stored between micro-batches.
+BAR_SUMS_SCHEMA = T.StructType([*TAGGED_BAR_SCHEMA.fields[:3], *[T.StructField(c, t) for c, t in _SUM_TYPES.items()]])
 
 # Notional is summed exactly as a decimal (price rounded to 10 places) so that
 # VWAP does not depend on summation order; prices that do not fit (NaN, infinite
@@ -54,17 +66,15 @@ def _partial_sums(trades: DataFrame, seconds: int, block_qty: int) -> DataFrame:
     )
 
 
-def add_sums(partials: DataFrame, keys: list[str], over: WindowSpec | None = None) -> DataFrame:
-    """Partial sums added up by ``keys``, or as running totals ``over`` a window.
+def add_sums(partials: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Partial sums added up by ``keys``, with ``more`` aggregates if given.
 
     A partial whose exact notional did not fit counts as inexact, so that its bar
     falls back to the double sum.
     """
     lost = F.col("inexact") + F.col("notional_exact").isNull().cast("bigint")
     totals = {c: F.try_sum(c) if c == "notional_exact" else F.sum(lost if c == "inexact" else c) for c in _SUMS}
-    if over is not None:
-        return partials.select(*keys, *[total.over(over).alias(c) for c, total in totals.items()])
-    return partials.groupBy(*keys).agg(*[total.alias(c) for c, total in totals.items()])
+    return partials.groupBy(*keys).agg(*[total.alias(c) for c, total in totals.items()], *more)
 
 
 def finish_bars(sums: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from tickfold.sources.tables import read_all_bars
 from tickfold.sources.topic import read_record_stream
 from tickfold.streaming import aggregator as agg
 from tickfold.streaming.live_bars import LiveBars
+from tickfold.streaming.live_summaries import LiveSummaries
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,14 @@ def run_exact_aggregator(
     trigger: str | None = None,
     store: BarStore | None = None,
     base: DataFrame | None = None,
+    summaries: LiveSummaries | None = None,
 ):
     """Start (or resume) the aggregator with per-record lateness into ``work_dir``.
 
-    With a ``store``, its tables (begun from ``base``) get the live bars regularly.
+    With a ``store``, its tables (begun from ``base``) get the live bars regularly; with
+    ``summaries``, their table follows at each trigger.
     """
-    live = LiveBars(spark, os.path.join(work_dir, "bars"), time, store=store, base=base)
+    live = LiveBars(spark, os.path.join(work_dir, "bars"), time, store=store, base=base, summaries=summaries)
     return agg.start_bar_sink(records, live, os.path.join(work_dir, "checkpoint"), trigger), live
 
 
@@ -89,12 +92,31 @@ def stream_bars_to_tables(
     ``work_dir`` it resumes from its checkpoint.
     """
     work = work_dir or new_run_dir(spark, "stream_bars_to_tables")
+    return _run_to_tables(spark, data_dir, work, trigger).read_all()
+
+
+def _run_to_tables(
+    spark: SparkSession, data_dir: str, work: str, trigger: str = "1 second", summaries: LiveSummaries | None = None
+) -> BarStore:
+    """Run the live aggregator into the bar tables until everything landed is processed."""
     store = BarStore(spark, os.path.join(work, "tables"))
     base = read_all_bars(spark, data_dir)
-    query, live = run_exact_aggregator(spark, _records(spark, data_dir), work, trigger=trigger, store=store, base=base)
+    records = _records(spark, data_dir)
+    query, live = run_exact_aggregator(spark, records, work, trigger=trigger, store=store, base=base, summaries=summaries)
     agg.run_until_processed(query)
     live.fold()
-    return store.read_all()
+    return store
+
+
+def live_summaries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The summary table that the live aggregator keeps, after its last trigger.
+
+    It has the symbols whose latest bar the stream built.  The bar tables are kept too.
+    """
+    work = work_dir or new_run_dir(spark, "live_summaries")
+    summaries = LiveSummaries(spark, os.path.join(work, "summaries"), base=read_all_bars(spark, data_dir))
+    _run_to_tables(spark, data_dir, work, summaries=summaries)
+    return summaries.read()
 
 
 def stream_drop_late(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -140,4 +162,4 @@ def stream_update_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_dir or new_run_dir(spark, "stream_update_log")
     query, log = run_exact_aggregator(spark, _records(spark, data_dir), work, time="record")
     agg.run_until_caught_up(query)
-    return log.log_lines().withColumnRenamed("value", "line")
+    return log.log_lines().select(F.col("value").alias("line"), "batch_id")

@@ -153,3 +153,13 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def keep_tables_current(query: StreamingQuery, live: LiveBars, seconds: int = 10) -> None:
+    """Wait for a running aggregator, bringing its store's tables up to date every few seconds.
+
+    So the tables also follow when no more trades arrive.  Returns when the query ends.
+    """
+    while not query.awaitTermination(seconds):
+        live.fold()
+    live.fold()

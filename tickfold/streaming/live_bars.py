@@ -1,41 +1,74 @@
-"""Live bars from micro-batches, kept as sums that add up.
+"""Live bars: each micro-batch adds its trades to the sums of the bars that are open.
 
-Every bar metric comes from sums, so a micro-batch only has to store the sums of its
-own on-time trades, under its batch id.  The bars are those sums added over all
-batches.  No aggregation state and no watermark is needed: however far one topic
-partition lags behind the others, its trades count.
+Lateness follows each topic partition's own stream time, so a trade counts however far its
+partition lags behind the others.  A micro-batch starts from the state that the one before
+it wrote, judges its records by the batch rule, and writes the next state.  It reads
+nothing older, so a trigger costs the same on the first day as after a year.
 
-Lateness follows each topic partition's own stream time.  A batch starts from the
-stream times that earlier batches stored and judges its records with the batch rule,
-in offset chunks.
+A bar leaves the open state when every partition has passed its window, or when the
+furthest partition is ``OPEN_FOR`` ahead.  A later trade for such a bar is still counted: its
+sums are then looked up among the revisions of all batches.
 
-Folders under the root, each with one ``batch_id=<n>`` per micro-batch: ``rows``
-(decoded records), ``sums`` and ``progress`` (last offset and stream time by topic
-partition).  A replayed micro-batch reads only earlier ones and overwrites its own
-folders, so nothing counts twice.
+Tables under the root, each by micro-batch: ``rows`` (decoded records), ``bars`` (sums of
+open bars; those that the batch changed are marked, and are the bar's revisions),
+``progress`` (by topic partition, written last) and ``update_log`` (text).  A replayed
+micro-batch overwrites its own, so nothing counts twice.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickfold.config import check_labels
-from tickfold.operators.bars import add_sums, finish_bars
+from tickfold.config import INTERVAL_SECONDS, check_labels
+from tickfold.operators.bars import BAR_SUMS_SCHEMA, add_sums, finish_bars
 from tickfold.operators.lateness import flag_late, on_time_rows, sized_bar_sums
-from tickfold.operators.trades import decoded_rows
-from tickfold.schemas import TAGGED_BAR_COLUMNS
+from tickfold.operators.trades import TRADE_COLUMNS, decoded_rows
+from tickfold.schemas import TAGGED_BAR_COLUMNS, TRADE_SCHEMA
 from tickfold.sinks.bar_store import KEY, BarStore, merge_bars
+from tickfold.sinks.batch_table import BatchTable
 from tickfold.sinks.text_log import lines_from_sums
-from tickfold.sources.tables import table_exists
+from tickfold.streaming.live_summaries import LiveSummaries
+
+OPEN_FOR = 15 * 60 * 1_000_000  # microseconds
+
+_ROWS = T.StructType([*TRADE_SCHEMA.fields, T.StructField("reason", T.StringType())])
+_BARS = T.StructType([*BAR_SUMS_SCHEMA.fields, T.StructField("changed", T.BooleanType())])
+_PROGRESS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("stream_time", T.TimestampType()),
+        # The same for all partitions: the time (epoch microseconds) by which ended bars may
+        # have left the open state, and the last batch whose bars are in the store.
+        T.StructField("closed", T.LongType()),
+        T.StructField("folded", T.LongType()),
+    ]
+)
+
+
+def _window_end() -> Column:
+    """End of a bar's window in epoch microseconds."""
+    sizes = F.create_map(*[F.lit(x) for pair in INTERVAL_SECONDS.items() for x in pair])
+    return F.unix_micros("window_start") + sizes[F.col("interval")].cast("long") * 1_000_000
+
+
+def _latest_revisions(bars: DataFrame) -> DataFrame:
+    """The sums of every changed bar after the last batch that changed it."""
+    sums = [c for c in BAR_SUMS_SCHEMA.names if c not in KEY]
+    return bars.filter("changed").groupBy(*KEY).agg(*[F.max_by(c, "batch_id").alias(c) for c in sums])
 
 
 class LiveBars:
-    """Sums of live bars under ``root``; with a ``store``, bars are folded into its tables.
+    """Live bars under ``root``, folded into the tables of a ``store`` if there is one.
 
-    ``base`` are the tagged bars that a new store starts from.
+    ``base`` are the tagged bars that a new store starts from.  The store is brought up to
+    date every ``fold_every`` micro-batches, and by :meth:`fold`.  ``summaries`` follow at
+    each micro-batch.
     """
 
     def __init__(
@@ -47,19 +80,16 @@ class LiveBars:
         store: BarStore | None = None,
         base: DataFrame | None = None,
         fold_every: int = 60,
+        summaries: LiveSummaries | None = None,
     ):
         self.spark, self.root, self.time = spark, root, time
         self.intervals = check_labels(intervals)
-        self.store, self.base, self.fold_every = store, base, fold_every
-
-    def _read(self, folder: str) -> DataFrame | None:
-        path = f"{self.root}/{folder}"
-        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
-
-    def _write(self, rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-        path = f"{self.root}/{folder}/batch_id={int(batch_id)}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.store, self.base, self.fold_every, self.summaries = store, base, fold_every, summaries
+        self.rows = BatchTable(spark, f"{root}/rows", _ROWS)
+        self.bars = BatchTable(spark, f"{root}/bars", _BARS)
+        self.progress = BatchTable(spark, f"{root}/progress", _PROGRESS)
+        self._folded = -1
+        self._folding = threading.Lock()  # the stream and its caller may both fold
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         """foreachBatch sink for raw topic records.
@@ -68,66 +98,92 @@ class LiveBars:
         holds, but whose offset lies behind its partition's progress, raises ValueError:
         its lateness could no longer be judged.
         """
-        rows = self._write(decoded_rows(records, self.time), "rows", batch_id)
-        progress, before = self._read("progress"), None
-        if progress is not None:
-            before = progress.filter(F.col("batch_id") < batch_id).groupBy("partition").agg(
-                F.max("last_offset").alias("last_offset"), F.max("stream_time").alias("stream_time")
-            )
-            placed = rows.join(before.select("partition", "last_offset"), "partition", "left")
-            behind = placed.filter("offset <= last_offset").select("partition", "offset")
-            known = self._read("rows").filter(F.col("batch_id") < batch_id).select("partition", "offset")
+        rows = self.rows.write(decoded_rows(records, self.time), batch_id).select(*TRADE_COLUMNS, "reason")
+        before, closed = None, None
+        if self.progress.holds(batch_id - 1):
+            before = self.progress.batches([batch_id - 1]).drop("batch_id")
+            reached = F.unix_micros("stream_time")
+            passed = F.greatest(F.max("closed"), F.min(reached), F.max(reached) - OPEN_FOR)
+            closed, folded = before.agg(passed, F.max("folded")).first()
+            self._folded = max(self._folded, -1 if folded is None else folded)
+            rows = self._unread(rows, before, batch_id)
+            before = before.select("partition", "last_offset", "stream_time")
+        sums = sized_bar_sums(on_time_rows(flag_late(rows, self.intervals, before=before)))
+        partials = sums.withColumn("changed", F.lit(True))
+        if before is not None:
+            partials = partials.unionByName(self._open_bars(sums, closed, batch_id).withColumn("changed", F.lit(False)))
+        bars = self.bars.write(add_sums(partials, KEY, F.max("changed").alias("changed")), batch_id, "changed")
+        self._publish(bars.filter("changed").drop("changed", "batch_id"), batch_id)
+
+        reached = rows.select("partition", F.col("offset").alias("last_offset"), F.when(F.col("reason").isNull(), F.col("ts")).alias("stream_time"))
+        if before is not None:
+            reached = reached.unionByName(before)
+        reached = reached.groupBy("partition").agg(F.max("last_offset").alias("last_offset"), F.max("stream_time").alias("stream_time"))
+        if self.store is not None and batch_id - self._folded >= self.fold_every:
+            self._fold_until(batch_id)
+        self.progress.write(reached.withColumns({"closed": F.lit(closed), "folded": F.lit(self._folded)}), batch_id)
+
+    def _unread(self, rows: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+        """The rows ahead of their partition's progress; any others must be copies."""
+        placed = rows.join(before.select("partition", "last_offset"), "partition", "left")
+        behind = placed.filter("offset <= last_offset").select("partition", "offset")
+        if not behind.isEmpty():
+            known = self.rows.all().filter(F.col("batch_id") < batch_id).select("partition", "offset")
             stray = behind.join(known, ["partition", "offset"], "left_anti").first()
             if stray is not None:
                 raise ValueError(f"unread record behind the progress of its partition: {stray.asDict()}")
-            rows = placed.filter("last_offset is null or offset > last_offset").drop("last_offset")
-            before = before.select("partition", "stream_time")
-        flagged = flag_late(rows, self.intervals, before=before)
-        self._write(sized_bar_sums(on_time_rows(flagged, self.intervals)), "sums", batch_id)
-        reached = rows.groupBy("partition").agg(
-            F.max("offset").alias("last_offset"), F.max(F.when(F.col("reason").isNull(), F.col("ts"))).alias("stream_time")
-        )
-        self._write(reached, "progress", batch_id)
-        if self.store is not None and batch_id % self.fold_every == self.fold_every - 1:
-            self.fold()
+        return placed.filter("last_offset is null or offset > last_offset").drop("last_offset")
+
+    def _open_bars(self, sums: DataFrame, closed: int | None, batch_id: int) -> DataFrame:
+        """Sums before this batch of all open bars, and of closed ones that ``sums`` add to."""
+        columns = BAR_SUMS_SCHEMA.names
+        is_open = F.lit(True) if closed is None else _window_end() > F.lit(closed)
+        bars = self.bars.batches([batch_id - 1]).filter(is_open).select(*columns)
+        reopened = sums.filter(~is_open).select(*KEY)
+        if closed is None or reopened.isEmpty():
+            return bars
+        earlier = self.bars.all().filter(F.col("batch_id") < batch_id).join(reopened, KEY, "left_semi")
+        return bars.unionByName(_latest_revisions(earlier).select(*columns))
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        """Write one update line for every changed bar, and bring the summaries up to date."""
+        lines = lines_from_sums(changed).select("line")
+        lines.write.mode("overwrite").text(f"{self.root}/update_log/batch_id={int(batch_id)}")
+        if self.summaries is not None:
+            self.summaries.update(finish_bars(changed), batch_id)
+
+    def _fold_until(self, batch_id: int) -> None:
+        with self._folding:
+            if batch_id > self._folded:
+                revised = self.bars.batches(range(self._folded + 1, batch_id + 1))
+                self.store.upsert(finish_bars(_latest_revisions(revised)), self.base)
+                self._folded = batch_id
 
     def fold(self) -> None:
-        """Upsert the bars that changed since the last fold into the store's tables.
+        """Bring the store's tables up to date with every finished micro-batch.
 
         A bar is written with its full sums, so folding twice changes nothing.
         """
-        sums, folded = self._read("sums"), self._read("folded")
-        done = -1 if folded is None else folded.agg(F.max("batch_id")).first()[0]
-        last = None if sums is None else self._read("progress").agg(F.max("batch_id")).first()[0]
-        if last is None:
-            if self.base is not None and not self.store.exists():
-                self.store.upsert(self.base)
-            return
-        if last > done:
-            changed = sums.filter(F.col("batch_id") > done).select(*KEY).distinct()
-            bars = finish_bars(add_sums(sums.join(changed, KEY, "left_semi"), KEY))
-            self.store.upsert(bars.select(*TAGGED_BAR_COLUMNS), self.base)
-            self._write(self.spark.range(1), "folded", last)
+        last = self.progress.last()
+        if last is not None:
+            self._fold_until(last)
+        elif self.base is not None and not self.store.exists():
+            self.store.upsert(self.base)
 
     def current(self, base: DataFrame | None = None) -> DataFrame:
         """The live bars as of now, over those of ``base``."""
-        sums = self._read("sums")
-        if sums is None:
+        if self.progress.last() is None:
             if base is None:
                 raise ValueError("no base bars and no live bars yet")
             return base.select(*TAGGED_BAR_COLUMNS)
-        bars = finish_bars(add_sums(sums, KEY)).select(*TAGGED_BAR_COLUMNS)
+        bars = finish_bars(_latest_revisions(self.bars.all())).select(*TAGGED_BAR_COLUMNS)
         return bars if base is None else merge_bars(base.select(*TAGGED_BAR_COLUMNS), bars)
 
-    def _revisions(self) -> DataFrame:
-        """Sums of every changed bar as they stood after each batch."""
-        so_far = Window.partitionBy(*KEY).orderBy("batch_id")
-        return add_sums(self._read("sums"), [*KEY, "batch_id"], so_far)
-
     def changes(self) -> DataFrame:
         """Every revision of a bar, with the batch that made it."""
-        return finish_bars(self._revisions()).select(F.col("batch_id").cast("bigint"), *TAGGED_BAR_COLUMNS)
+        revisions = self.bars.all().filter("changed").drop("changed")
+        return finish_bars(revisions).select("batch_id", *TAGGED_BAR_COLUMNS)
 
     def log_lines(self) -> DataFrame:
-        """One update-log line for every revision of a bar."""
-        return lines_from_sums(self._revisions()).select(F.col("line").alias("value"))
+        """The update log: one line for every revision of a bar, with the batch that made it."""
+        return self.spark.read.schema("value string, batch_id long").text(f"{self.root}/update_log")
