@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute
-from tickfold.plans import stored_bars, topic_trades
+from tickfold.operators.archive import flow_signals
+from tickfold.plans import bar_tables, stored_bars, topic_trades
 from tickfold.schemas import ARCHIVE_SCHEMA
+from tickfold.sinks.signal_log import SignalLog
 from tickfold.sinks.trade_archive import TradeArchive
 
 
@@ -102,3 +104,46 @@ def test_changed_and_neutral_bars_leave_no_stale_signal(spark, scratch_dir):
 
     assert log((0, 0.5), (1, 0.5), (2, 0.5)) == {0: "buy", 1: "buy", 2: "buy"}
     assert log((1, -0.5), (2, 0.0)) == {0: "buy", 1: "sell"}
+
+
+def one_minute_bars(spark, *bars):
+    """Made-up bars (day, imbalance) of one symbol."""
+    rows = [(dt.datetime(2024, 1, day, 9), "AAPL", 10, 1, imb) for day, imb in bars]
+    return spark.createDataFrame(rows, "window_start timestamp, symbol string, trade_count long, block_trades long, imbalance double")
+
+
+def test_a_day_can_lose_all_signals(spark, scratch_dir):
+    log = SignalLog(spark, scratch_dir)
+    assert log.read().count() == 0
+    log.refresh(one_minute_bars(spark, (1, 0.5), (2, 0.5), (3, 0.0)))
+    untouched = sorted(os.listdir(os.path.join(scratch_dir, "epoch_day=19723")))
+    for _ in range(2):
+        log.refresh(one_minute_bars(spark, (2, 0.0), (3, -0.5)))
+        assert {r.ts.day: r.signal for r in log.read().collect()} == {1: "buy", 3: "sell"}
+    assert sorted(os.listdir(os.path.join(scratch_dir, "epoch_day=19723"))) == untouched
+
+
+def test_a_refresh_that_dies_half_way_loses_nothing(spark, scratch_dir, monkeypatch):
+    log = SignalLog(spark, scratch_dir)
+    log.refresh(one_minute_bars(spark, (1, 0.5), (2, 0.5)))
+
+    def die(self, run):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(SignalLog, "_apply", die)
+        log.refresh(one_minute_bars(spark, (2, -0.5)))
+    assert {r.ts.day: r.signal for r in log.read().collect()} == {1: "buy", 2: "buy"}
+    log.refresh(one_minute_bars(spark, (3, 0.5)))
+    assert {r.ts.day: r.signal for r in log.read().collect()} == {1: "buy", 2: "sell", 3: "buy"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_signals_equal_those_of_the_merged_bars(spark, data_root, folder, scratch_dir):
+    path = os.path.join(data_root, folder)
+    details = lambda rows: {(r.ts, r.symbol): (r.signal, json.loads(r.details)) for r in rows}
+    merged = bar_tables.backfill_bars(spark, path).filter("interval = '1m'")
+    want = flow_signals(merged).collect()
+    for _ in range(2):
+        got = bar_tables.refresh_signals(spark, path, out_dir=scratch_dir).collect()
+        assert len(got) == len(want) and details(got) == details(want)

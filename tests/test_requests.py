@@ -1,5 +1,6 @@
 """Answers to the logged summary requests against a plain-Python service model."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -70,3 +71,32 @@ def test_summarize_requests(spark, data_root, folder):
             assert (r.flow_color, tuple(r.evidence)) == (color, evidence), q
             assert (r.imbalance, r.block_ratio, r.vwap_slippage_bps) == (imb, ratio, slip)
             assert r.confidence == pytest.approx(conf, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_responses(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    latest = _latest(path)
+    got = {r.request_id: r for r in requests.request_responses(spark, path).collect()}
+    log = pq.read_table(os.path.join(path, "summary_requests.parquet")).to_pylist()
+    assert len(got) == len(log)
+    for q in log:
+        r = got[q["request_id"]]
+        symbol, interval, _, error = _expected(q, latest)
+        assert r.error == error
+        if error == "BadRequest":
+            assert r.document is r.messages is r.raw is None
+            continue
+        # Labels in other case find their bar but are no valid answer.
+        bar = latest.get((interval.lower(), symbol)) if interval.isascii() else None
+        text, imb, ratio, conf = "no_recent_data", 0.0, 0.0, 0.3
+        if bar:
+            imb, conf = bar["imbalance"], min(1.0, 0.5 + min(0.4, abs(bar["imbalance"])))
+            ratio = bar["block_trades"] / bar["trade_count"] if bar["trade_count"] > 0 else 0.0
+            text = (f"Latest {interval} for {symbol}: imbalance={brute.half_up(imb, 3)}, "
+                    f"block_ratio={brute.half_up(ratio, 3)} (trade_count={bar['trade_count']}).")
+        want = {"symbol": symbol, "interval": interval, "flow_color": _color(imb), "evidence": [text], "confidence": conf}
+        want["metrics"] = {"imbalance": imb, "block_ratio": ratio, "vwap_slippage_bps": 0.0}
+        assert json.loads(r.raw if error else r.document) == want, q
+        assert (r.document is None, r.raw is None) == (error is not None, error is None)
+        assert (r.messages is None) if error is None else "interval" in r.messages

@@ -175,7 +175,9 @@ def test_requests_over_built_bars(spark):
     assert (got[3].flow_color, got[3].confidence) == ("neutral", 0.5)
     assert (got[4].flow_color, got[4].confidence, got[4].evidence) == ("neutral", 0.3, ["no_recent_data"])
     assert got[5].error == "SchemaValidationError"
-    assert json.loads(got[5].envelope) == {"error": got[5].error, "messages": "interval must be one of 5s, 1m, 5m", "raw": None}
+    envelope = json.loads(got[5].envelope)
+    assert (envelope["error"], envelope["messages"]) == (got[5].error, "interval must be one of 5s, 1m, 5m")
+    assert json.loads(envelope["raw"]).items() >= {"symbol": "AAPL", "interval": "2m", "evidence": ["no_recent_data"]}.items()
     assert got[1].messages is None and got[1].envelope is None
 
 

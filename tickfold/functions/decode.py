@@ -124,6 +124,10 @@ class _Field:
         )
 
 
+# A leading object whose fields are no objects; repeats are possessive, so they need no stack.
+_FLAT_OBJECT = r'^\s*\{(?:[^"}]|"(?:[^"\\]|\\.)*+")*+\}'
+
+
 def object_keys(value: Column) -> Column:
     """Field names of the leading JSON object, repeats included."""
     return F.json_object_keys(value)
@@ -184,8 +188,9 @@ def decode_columns(
         .when(missing("symbol"), F.lit(NO_SYMBOL))
     )
     # A number other than an integer keeps the digits that the record has; the last
-    # of repeated fields counts, as it does for the parser.
-    written = F.element_at(F.regexp_extract_all(value, F.lit(r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)')), -1)
+    # of repeated fields counts, as it does for the parser, and text after the object doesn't.
+    document = F.regexp_extract(value, _FLAT_OBJECT, 0)
+    written = F.element_at(F.regexp_extract_all(document, F.lit(r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)')), -1)
     respelled = kinds["symbol"].isin("DOUBLE", "FLOAT") | kinds["symbol"].startswith("DECIMAL")
     symbol = F.when(respelled, F.coalesce(written, typed["symbol"])).otherwise(typed["symbol"])
     payload_ts = F.timestamp_millis(typed["tsEpochMillis"])

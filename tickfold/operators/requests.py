@@ -48,21 +48,25 @@ def answer_requests(normalized: DataFrame, latest: DataFrame) -> DataFrame:
     ``latest`` holds one bar per (interval, symbol).  It has one row per symbol
     and interval, so it is small next to the requests and the join is planned by
     AQE from its measured size (broadcast when it is small, shuffled otherwise).
-    Requests that cannot be answered keep their error and null summary fields; a
-    summary that fails the contract is replaced by a SchemaValidationError.  Every
-    error comes with readable ``messages`` and an ``envelope``, which also holds the
-    summary that failed.
+
+    A request without a symbol gets no summary.  Any other is summarised and the summary
+    is checked; one that fails is replaced by a SchemaValidationError.  An interval is
+    looked up ignoring ASCII case but keeps its spelling, so ``1M`` finds a bar and then
+    fails the check, and an unknown interval fails with a no-data summary.
+
+    Adds ``document``, the summary as JSON, or in its place ``messages``, the failed summary
+    as ``raw``, and an ``envelope`` that holds both.
     """
     bars = latest.select(
-        "interval",
-        "symbol",
+        F.col("interval").alias("_size"),
+        F.col("symbol").alias("_symbol"),
         F.col("window_start").alias("_window_start"),
         F.col("imbalance").alias("_imbalance"),
         F.col("block_trades").alias("_block_trades"),
         F.col("trade_count").alias("_trade_count"),
     )
-    answerable = F.col("error").isNull()
-    joined = normalized.join(bars, ["interval", "symbol"], "left")
+    same_bar = (F.lower(F.col("interval")) == F.col("_size")) & (F.col("symbol") == F.col("_symbol"))
+    joined = normalized.join(bars, same_bar, "left")
     cols = summary_columns(
         F.col("interval"),
         F.col("symbol"),
@@ -76,20 +80,20 @@ def answer_requests(normalized: DataFrame, latest: DataFrame) -> DataFrame:
     )
     doc = F.to_json(summary_struct(), {"ignoreNullFields": "true"})
     checked = summarized.select("*", doc.alias("_doc"), violations(F.try_parse_json(doc)).alias("_violations"))
-    failed = answerable & (F.size("_violations") > 0)
-    final_error = F.when(failed, F.lit(SCHEMA_ERROR)).otherwise(F.col("error"))
-    ok = final_error.isNull()
-    messages = (
-        F.when(failed, F.array_join("_violations", "; "))
-        .when(F.col("error") == BAD_REQUEST, F.lit("symbol is required"))
-        .when(F.col("error") == SCHEMA_ERROR, F.lit("interval must be one of " + ", ".join(INTERVAL_SECONDS)))
-    )
+    refused = F.coalesce(F.col("error") == BAD_REQUEST, F.lit(False))
+    failed = ~refused & (F.size("_violations") > 0)
+    final_error = F.when(refused, F.lit(BAD_REQUEST)).when(failed, F.lit(SCHEMA_ERROR))
+    ok = ~refused & ~failed
+    messages = F.when(refused, F.lit("symbol is required")).when(failed, F.array_join("_violations", "; "))
+    raw = F.when(failed, F.col("_doc"))
     return checked.select(
         "request_id",
         "symbol",
         "interval",
         *[F.when(ok, F.col(n)).alias(n) for n in SUMMARY_FIELDS],
         final_error.alias("error"),
+        F.when(ok, F.col("_doc")).alias("document"),
         messages.alias("messages"),
-        F.when(~ok, error_envelope(final_error, messages, F.when(failed, F.col("_doc")))).alias("envelope"),
+        raw.alias("raw"),
+        F.when(~ok, error_envelope(final_error, messages, raw)).alias("envelope"),
     )

@@ -7,6 +7,8 @@ exist yet; running a job again with the same input leaves the store unchanged.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.operators.bars import build_bar_sets
@@ -16,7 +18,8 @@ from tickfold.plans.topic_bars import topic_trades
 from tickfold.schemas import TAGGED_BAR_COLUMNS, WIRE_TRADE_SCHEMA
 from tickfold.session import new_run_dir, written_once
 from tickfold.sinks.bar_store import BarStore
-from tickfold.sources.tables import read_all_bars, read_table
+from tickfold.sinks.signal_log import SignalLog
+from tickfold.sources.tables import read_all_bars, read_bars, read_table
 from tickfold.sources.topic import read_records
 
 
@@ -45,8 +48,26 @@ def replay_live_bars(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _upsert(spark, data_dir, on_time_bar_sums(flagged), store_dir, "replay_live_bars")
 
 
+def _history_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trades_from_history(read_table(spark, data_dir, "trade_history", WIRE_TRADE_SCHEMA))
+
+
 def backfill_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build all sizes from typed historical trades and merge them into the bar tables."""
-    history = read_table(spark, data_dir, "trade_history", WIRE_TRADE_SCHEMA)
-    bars = build_bar_sets(trades_from_history(history))
-    return _upsert(spark, data_dir, bars, store_dir, "backfill_bars")
+    return _upsert(spark, data_dir, build_bar_sets(_history_trades(spark, data_dir)), store_dir, "backfill_bars")
+
+
+def refresh_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill the 1-minute bars from historical trades, and keep the flow-signal log true to them.
+
+    The log starts with the signals of the stored bars.  Only bars that the backfill built
+    can change a signal, so only their days are rewritten.
+    """
+    out = out_dir or new_run_dir(spark, "refresh_signals")
+    log = SignalLog(spark, os.path.join(out, "signals_flow"))
+    if not log.exists():
+        log.refresh(read_bars(spark, data_dir, "1m"))
+    built = written_once(build_bar_sets(_history_trades(spark, data_dir), ["1m"]), "backfilled-bars")
+    BarStore(spark, os.path.join(out, "bars")).upsert(built, base=read_all_bars(spark, data_dir, ["1m"]))
+    log.refresh(built)
+    return log.read()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickfold.config import BAD_REQUEST
 from tickfold.operators import latest as lt
 from tickfold.operators.requests import answer_requests, normalize_requests as normalize
 from tickfold.operators.validation import validate_documents
-from tickfold.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
-from tickfold.session import new_run_dir
+from tickfold.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA, SUMMARY_FIELDS
+from tickfold.session import new_run_dir, written_once
 from tickfold.sources.tables import read_all_bars, read_table
 
 
@@ -25,16 +27,32 @@ def _log_failures(checked: DataFrame, key: str, out_dir: str) -> None:
     failures.write.mode("overwrite").parquet(os.path.join(out_dir, "failures"))
 
 
+def _answers(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    """Every answer, worked out once; failures are written to ``out_dir`` as well."""
+    latest = lt.latest_bars(read_all_bars(spark, data_dir))
+    answers = written_once(answer_requests(normalize_requests(spark, data_dir), latest), name)
+    _log_failures(answers, "request_id", out_dir or new_run_dir(spark, name))
+    return answers
+
+
 def summarize_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged request as the service would, checked against the contract.
 
     The error envelopes of failed requests go to the ``failures`` table in ``out_dir``.
     """
-    requests = normalize(read_table(spark, data_dir, "summary_requests", REQUEST_SCHEMA))
-    latest = lt.latest_bars(read_all_bars(spark, data_dir))
-    answers = answer_requests(requests, latest)
-    _log_failures(answers, "request_id", out_dir or new_run_dir(spark, "summarize_requests"))
-    return answers.drop("messages", "envelope")
+    answers = _answers(spark, data_dir, out_dir, "summarize_requests")
+    return answers.select("request_id", "symbol", "interval", *SUMMARY_FIELDS, "error")
+
+
+def request_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the service sends for every logged request: the summary document, or an error.
+
+    An error comes with readable messages and the summary that failed the contract.  A
+    request without a symbol has neither, as none was made.
+    """
+    answers = _answers(spark, data_dir, out_dir, "request_responses")
+    made = F.when(F.col("error") != BAD_REQUEST, F.col("messages"))
+    return answers.select("request_id", "document", "error", made.alias("messages"), "raw")
 
 
 def validate_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +61,7 @@ def validate_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
     The error envelopes of invalid documents go to the ``failures`` table in ``out_dir``.
     """
     docs = read_table(spark, data_dir, "summary_documents", DOCUMENT_SCHEMA)
-    checked = validate_documents(docs)
+    checked = written_once(validate_documents(docs).drop("body"), "validate_summaries")
     _log_failures(checked, "doc_id", out_dir or new_run_dir(spark, "validate_summaries"))
     return checked.select("doc_id", "valid", "error")
 

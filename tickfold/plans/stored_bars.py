@@ -17,12 +17,12 @@ from tickfold.config import DEFAULT_INTERVAL, DEFAULT_SYMBOL, INTERVAL_SECONDS,
 from tickfold.functions.classify import block_ratio
 from tickfold.operators import latest as lt
 from tickfold.operators import quality
-from tickfold.operators.archive import flow_signals as signals_of
 from tickfold.operators.requests import answer_requests
 from tickfold.operators.summary import classify_bars as classify, summarize_bars, summary_json as to_doc
 from tickfold.schemas import BAR_COLUMNS, SUMMARY_FIELDS
-from tickfold.session import checkpoint_dir, new_run_dir
-from tickfold.sources.tables import read_all_bars, read_bars, table_exists
+from tickfold.session import new_run_dir
+from tickfold.sinks.signal_log import SignalLog
+from tickfold.sources.tables import read_all_bars, read_bars
 
 SUMMARY_COLUMNS = ["interval", "symbol", *SUMMARY_FIELDS]
 
@@ -168,16 +168,9 @@ def flow_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     bars that are not stored here; those of stored bars are replaced, or dropped where
     the bar has turned neutral.
     """
-    bars = read_bars(spark, data_dir, "1m")
-    signals = signals_of(bars)
-    target = os.path.join(out_dir or new_run_dir(spark, "signals"), "signals_flow")
-    if table_exists(spark, target):
-        checkpoint_dir(spark)
-        existing = spark.read.parquet(target)
-        kept = existing.join(bars.select(F.col("window_start").alias("ts"), "symbol"), ["ts", "symbol"], "left_anti")
-        signals = kept.unionByName(signals).checkpoint(eager=True)
-    signals.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    log = SignalLog(spark, os.path.join(out_dir or new_run_dir(spark, "signals"), "signals_flow"))
+    log.refresh(read_bars(spark, data_dir, "1m"))
+    return log.read()
 
 
 def reconcile_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

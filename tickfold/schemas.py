@@ -65,14 +65,6 @@ BAR_METRICS = [c for c in BAR_COLUMNS if c not in BAR_KEY]
 TAGGED_BAR_SCHEMA = T.StructType([T.StructField("interval", T.StringType())] + BAR_SCHEMA.fields)
 TAGGED_BAR_COLUMNS = ["interval"] + BAR_COLUMNS
 
-METRICS_TYPE = T.StructType(
-    [
-        T.StructField("imbalance", T.DoubleType()),
-        T.StructField("block_ratio", T.DoubleType()),
-        T.StructField("vwap_slippage_bps", T.DoubleType()),
-    ]
-)
-
 # Flat summary columns shared by the summary queries.
 SUMMARY_FIELDS = [
     "flow_color",
