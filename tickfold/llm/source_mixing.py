@@ -63,6 +63,10 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, total_share: float = TOTAL
     return sources.select("source", "place", "source_size", target.alias("target"))
 
 
+# The splitting tree grows from one row.  From this level on, 4,096 nodes, many tasks share it.
+SPREAD_LEVEL = 12
+
+
 def _running(rows: DataFrame, group: str, order: list[str], value: str, buckets: int) -> DataFrame:
     """``rows`` with ``before``: the sum of ``value`` over all rows of the group with a lesser ``order``.
 
@@ -134,6 +138,8 @@ def shard_quotas(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("place", "blocks")))
     nodes = blocks.agg(ordered.alias("o")).select(F.lit(0).cast("long").alias("node"), F.col("o.place").alias("places"), F.col("o.blocks").alias("quota"))
     for level in range(levels):
+        if level == SPREAD_LEVEL:
+            nodes = nodes.repartition("node")
         nodes = _split(nodes, F.xxhash64(F.lit(seed), F.lit(level), "node"))
     leaves = nodes.select(F.col("node").alias("shard"), F.explode(F.arrays_zip("places", "quota")).alias("q"))
     leaves = leaves.select("shard", F.col("q.places").alias("place"), F.col("q.quota").alias("n"))
