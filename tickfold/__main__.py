@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tickfold.plans import bar_tables, requests, stored_bars, streams, topic_bars, topic_trades
+from tickfold.plans import bar_tables, requests, stored_bars, streams, topic_bars, topic_trades, trade_reports
 
-_MODULES = (topic_bars, topic_trades, stored_bars, requests, bar_tables, streams)
+_MODULES = (topic_bars, topic_trades, stored_bars, requests, bar_tables, streams, trade_reports)
 
 
 def jobs() -> dict:
