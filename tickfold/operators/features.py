@@ -47,9 +47,11 @@ def trade_features(trades: DataFrame) -> DataFrame:
     and symbol first.  The hour then slides within days, each of which also gets the last 59
     minutes of the day before, so no symbol's whole history is sorted in one task.
     """
-    minutes = trades.filter("qty > 0").groupBy(window_start(F.col("ts"), 60).alias("window_start"), "symbol").agg(
-        F.sum(F.col("qty").cast("decimal(20,0)")).alias("volume"), F.max("qty").alias("max_qty")
+    minutes = trades.groupBy(window_start(F.col("ts"), 60).alias("window_start"), "symbol").agg(
+        F.sum(F.when(F.col("qty") > 0, F.col("qty").cast("decimal(20,0)"))).alias("volume"), F.max("qty").alias("max_qty")
     )
+    # A filter on the trades themselves would be pushed below their decoding, and decode them twice.
+    minutes = minutes.filter("max_qty > 0")
     share = F.col("volume").cast("double") / F.sum("volume").over(Window.partitionBy("window_start")).cast("double")
     start = F.col("window_start")
     days = F.array_distinct(F.array(epoch_day(start), epoch_day(start + F.expr("interval 59 minutes"))))
