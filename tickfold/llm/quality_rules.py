@@ -2,7 +2,8 @@
 
 Each line is judged on its own: navigation (words between separators),
 boilerplate phrases, words drowned in symbols, shouting, and scraps without
-sentence punctuation.  Failed lines are removed.  Boilerplate phrases count only where
+sentence punctuation.  Lines that the whole corpus uses as boilerplate can be given too.
+Failed lines are removed.  Boilerplate phrases count only where
 they make up much of a line, and a long line loses just the sentences that they fill.  A document is rejected when the
 removed lines held more than ``MAX_LOST_SHARE`` of its words, when it is very
 short, or when it repeats itself.
@@ -13,7 +14,7 @@ Words are runs of characters other than ASCII white space.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,18 @@ def _boilerplate(line: bytes) -> list[tuple[int, int]]:
     return [(i, j) for i, j in parts if phrases(i, j) and phrases(i, j) >= MIN_BOILERPLATE_SHARE * words(i, j)]
 
 
-def judge_lines(data: np.ndarray, offsets: np.ndarray):
+def _line_codes(lines: Sequence[str]) -> np.ndarray:
+    """Codes of whole lines, from their first word to their last."""
+    raw = [line.encode().strip() for line in lines]
+    ends = np.cumsum([len(x) for x in raw], dtype=np.int64)
+    return PrefixCodes(np.frombuffer(b"".join(raw), dtype=np.uint8)).spans(np.append(0, ends)[:-1], ends)
+
+
+def judge_lines(data: np.ndarray, offsets: np.ndarray, common: np.ndarray):
     """(counts per text, piece bounds, text of each piece, failed pieces) of a batch of texts.
 
-    A piece is a line, or a part of a line that holds boilerplate.
+    A piece is a line, or a part of a line that holds boilerplate.  ``common`` are the
+    codes of further lines that fail.
     """
     n_texts = len(offsets) - 1
     # Lines start at each text and after each newline; the newline belongs to its line.
@@ -118,6 +127,8 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray):
     final[line] = last  # the last word of a line is written last
     closed = np.isin(final, np.frombuffer(SENTENCE_ENDS, np.uint8)) | (final >= 0x80)
     failed |= (line_words < SCRAP_WORDS) & ~closed
+    from_word, to_word = start[np.searchsorted(line, filled)], end[np.searchsorted(line, filled, "right") - 1]
+    failed[filled] |= np.isin(codes.spans(from_word, to_word), common)
     failed &= line_words > 0
 
     spans = [(lines[k] + i, lines[k] + j) for k in np.flatnonzero(phrased & ~failed) for i, j in _boilerplate(data[lines[k] : lines[k + 1]].tobytes())]
@@ -138,7 +149,9 @@ def judge_lines(data: np.ndarray, offsets: np.ndarray):
     return counts, pieces, line_text[piece_line], failed
 
 
-def apply_quality_rules(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE, text_col: str = "text") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE, text_col: str = "text", common_lines: Sequence[str] = ()
+) -> DataFrame:
     """``docs`` with the verdict of the line rules and the text that is left.
 
     Adds ``clean_text`` (the text without its failed lines and sentences), ``n_words``,
@@ -147,6 +160,9 @@ def apply_quality_rules(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE,
     ``base_failed`` (fewer than 10 words, or over 20% of them repeated) and ``kept``.
     They replace input columns of those names; all rows return, repeated ones too.
 
+    Lines equal to one of ``common_lines`` fail, white space around them aside;
+    ``find_common_lines`` finds such lines in a corpus.
+
     A null or empty text has no words and is not kept; its clean text is empty.
     """
     made = ["clean_text", *_COUNTS, "base_failed", "kept"]
@@ -157,11 +173,13 @@ def apply_quality_rules(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE,
         + [T.StructField(c, T.LongType()) for c in _COUNTS]
     )
 
+    common = _line_codes(common_lines)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
             for row, end, data, offsets in text_slices(texts):
-                counts, pieces, piece_text, failed = judge_lines(data, offsets)
+                counts, pieces, piece_text, failed = judge_lines(data, offsets, common)
                 clean = texts.slice(row, end - row).cast(pa.string()).fill_null("").to_pylist()
                 changed = np.unique(piece_text[failed])
                 raw = data.tobytes() if len(changed) else b""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfold.llm import repeated_passages as passages
 from tickfold.llm.chat_format import format_conversations, read_back
+from tickfold.llm.common_lines import find_common_lines
 from tickfold.llm.decontamination import find_benchmark_questions
 from tickfold.llm.fill_in_middle import fill_in_middle, restore_text
 from tickfold.llm.language_id import fit_language_model, predict_language
@@ -38,7 +39,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether line cleaning keeps it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return apply_quality_rules(docs).select("doc_id", *columns)
+    return apply_quality_rules(docs, common_lines=find_common_lines(docs)).select("doc_id", *columns)
 
 
 def _fold(folds: int) -> Column:
