@@ -2,7 +2,8 @@
 
 Working data (checkpoints, run outputs) goes to the shared folder the cluster
 names in ``spark.checkpoint.dir``.  Only when that is unset (a local session, as
-in tests) is a folder under the session's warehouse used instead.
+in tests) is a folder under the session's warehouse used instead.  On a cluster that
+folder may be each machine's own, so there the setting is required.
 """
 
 from __future__ import annotations
@@ -13,27 +14,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _shared_dir(spark: SparkSession, in_warehouse: str) -> str:
+    """The folder in ``spark.checkpoint.dir``, or in a local session one in the warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/" + in_warehouse
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set from its configuration."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        configured = warehouse.rstrip("/") + "/_tickfold_checkpoints"
+    configured = _shared_dir(spark, "_tickfold_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: beside the checkpoints."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/") + "/tickfold"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return warehouse.rstrip("/") + "/_tickfold"
+    return _shared_dir(spark, "_tickfold") + "/tickfold"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
