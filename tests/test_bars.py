@@ -9,8 +9,7 @@ import pytest
 from tests import brute
 from tests.compare import assert_same_rows
 from tickfold.operators.bars import build_bar_sets, build_bars
-from tickfold.operators.trades import decode_trades
-from tickfold.sources.topic import read_records
+from tickfold.plans.topic_bars import bars_1m, bars_all, bars_record_time
 
 T0 = dt.datetime(2024, 1, 1)
 TRADE_DDL = "ts timestamp, symbol string, side string, qty bigint, price double"
@@ -70,8 +69,9 @@ def test_extreme_products_do_not_fail(spark):
     assert row.total_qty == 2 * 10**17 and row.vwap is None
 
 
+@pytest.mark.parametrize("job", [bars_all, bars_record_time])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_bars_match_brute_force(spark, data_root, folder):
+def test_bars_match_brute_force(spark, data_root, folder, job):
     path = os.path.join(data_root, folder)
     seen, trades = set(), []
     for r in pq.read_table(os.path.join(path, "trade_records.parquet")).to_pylist():
@@ -81,9 +81,8 @@ def test_bars_match_brute_force(spark, data_root, folder):
         ms = int(r["timestamp"].timestamp() * 1000)
         reason, f = brute.decode(r["value"], ms)
         if reason is None:
-            trades.append((f["ts_ms"], f["symbol"], f["side"], f["qty"], f["price"]))
-    decoded = decode_trades(read_records(spark, path))
-    got = build_bar_sets(decoded).collect()
+            trades.append((f["ts_ms"] if job is bars_all else ms, f["symbol"], f["side"], f["qty"], f["price"]))
+    got = job(spark, path).collect()
     for label, seconds in (("5s", 5), ("1m", 60), ("5m", 300)):
         expected = [
             (dt.datetime.fromtimestamp(k[0] / 1000, dt.timezone.utc), k[1], *v)
@@ -100,6 +99,9 @@ def test_bars_match_brute_force(spark, data_root, folder):
                 assert vwap is None and row[4] is None, (start, symbol)
             else:
                 assert abs(float(row[4]) - float(vwap)) <= 1.000001e-6, (start, symbol, row[4], vwap)
-    direct = [tuple(r) for r in build_bars(decoded, "1m").collect()]
-    rolled = [tuple(r)[1:] for r in got if r.interval == "1m"]
+
+
+def test_rolled_up_minutes_equal_direct_ones(spark, sf001):
+    direct = [tuple(r) for r in bars_1m(spark, sf001).collect()]
+    rolled = [tuple(r)[1:] for r in bars_all(spark, sf001).filter("interval = '1m'").collect()]
     assert_same_rows(direct, rolled)

@@ -26,6 +26,19 @@ def test_summaries_of_the_latest_bars_that_the_stream_built(spark, odd_dir):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r)[: len(COLUMNS)] for r in built if not same(r)])
 
 
+def test_stream_summary_holds_stored_symbols_too(spark, odd_dir):
+    tables = bar_tables.replay_live_bars(spark, odd_dir).collect()
+    latest = {}
+    for r in tables:
+        if r.window_start >= latest.get((r.interval, r.symbol), r).window_start:
+            latest[r.interval, r.symbol] = r
+    got = {(r.interval, r.symbol): r for r in streams.stream_summary(spark, odd_dir).collect()}
+    assert got.keys() == latest.keys()
+    for key, bar in latest.items():
+        assert got[key].imbalance == bar.imbalance
+        assert f"(trade_count={bar.trade_count})" in got[key].evidence[0]
+
+
 def test_older_bars_and_replays_change_nothing(spark, scratch_dir):
     topic = made_up_topic(spark, [[(0, 1, 50, 0), (1, 1, 10, 0)], [(1, 2, 11, 0)], [(0, 2, 50, 0)]])
     stored = LiveBars(spark, os.path.join(scratch_dir, "before"))
