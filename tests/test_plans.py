@@ -3,7 +3,7 @@
 import pytest
 
 from tickfold.operators.trades import quarantine
-from tickfold.plans import stored_bars, topic_bars, topic_trades
+from tickfold.plans import stored_bars, streams, topic_bars, topic_trades
 from tickfold.sources.topic import read_records
 
 
@@ -32,6 +32,14 @@ def test_json_is_parsed_once(spark, sf001, job):
     assert plan.count("json_object_keys(") <= 1
 
 
+def test_streamed_json_is_parsed_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(streams, "_records", read_records)
+    monkeypatch.setattr(streams, "_land", lambda rows, work, name: rows)
+    plan = _optimized(streams.stream_quarantine(spark, sf001))
+    assert plan.count("from_json(") == 1, plan
+    assert plan.count("json_object_keys(") <= 1
+
+
 def test_bars_all_scans_the_topic_once(spark, sf001):
     plan = _optimized(topic_bars.bars_all(spark, sf001))
     assert plan.count("Relation ") == 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.latest import latest_bars
 from tickfold.operators.summary import summarize_bars
-from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
+from tickfold.operators.trades import TRADE_COLUMNS, rejected_records
 from tickfold.schemas import SUMMARY_FIELDS
 from tickfold.session import new_run_dir
 from tickfold.sinks.bar_changelog import BarChangeLog
@@ -77,8 +77,7 @@ def stream_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live dead-letter table: records that do not decode, with a reason, exactly once."""
     work = work_dir or new_run_dir(spark, "stream_quarantine")
-    rows = with_decoded(_records(spark, data_dir)).select("partition", "offset", "timestamp", "key", "value", "reason")
-    return _land(rows.filter(F.col("reason").isNotNull()), work, "quarantine")
+    return _land(rejected_records(_records(spark, data_dir)), work, "quarantine")
 
 
 def stream_bars_to_tables(
