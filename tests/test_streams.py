@@ -16,6 +16,7 @@ from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.topic import read_record_stream, read_records
 from tickfold.streaming.aggregator import keep_tables_current, run_until_caught_up
 from tickfold.streaming.live_bars import LiveBars
+from tickfold.streaming.watermark_bars import WatermarkBars
 
 
 @pytest.mark.parametrize("folder", ["odd"])
@@ -193,6 +194,29 @@ def test_watermark_drops_trades_behind_it(spark, scratch_dir):
     assert sorted(r.trade_count for r in bars.filter("interval = '1m'").collect()) == [1, 1, 1]
 
 
+def test_watermark_state_is_the_open_bars(spark, scratch_dir):
+    """Nothing is kept for each trade, and closed bars leave the state."""
+    topic = made_up_topic(spark, [[(0, 1, 10, 0), (0, 2, 10, 0), (0, 3, 30, 0)], [(0, 3, 30, 0), (0, 4, 31, 0)]])
+    table, work = os.path.join(scratch_dir, "trade_records.parquet"), os.path.join(scratch_dir, "work")
+    for k in range(2):
+        batch = topic.filter(f"file = {k}").drop("file")
+        batch.union(batch).coalesce(1).write.mode("append").parquet(table)  # every record twice
+        bars = streams.stream_watermark(spark, scratch_dir, work_dir=work)
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
+    state = WatermarkBars(spark, os.path.join(work, "bars")).bars.batches([1])
+    minutes = lambda rows: sorted((r.window_start, r.trade_count) for r in rows.filter("interval = '1m'").collect())
+    assert [n for _, n in minutes(bars)] == [2, 1, 1]
+    assert minutes(state) == minutes(bars)[1:]
+
+
+def test_watermark_with_grace_counts_copies_once(spark, scratch_dir):
+    topic = made_up_topic(spark, [[(0, 1, 10, 0), (0, 2, 30, 0)], [(0, 2, 30, 0), (0, 3, 29, 0), (0, 4, 10, 0)]])
+    live = WatermarkBars(spark, scratch_dir, grace=600)
+    for k in range(2):
+        live.write_batch(topic.filter(f"file = {k}").drop("file"), k)
+    assert [r.trade_count for r in live.current().filter("interval = '1m'").orderBy("window_start").collect()] == [1, 1, 1]
+
+
 def test_tables_follow_a_quiet_stream(spark, scratch_dir):
     """No later trigger is needed for the last bars to reach the store."""
     table, store = os.path.join(scratch_dir, "trade_records.parquet"), BarStore(spark, os.path.join(scratch_dir, "tables"))

@@ -18,13 +18,13 @@ from tickfold.operators.summary import summarize_bars
 from tickfold.operators.trades import TRADE_COLUMNS, rejected_records
 from tickfold.schemas import SUMMARY_FIELDS
 from tickfold.session import new_run_dir
-from tickfold.sinks.bar_changelog import BarChangeLog
 from tickfold.sinks.bar_store import BarStore
 from tickfold.sources.tables import read_all_bars
 from tickfold.sources.topic import read_record_stream
 from tickfold.streaming import aggregator as agg
 from tickfold.streaming.live_bars import LiveBars
 from tickfold.streaming.live_summaries import LiveSummaries
+from tickfold.streaming.watermark_bars import WatermarkBars
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +135,10 @@ def stream_summary(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def stream_watermark(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bars of all sizes under a zero-grace watermark (record time); final revisions."""
     work = work_dir or new_run_dir(spark, "stream_watermark")
-    rows = agg.decode_stream(_records(spark, data_dir), time="record")
-    log = BarChangeLog(spark, os.path.join(work, "bars"), with_log=False)
-    query = agg.start_bar_sink(
-        agg.watermark_bar_updates(rows),
-        log,
-        os.path.join(work, "checkpoint"),
-        trigger=None,
-        partitions=spark.sparkContext.defaultParallelism,
-    )
+    live = WatermarkBars(spark, os.path.join(work, "bars"), with_log=False)
+    query = agg.start_bar_sink(_records(spark, data_dir), live, os.path.join(work, "checkpoint"), trigger=None)
     agg.run_until_caught_up(query)
-    return log.current()
+    return live.current()
 
 
 def stream_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

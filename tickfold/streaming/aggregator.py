@@ -1,28 +1,22 @@
-"""Start and stop streaming queries; bars under a zero-grace event-time watermark.
+"""Start and stop streaming queries.
 
 The live aggregator proper, with per-record lateness, is
-:mod:`tickfold.streaming.live_bars`.
+:mod:`tickfold.streaming.live_bars`; :mod:`tickfold.streaming.watermark_bars` has bars
+under an event-time watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.config import BLOCK_QTY, check_labels, interval_seconds
-from tickfold.functions.classify import is_block, is_buy, vwap_raw
-from tickfold.operators.bars import finish_bars, notional_columns
 from tickfold.operators.trades import TRADE_COLUMNS, with_decoded
-from tickfold.schemas import TAGGED_BAR_COLUMNS
 from tickfold.sinks.bar_changelog import BarChangeLog
 from tickfold.streaming.live_bars import LiveBars
 
-INTERVALS = ("5s", "1m", "5m")
-
 
 def decode_stream(records: DataFrame, time: str = "record") -> DataFrame:
     """Trade columns, ``reason`` (null when decoded) and record time of a record stream.
@@ -36,62 +30,6 @@ def decode_stream(records: DataFrame, time: str = "record") -> DataFrame:
     )
 
 
-def _finish(sums: DataFrame) -> DataFrame:
-    raw = vwap_raw(
-        F.col("notional_exact"), F.col("notional"), F.col("inexact"), F.col("total_qty")
-    ).alias("_vwap_raw")
-    return finish_bars(sums.select("*", raw)).select(*TAGGED_BAR_COLUMNS, "_vwap_raw")
-
-
-def watermark_bar_updates(
-    trades: DataFrame,
-    intervals: Sequence[str] = INTERVALS,
-    grace: str = "0 seconds",
-    block_qty: int = BLOCK_QTY,
-) -> DataFrame:
-    """Revised bars per trigger under an event-time watermark (zero grace by default).
-
-    One ``window()`` aggregate per size, unioned: each closes its windows when
-    the watermark passes their end and frees their state.  ``trades`` are
-    decoded rows with ``reason``; copies of a record are dropped under the same
-    watermark and rejected rows after that.
-    """
-    timed = (
-        trades.withWatermark("ts", grace)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .filter(F.col("reason").isNull())
-    )
-    parts = []
-    for label in check_labels(intervals):
-        seconds = interval_seconds(label)
-        w = F.window("ts", f"{seconds} seconds")
-        agg = timed.groupBy(w.alias("w"), "symbol").agg(
-            F.count(F.lit(1)).alias("trade_count"),
-            F.sum("qty").alias("total_qty"),
-            F.sum(F.when(is_buy(F.col("side")), F.col("qty")).otherwise(F.lit(0))).alias("buy_qty"),
-            F.count_if(is_block(F.col("qty"), block_qty)).alias("block_trades"),
-            *notional_columns(F.col("price"), F.col("qty")),
-        )
-        parts.append(
-            agg.select(
-                F.lit(label).alias("interval"),
-                F.col("w.start").alias("window_start"),
-                "symbol",
-                "trade_count",
-                "total_qty",
-                "buy_qty",
-                "block_trades",
-                "notional",
-                "notional_exact",
-                "inexact",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _finish(out)
-
-
 @contextmanager
 def state_partitions(spark, partitions: int | None):
     """Start streaming queries with ``partitions`` state (shuffle) partitions.

@@ -71,6 +71,8 @@ class LiveBars:
     each micro-batch.
     """
 
+    timed = "reason is null"  # the rows that move stream time
+
     def __init__(
         self,
         spark: SparkSession,
@@ -81,6 +83,7 @@ class LiveBars:
         base: DataFrame | None = None,
         fold_every: int = 60,
         summaries: LiveSummaries | None = None,
+        with_log: bool = True,
     ):
         self.spark, self.root, self.time = spark, root, time
         self.intervals = check_labels(intervals)
@@ -88,6 +91,7 @@ class LiveBars:
         self.rows = BatchTable(spark, f"{root}/rows", _ROWS)
         self.bars = BatchTable(spark, f"{root}/bars", _BARS)
         self.progress = BatchTable(spark, f"{root}/progress", _PROGRESS)
+        self.with_log = with_log
         self._folded = -1
         self._folding = threading.Lock()  # the stream and its caller may both fold
 
@@ -103,19 +107,18 @@ class LiveBars:
         if self.progress.holds(batch_id - 1):
             before = self.progress.batches([batch_id - 1]).drop("batch_id")
             reached = F.unix_micros("stream_time")
-            passed = F.greatest(F.max("closed"), F.min(reached), F.max(reached) - OPEN_FOR)
-            closed, folded = before.agg(passed, F.max("folded")).first()
+            closed, folded = before.agg(self._passed(reached), F.max("folded")).first()
             self._folded = max(self._folded, -1 if folded is None else folded)
-            rows = self._unread(rows, before, batch_id)
+            rows = self._unread(rows, before, closed, batch_id)
             before = before.select("partition", "last_offset", "stream_time")
-        sums = sized_bar_sums(on_time_rows(flag_late(rows, self.intervals, before=before)))
+        sums = self._added(rows, before, closed)
         partials = sums.withColumn("changed", F.lit(True))
         if before is not None:
             partials = partials.unionByName(self._open_bars(sums, closed, batch_id).withColumn("changed", F.lit(False)))
         bars = self.bars.write(add_sums(partials, KEY, F.max("changed").alias("changed")), batch_id, "changed")
         self._publish(bars.filter("changed").drop("changed", "batch_id"), batch_id)
 
-        reached = rows.select("partition", F.col("offset").alias("last_offset"), F.when(F.col("reason").isNull(), F.col("ts")).alias("stream_time"))
+        reached = rows.select("partition", F.col("offset").alias("last_offset"), F.when(F.expr(self.timed), F.col("ts")).alias("stream_time"))
         if before is not None:
             reached = reached.unionByName(before)
         reached = reached.groupBy("partition").agg(F.max("last_offset").alias("last_offset"), F.max("stream_time").alias("stream_time"))
@@ -123,7 +126,15 @@ class LiveBars:
             self._fold_until(batch_id)
         self.progress.write(reached.withColumns({"closed": F.lit(closed), "folded": F.lit(self._folded)}), batch_id)
 
-    def _unread(self, rows: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+    def _passed(self, reached: Column) -> Column:
+        """The time by which ended bars leave the open state, over the progress of all partitions."""
+        return F.greatest(F.max("closed"), F.min(reached), F.max(reached) - OPEN_FOR)
+
+    def _added(self, rows: DataFrame, before: DataFrame | None, closed: int | None) -> DataFrame:
+        """What the rows that are on time add to the sums of their bars."""
+        return sized_bar_sums(on_time_rows(flag_late(rows, self.intervals, before=before)))
+
+    def _unread(self, rows: DataFrame, before: DataFrame, closed: int | None, batch_id: int) -> DataFrame:
         """The rows ahead of their partition's progress; any others must be copies."""
         placed = rows.join(before.select("partition", "last_offset"), "partition", "left")
         behind = placed.filter("offset <= last_offset").select("partition", "offset")
@@ -147,8 +158,9 @@ class LiveBars:
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         """Write one update line for every changed bar, and bring the summaries up to date."""
-        lines = lines_from_sums(changed).select("line")
-        lines.write.mode("overwrite").text(f"{self.root}/update_log/batch_id={int(batch_id)}")
+        if self.with_log:
+            lines = lines_from_sums(changed).select("line")
+            lines.write.mode("overwrite").text(f"{self.root}/update_log/batch_id={int(batch_id)}")
         if self.summaries is not None:
             self.summaries.update(finish_bars(changed), batch_id)
 
