@@ -1,11 +1,15 @@
 """Find licence notices in documents and name their families.
 
-A multinomial logistic regression over hashed word n-grams tells the paragraphs of a
-document apart: one class for each licence family, one for the terms that follow many
-licences, and one for ordinary text.  It learns from the notices and licence texts below,
-each also with words left out, and from a bounded sample of the corpus's own paragraphs.
-Two calibrated limits decide: below the first a paragraph is ordinary text, and a notice
-that no template of its predicted family confirms is of an unknown family.
+Two naive Bayes models over hashed word n-grams tell the paragraphs of a document apart.
+The first weighs the notices and licence texts below, each also with words left out,
+against every paragraph of the corpus: n-grams that are much more usual in notices than
+in the corpus speak for a notice.  The second names the licence family of a notice, or the
+terms that follow many licences.  A notice that no template of its predicted family confirms
+is of an unknown family.
+
+Such a model is a table of counts, so one pass over the whole corpus fits it, whatever its
+size.  Notices in the corpus are counted too.  They are a small part of it, and their n-grams
+stay far more usual in notices.
 
 A paragraph is a line, or several where a text is wrapped at a fixed width.  Neighbouring
 paragraphs of one family, and the terms after them, make one notice.
@@ -15,17 +19,17 @@ Training and scoring use DataFrame functions and Spark's own ML library.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.llm.tables import held, staged
-from tickfold.llm.training import bounded_sample
+from tickfold.llm.tables import held
 
 # Notices by licence family.
 NOTICES = {
@@ -155,21 +159,23 @@ IDENTIFIERS = {
 }
 NOTICES = {f: (*n, *TEXTS.get(f, ()), *(f"{tag} {IDENTIFIERS[f]}" for tag in TAGS if f in IDENTIFIERS)) for f, n in NOTICES.items()}
 NOTICES[TERMS] = TERMS_TEXTS
-ORDINARY, UNKNOWN, RESERVED = "ordinary", "unknown", "proprietary"
-CLASSES = (ORDINARY, *sorted(NOTICES))
-
-FEATURES = 1 << 13
-MAX_PARAGRAPHS = 10_000
-# Of ordinary paragraphs, at most this share may pass as notices.
-FALSE_ALARMS = 0.0005
+UNKNOWN, RESERVED = "unknown", "proprietary"
+CLASSES = tuple(sorted(NOTICES))
+
+FEATURES = 1 << 16
+# N-grams that a notice and its shortened forms count for.
+NOTICE_WEIGHT = 1000.0
+# Share of paragraphs that are taken to be notices before their words are read.
+EXPECTED = 0.001
+# From this probability on, a template of the predicted family settles that a paragraph is a
+# notice: other words on its line can outweigh a short one.
+POSSIBLE = 1e-5
 # Words that tell a licence from a related one are never left out of a notice.
 QUALIFIERS = ("affero", "lesser", "nc", "noncommercial", "sa", "sharealike")
 # Shorter notices are learnt only as a whole, as their single words say little.
 GAP_WORDS = 5
-# Share of a template's words and pairs of words that confirms its family, and the share
-# of any template from which a paragraph is no example of ordinary text.
+# Share of a template's words and pairs of words that confirms its family.
 MIN_CONFIRMED = 0.75
-MIN_RESEMBLANCE = 0.3
 
 # A line of this many characters without the end of a sentence goes on in the next line.
 WRAPPED = r"(?m)^([^\n]{40,100})(?<![.!?:;\s])[ \t\r]*\n(?=[^\n]*[\p{L}\p{N}])"
@@ -200,25 +206,28 @@ def _notice_grams(notice: str) -> tuple[list[str], list[str]]:
     return words, [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _agreement(grams: Column, families: list[str]) -> Column:
-    """Largest share of a notice's n-grams that a paragraph has, over the notices of some families."""
+def _agreement(grams: Column, family: str) -> Column:
+    """Largest share of a notice's n-grams that a paragraph has, over the notices of a family."""
     shares = []
-    for notice in (n for f in families for n in NOTICES[f]):
+    for notice in NOTICES[family]:
         wanted = sorted({*sum(_notice_grams(notice), [])})
         shares.append(F.size(F.array_intersect(grams, F.lit(wanted))) / len(wanted))
     return F.greatest(*shares, F.lit(0.0))
 
 
-def _resembles(grams: Column) -> Column:
-    """Whether a paragraph shares a pair of words, and enough n-grams in all, with some notice."""
-    pairs = sorted({p for notices in NOTICES.values() for n in notices for p in _notice_grams(n)[1]})
-    return F.when(F.arrays_overlap(grams, F.lit(pairs)), _agreement(grams, list(NOTICES)) >= MIN_RESEMBLANCE).otherwise(False)
-
-
 @dataclass
 class LicenseModel:
-    classifier: LogisticRegressionModel
-    limit: float  # a paragraph is a notice if its ordinary class has less than 1 - limit
+    notices: NaiveBayesModel  # the corpus (0) or a notice (1)
+    families: NaiveBayesModel  # a place in CLASSES
+
+    def score(self, likelihoods: Column) -> Column:
+        """Probability of being a notice.
+
+        The model's own class shares follow from the number of templates, so ``EXPECTED`` takes their place.
+        """
+        corpus, notice = self.notices.pi.toArray()
+        shift = float(corpus - notice) + math.log(EXPECTED / (1 - EXPECTED))
+        return 1 / (1 + F.exp(F.get(likelihoods, F.lit(0)) - F.get(likelihoods, F.lit(1)) - shift))
 
 
 def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -229,39 +238,27 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return held(lines, grams=_grams(F.col("words"))).drop("words")
 
 
-def fit_license_model(
-    docs: DataFrame, max_paragraphs: int = MAX_PARAGRAPHS, id_col: str = "doc_id", text_col: str = "text"
-) -> LicenseModel:
-    """Learn from the notices and about ``max_paragraphs`` ordinary paragraphs at most.
-
-    Sampled paragraphs that resemble a notice are left out, as they may be one.
-    """
+def fit_license_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
+    """Learn from the notices and from every paragraph of ``docs``."""
     spark = docs.sparkSession
     notices = spark.createDataFrame([(CLASSES.index(f), n) for f, all_of in NOTICES.items() for n in all_of], "label int, line string")
-    words = notices.select("label", _words(F.col("line")).alias("words"))
+    words = notices.select("label", "line", _words(F.col("line")).alias("words"))
     # Each notice whole and, unless it is short, with one or two neighbouring words missing.
     words = words.withColumn("gap", F.explode(F.sequence(F.lit(-2), F.size("words") - 1)))
     kept = F.filter("words", lambda w, i: w.isin(*QUALIFIERS) | ((i != F.col("gap")) & ((i != F.col("gap") + 1) | (F.col("gap") % 2 == 0))))
     kept = F.when(F.size("words") < GAP_WORDS, F.col("words")).otherwise(kept)
-    notices = words.select("label", _grams(kept).alias("grams"))
-
-    some = bounded_sample(docs, max_paragraphs // 10, F.col(id_col))
-    ordinary = _paragraphs(some, id_col, text_col)
-    ordinary = ordinary.filter(~_resembles(F.col("grams"))).select(F.lit(0).alias("label"), "grams", F.pmod(F.xxhash64("id", "paragraph"), F.lit(4)).alias("part"))
-    ordinary = bounded_sample(staged(ordinary, "paragraphs"), max_paragraphs, F.col("grams"))
-    rows = notices.union(ordinary.filter("part > 0").select("label", "grams"))
-    counts = {r.notice: r.n for r in rows.groupBy((F.col("label") > 0).alias("notice")).agg(F.count("*").alias("n")).collect()}
-    weight = F.when(F.col("label") > 0, max(1.0, counts.get(False, 0) / counts[True])).otherwise(1.0)
-    rows = _vectors(rows.withColumn("weight", weight)).cache()
-    if not counts.get(False):  # an empty corpus still has notices to tell apart
-        rows = rows.union(_vectors(spark.createDataFrame([(0, ["a"], 1.0)], "label int, grams array<string>, weight double")))
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=25, weightCol="weight").fit(rows)
-    rows.unpersist()
-    # Calibrated on the paragraphs that training has not seen.
-    unseen = classifier.transform(_vectors(ordinary.filter("part = 0")))
-    notice = 1 - vector_to_array("probability")[0]
-    high = unseen.agg(F.percentile_approx(notice, 1 - FALSE_ALARMS, 100_000).alias("high")).first().high
-    return LicenseModel(classifier, min(0.99, max(0.5, high or 0.0)))
+    notices = words.select("label", "line", _grams(kept).alias("grams"))
+    # All notices weigh the same, however long they are.
+    size = F.sum(F.size("grams")).over(Window.partitionBy("label", "line"))
+    notices = notices.select("label", "grams", (NOTICE_WEIGHT / size).alias("weight"))
+
+    corpus = _paragraphs(docs, id_col, text_col).select(F.lit(0).alias("label"), "grams", F.lit(1.0).alias("weight"))
+    corpus = corpus.union(spark.createDataFrame([(0, ["a"], 1.0)], "label int, grams array<string>, weight double"))  # an empty one has a class too
+    rows = _vectors(corpus.union(notices.select(F.lit(1), "grams", "weight")))
+    return LicenseModel(
+        NaiveBayes(weightCol="weight", rawPredictionCol="likelihoods", probabilityCol="", predictionCol="").fit(rows),
+        NaiveBayes(weightCol="weight", rawPredictionCol="", probabilityCol="", predictionCol="class").fit(_vectors(notices)),
+    )
 
 
 def _joined(found: DataFrame) -> DataFrame:
@@ -289,13 +286,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
 
     Null and empty texts have no paragraphs.  Repeated rows give their notices once.
     """
-    scored = held(model.classifier.transform(_vectors(_paragraphs(docs, id_col, text_col))), chances=vector_to_array("probability"))
-    found = scored.withColumn("score", 1 - F.get("chances", F.lit(0))).filter(F.col("score") >= model.limit)
-    families = F.slice("chances", 2, len(CLASSES))
-    best = F.array_position(families, F.array_max(families))
+    likelihoods = model.notices.transform(_vectors(_paragraphs(docs, id_col, text_col)))
+    scored = held(likelihoods, score=model.score(vector_to_array("likelihoods")))
+    found = model.families.transform(scored.filter(F.col("score") >= POSSIBLE))
     family = F.lit(UNKNOWN)
-    for k, name in enumerate(CLASSES[1:], 1):
-        family = F.when((best == k) & (_agreement(F.col("grams"), [name]) >= MIN_CONFIRMED), name).otherwise(family)
-    notices = _joined(found.select("id", "text_code", "paragraph", family.alias("family"), "score", "line"))
+    for k, name in enumerate(CLASSES):
+        family = F.when((F.col("class") == k) & (_agreement(F.col("grams"), name) >= MIN_CONFIRMED), name).otherwise(family)
+    found = held(found, family=family).filter((F.col("score") >= 0.5) | (F.col("family") != UNKNOWN))
+    notices = _joined(found.select("id", "text_code", "paragraph", "family", "score", "line"))
     named = F.when(F.col("family") == TERMS, UNKNOWN).otherwise(F.col("family"))
     return notices.select(F.col("id").alias(id_col), "first.paragraph", named.alias("family"), "score", F.col("first.line").alias("notice"))
