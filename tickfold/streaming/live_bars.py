@@ -9,7 +9,8 @@ A bar leaves the open state when every partition has passed its window, or when
 furthest partition is ``OPEN_FOR`` ahead.  A later trade for such a bar is still counted: its
 sums are then looked up among the revisions of all batches.
 
-Tables under the root, each by micro-batch: ``rows`` (decoded records), ``bars`` (sums of
+Tables under the root, each by micro-batch: ``rows`` (decoded records), ``added`` (what they
+add to their bars, from the second micro-batch on), ``bars`` (sums of
 open bars; those that the batch changed are marked, and are the bar's revisions),
 ``progress`` (by topic partition, written last) and ``update_log`` (text).  A replayed
 micro-batch overwrites its own, so nothing counts twice.
@@ -89,6 +90,7 @@ class LiveBars:
         self.intervals = check_labels(intervals)
         self.store, self.base, self.fold_every, self.summaries = store, base, fold_every, summaries
         self.rows = BatchTable(spark, f"{root}/rows", _ROWS)
+        self.added = BatchTable(spark, f"{root}/added", BAR_SUMS_SCHEMA)
         self.bars = BatchTable(spark, f"{root}/bars", _BARS)
         self.progress = BatchTable(spark, f"{root}/progress", _PROGRESS)
         self.with_log = with_log
@@ -112,6 +114,9 @@ class LiveBars:
             rows = self._unread(rows, before, closed, batch_id)
             before = before.select("partition", "last_offset", "stream_time")
         sums = self._added(rows, before, closed)
+        if before is not None:
+            # Read for the bars to reopen and for the new sums, so judged and summed once.
+            sums = self.added.write(sums, batch_id).drop("batch_id")
         partials = sums.withColumn("changed", F.lit(True))
         if before is not None:
             partials = partials.unionByName(self._open_bars(sums, closed, batch_id).withColumn("changed", F.lit(False)))
